@@ -1,0 +1,2 @@
+WITH candles AS (SELECT * FROM {{price_candles}} WHERE seconds = 60)
+SELECT * FROM {{candle_indicators}}

@@ -15,24 +15,27 @@ from cellmeter.sources.tables import read_parquet, replace_table
 
 @dataclass(frozen=True, kw_only=True)
 class DimensionTables:
-    """Catalog names of the dimensions, and the pairs that the rate table has columns for."""
+    """Catalog names of the dimensions, and the pairs that the rate table has columns for.
+
+    Their files lie under ``location``, or in the catalog's warehouse without one.
+    """
 
     users: str = "prepared.crm_users"
     devices: str = "prepared.crm_devices"
     rates: str = "prepared.forex_hourly_rates"
     pairs: Sequence[str] = MAIN_PAIRS
+    location: str | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """The tables' files go under ``tables_path``, or into the catalog's warehouse without it."""
+    """The three customer exports and the price series."""
 
     accounts_path: str
     addresses_path: str
     devices_path: str
     prices_path: str
     tables: DimensionTables = DimensionTables()
-    tables_path: str | None = None
 
 
 def run(spark: SparkSession, settings: Settings) -> None:
@@ -45,17 +48,17 @@ def replace_users(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the table with one account and address per number."""
     accounts = read_parquet(spark, settings.accounts_path, ACCOUNTS)
     addresses = read_parquet(spark, settings.addresses_path, ADDRESSES)
-    return replace_table(users(accounts, addresses), settings.tables.users, settings.tables_path)
+    return replace_table(users(accounts, addresses), settings.tables.users, settings.tables.location)
 
 
 def replace_devices(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the table of devices by number."""
     accounts = read_parquet(spark, settings.accounts_path, ACCOUNTS)
     devices = subscriber_devices(accounts, read_parquet(spark, settings.devices_path, DEVICES))
-    return replace_table(devices, settings.tables.devices, settings.tables_path)
+    return replace_table(devices, settings.tables.devices, settings.tables.location)
 
 
 def replace_rates(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the table of hourly closing rates."""
     rates = hourly_rates(read_parquet(spark, settings.prices_path, FX_PRICES), settings.tables.pairs)
-    return replace_table(rates, settings.tables.rates, settings.tables_path)
+    return replace_table(rates, settings.tables.rates, settings.tables.location)

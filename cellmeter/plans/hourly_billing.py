@@ -40,8 +40,8 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
     rate_columns = {"hour_start": "timestamp"} | {rate_column(pair): "double" for pair in tables.pairs}
     bill = enrich(
         hourly_bill(read_parquet(spark, settings.input_path, METERED_USAGE), settings.tariff),
-        users=read_table(spark, tables.users, USER_COLUMNS),
-        devices=read_table(spark, tables.devices, DEVICE_COLUMNS),
-        rates=read_table(spark, tables.rates, rate_columns),
+        users=read_table(spark, tables.users, USER_COLUMNS, tables.location),
+        devices=read_table(spark, tables.devices, DEVICE_COLUMNS, tables.location),
+        rates=read_table(spark, tables.rates, rate_columns, tables.location),
     )
     return replace_parquet(bill, settings.output_path)

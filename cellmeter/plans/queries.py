@@ -229,9 +229,11 @@ def _dimension_settings(spark: SparkSession, data_dir: str) -> billing_dimension
         devices_path=table_path(data_dir, "crm_devices"),
         prices_path=table_path(data_dir, "fx_prices"),
         tables=billing_dimensions.DimensionTables(
-            users=f"users_{suffix}", devices=f"devices_{suffix}", rates=f"hourly_rates_{suffix}"
+            users=f"users_{suffix}",
+            devices=f"devices_{suffix}",
+            rates=f"hourly_rates_{suffix}",
+            location=new_folder(spark, "tables"),
         ),
-        tables_path=new_folder(spark, "tables"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.schemas import INPUT_TABLES, Schema, conform, ddl
 from cellmeter.session import run_together, use_utc
+from cellmeter.sources.files import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,9 +28,18 @@ def read_parquet(
     return conform(spark.read.parquet(path), schema, optional)
 
 
-def read_table(spark: SparkSession, name: str, schema: Schema) -> DataFrame:
-    """Read a catalog table as ``schema``, failing with the list of columns that it lacks."""
+def read_table(
+    spark: SparkSession, name: str, schema: Schema, location: str | None = None
+) -> DataFrame:
+    """Read a catalog table as ``schema``, failing with the list of columns that it lacks.
+
+    Without a metastore, a catalog ends with its session; a table that it does not know is then
+    registered again from the ``location`` that ``replace_table`` was given.
+    """
     use_utc(spark)
+    if location and not spark.catalog.tableExists(name):
+        _create_database_of(spark, name)
+        spark.catalog.createTable(name, _table_folder(spark, location, name), "parquet")
     return conform(spark.table(name), schema)
 
 
@@ -56,15 +66,24 @@ def replace_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, run_together(spark, *writes), strict=True))
 
 
-def replace_table(rows: DataFrame, name: str, tables_path: str | None = None) -> DataFrame:
+def replace_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Replace a catalog table, creating its database if needed, and return a reader of it.
 
-    The files go under ``tables_path``, or into the catalog's warehouse without one.
+    The files go into a subfolder of ``location``, or into the catalog's warehouse without one.
     """
     spark = rows.sparkSession
-    database = name.rpartition(".")[0]
+    _create_database_of(spark, name)
+    options = {"path": _table_folder(spark, location, name)} if location else {}
+    rows.write.saveAsTable(name, "parquet", "overwrite", **options)
+    return spark.table(name)
+
+
+def _create_database_of(spark: SparkSession, table: str) -> None:
+    database = table.rpartition(".")[0]
     if database:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    location = {"path": f"{tables_path}/{name}"} if tables_path else {}
-    rows.write.saveAsTable(name, "parquet", "overwrite", **location)
-    return spark.table(name)
+
+
+def _table_folder(spark: SparkSession, location: str, name: str) -> str:
+    # The catalog would take a relative path to lie in its warehouse.
+    return f"{Folder(spark, location).path}/{name}"

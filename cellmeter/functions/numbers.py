@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 EXACT = "decimal(38,0)"
 """For integer arithmetic that may leave 64 bits."""
 
-_INTEGER = r"\A[+-]?\d+\z"
+INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})?\z"
 
 
 def parse_integer(text: Column) -> Column:
     """Digits with an optional sign, within 64 bits; otherwise null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column, data_type: str) -> Column:

@@ -10,58 +10,57 @@ from cellmeter.functions.times import HOUR, window_start
 from cellmeter.operators.keyed import aggregate
 from cellmeter.sources.workspace import checkpoint
 
-# The hour of the day, counted from 0 on weekdays and from 24 at weekends.
-_SLOT = "hour(hour_start) + IF(weekday(hour_start) < 5, 0, 24)"
+# Traffic comes in bursts, so an hour of the day is estimated together with its neighbours.
+_NEIGHBOUR_WEIGHTS = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 
 
 def tower_load_forecast(
-    events: DataFrame, train_from: date, cutoff: date, hours: int = 72, prior_days: float = 8.0
+    events: DataFrame, train_from: date, cutoff: date, hours: int = 72, prior_days: int = 4
 ) -> DataFrame:
     """Each tower's expected and actual records in the ``hours`` from ``cutoff`` on.
 
-    The forecast is the tower's own mean for that hour on that kind of day, weekday or weekend,
-    pulled towards its share of the whole network's as if that had been seen on ``prior_days`` more
-    days. Only records from ``train_from`` up to the cutoff are learnt from.
+    The forecast is the tower's own mean around that hour of the day, pulled towards the daily rhythm
+    of the whole network as if that had been seen on ``prior_days`` more days. Only records from
+    ``train_from`` up to the cutoff are learnt from.
     """
-    days = [train_from + timedelta(number) for number in range((cutoff - train_from).days)]
-    if not days:
+    days = (cutoff - train_from).days
+    if days < 1:
         raise ValueError("training must cover at least one day")
-    weekdays = sum(day.weekday() < 5 for day in days)
-    # Trained on one kind of day only, the model has to take the other kind for the same.
-    slot = _SLOT if 0 < weekdays < len(days) else "hour(hour_start)"
-    days_seen = f"IF(slot < 24, {weekdays or len(days)}, {len(days) - weekdays})"
-
-    start = f"timestamp(DATE '{cutoff}')"
+    start = f"TIMESTAMP '{cutoff}'"
+    in_period = f"event_ts >= TIMESTAMP '{train_from}' AND event_ts < {start} + INTERVAL {hours} HOURS"
     loads = checkpoint(
         aggregate(
-            events.where(
-                f"""tower_id IS NOT NULL AND event_ts >= DATE '{train_from}'
-                    AND event_ts < timestampadd(HOUR, {hours}, {start})"""
-            ),
+            events.where(f"tower_id IS NOT NULL AND {in_period}"),
             ["tower_id", window_start("event_ts", HOUR).alias("hour_start")],
             records="count(*)",
         )
     )
-    training = loads.where(f"hour_start < {start}").selectExpr("*", f"{slot} AS slot")
-    (total,) = training.selectExpr("nvl(sum(records), 1)").first()
-    towers = aggregate(training, ["tower_id"], tower_share=f"sum(records) / {total}")
-    network = aggregate(training, ["slot"], network_mean=f"sum(records) / {days_seen}")
-    own = aggregate(training, ["tower_id", "slot"], own_records="sum(records)")
-
-    future = f"sequence({start}, timestampadd(HOUR, {hours - 1}, {start}), INTERVAL 1 HOUR)"
-    prior = f"{prior_days}D * tower_share * nvl(network_mean, 0)"
+    rhythms = _daily_rhythms(loads.where(f"hour_start < {start}"), days, prior_days)
     return (
-        towers.selectExpr("*", f"explode({future}) AS hour_start")
-        .selectExpr("*", f"{slot} AS slot")
-        .join(F.broadcast(network), "slot", "left")  # There are at most 48 slots.
-        .join(own, ["tower_id", "slot"], "left")
+        rhythms.where(f"hour < {hours}")
+        .withColumn("hour", F.expr(f"explode(sequence(hour, {hours - 1}, 24))"))
+        .withColumn("hour_start", F.expr(f"timestampadd(HOUR, hour, {start})"))
         .join(loads.where(f"hour_start >= {start}"), ["tower_id", "hour_start"], "left")
-        .selectExpr(
-            "tower_id",
-            "hour_start",
-            "nvl(records, 0) AS actual_records",
-            f"(nvl(own_records, 0) + {prior}) / ({days_seen} + {prior_days}D) AS forecast_records",
-        )
+        .selectExpr("tower_id", "hour_start", "nvl(records, 0) AS actual_records", "forecast_records")
+    )
+
+
+def _daily_rhythms(loads: DataFrame, days: int, prior_days: int) -> DataFrame:
+    """``forecast_records`` for every tower and ``hour`` of the day."""
+    weights = ", ".join(f"{shift}, {weight}" for shift, weight in _NEIGHBOUR_WEIGHTS.items())
+    own = aggregate(
+        loads.selectExpr("*", f"explode(map({weights})) AS (shift, weight)"),
+        ["tower_id", F.expr("pmod(hour(hour_start) + shift, 24) AS hour")],
+        own_records=f"sum(records * weight) / {sum(_NEIGHBOUR_WEIGHTS.values())}",
+    )
+    network = dict(aggregate(own, ["hour"], records="sum(own_records)").collect())
+    shares = [network.get(hour, 0) / (sum(network.values()) or 1) for hour in range(24)]
+    blend = f"(nvl(own_records, 0) + {prior_days} * daily_mean * share) / {days + prior_days}"
+    return (
+        aggregate(loads, ["tower_id"], daily_mean=f"sum(records) / {days}")
+        .select("*", F.posexplode(F.lit(shares)).alias("hour", "share"))
+        .join(own, ["tower_id", "hour"], "left")
+        .selectExpr("tower_id", "hour", f"{blend} AS forecast_records")
     )
 
 

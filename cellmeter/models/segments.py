@@ -35,9 +35,8 @@ def segment_subscribers(events: DataFrame, segments: int = 5, starts: int = 4) -
 
     raw = profiles.withColumn("raw", array_to_vector(F.expr(_FEATURES)))
     points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    fits = (
-        partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit, points)
-        for seed in range(starts)
-    )
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, maxIter=50, tol=0.01, solver="row", predictionCol="segment")
+    fits = (partial(k_means(seed=seed).fit, points) for seed in range(starts))
     best = min(run_together(events.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("msisdn", *PROFILE, "segment")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate
 from cellmeter.operators.ordered import running, split_hot_keys
+from cellmeter.session import shuffle_partitions
 
 
 def overlapping_calls(events: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def heavy_destinations(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     called = events.where("cdr_type = 'voice'").selectExpr("other_meta['dest_nr'] AS dest_nr")
     # The sketches meet in one task, so their number is tied to the cluster and not to the input.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(events.sparkSession)
     sketched = aggregate(
         called.where("dest_nr != ''").coalesce(tasks),
         [],

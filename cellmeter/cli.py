@@ -8,6 +8,7 @@ from pathlib import Path
 from cellmeter import catalog
 from cellmeter.session import build_session
 from cellmeter.settings import load_settings
+from cellmeter.sources.store import Store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,6 +36,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder holding <table>.parquet for each input table")
     query.add_argument("--output", help="new Parquet folder for the result; without it, show its start")
     query.set_defaults(action=_query)
+
+    obsolete = commands.add_parser("obsolete", help="list the paths that a job's tables no longer need")
+    obsolete.add_argument("output_path", help="output folder of a stopped streaming or merging job")
+    obsolete.set_defaults(action=_obsolete)
     return parser
 
 
@@ -60,3 +65,8 @@ def _query(options: argparse.Namespace) -> None:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    for path in Store(build_session("obsolete"), options.output_path).obsolete_paths():
+        print(path)

@@ -38,7 +38,8 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """
     pick = "min_by({}, arrival_seq)" if "arrival_seq" in deliveries.columns else "any_value({})"
     content = {name: pick.format(name) for name in deliveries.columns if name not in MESSAGE_ID}
-    return aggregate(deliveries, MESSAGE_ID, **content, deliveries="count(*)")
+    # Spark sorts to aggregate text, and does so fastest when the first key tells rows apart.
+    return aggregate(deliveries, MESSAGE_ID[::-1], **content, deliveries="count(*)")
 
 
 def take_unseen(update: Update, deliveries: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def take_unseen(update: Update, deliveries: DataFrame) -> DataFrame:
     )
     update.merge(
         SEEN_OFFSETS,
-        words,
+        update.cache(words),
         lambda stored, new: aggregate(stored.unionByName(new), _WORD, bits="bit_or(bits)"),
     )
     return (

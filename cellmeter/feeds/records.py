@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.feeds.deliveries import first_deliveries
 from cellmeter.feeds.quarantine import accepted
-from cellmeter.functions.fields import with_json_fields
+from cellmeter.functions.fields import with_json_fields, with_parsed
 from cellmeter.functions.numbers import parse_integer
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
 from cellmeter.functions.times import parse_iso_time
@@ -41,7 +41,7 @@ def decode_records(raw: DataFrame) -> DataFrame:
 
     def count(feed: str, name: str) -> Column:
         is_given = f"feed = '{feed}' AND map_contains_key(fields, '{name}')"
-        return parse_integer(F.expr(f"IF({is_given}, fields['{name}'], '0')"))
+        return F.when(F.expr(is_given), parse_integer(F.expr(f"fields['{name}']"))).otherwise(0)
 
     usage_type = """CASE
         WHEN feed = 'data'
@@ -56,7 +56,8 @@ def decode_records(raw: DataFrame) -> DataFrame:
             THEN 'missing_field'
         WHEN event_ts IS NULL THEN 'bad_time'
     END"""
-    typed = raw.withColumn("time_text", time_text()).withColumns(
+    typed = with_parsed(
+        raw.withColumn("time_text", time_text()),
         {
             "msisdn": F.expr("fields['msisdn']"),
             "event_ts": parse_iso_time("time_text", ignore_offset=True),
@@ -64,7 +65,7 @@ def decode_records(raw: DataFrame) -> DataFrame:
             "up_bytes": count("data", "up_bytes"),
             "down_bytes": count("data", "down_bytes"),
             "call_seconds": count("voice", "call_duration_sec"),
-        }
+        },
     )
     return typed.withColumn("reject_reason", F.expr(reject_reason)).drop("time_text")
 

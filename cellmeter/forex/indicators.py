@@ -4,22 +4,16 @@ Steps are rows: a window without prices is skipped, not filled. A few pairs carr
 no calculation here takes a pair's history as one group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.forex.candles import CANDLES, in_slices, quoted
 from cellmeter.operators.joins import expand_ranges
 from cellmeter.operators.keyed import aggregate, stack, top_per_key
 from cellmeter.operators.ordered import SLICE, running, split_hot_keys, with_previous
-from cellmeter.operators.smoothing import (
-    STEP,
-    decaying_sums,
-    ema_input,
-    exponential_averages,
-    over_recent_steps,
-)
+from cellmeter.operators.smoothing import STEP, exponential_averages, overlapping_blocks, within_block
 from cellmeter.sources.workspace import checkpoint
 
 SPANS = (8, 21)
@@ -36,8 +30,7 @@ def with_indicators(candles: DataFrame, seconds: int, spans: Sequence[int] = SPA
     The ATR is the simple mean of the last true ranges, of fewer at the start of a series.
     ``candles`` is read twice.
     """
-    averaged = exponential_averages(_numbered(candles, seconds), ["pair"], "open", spans)
-    return _with_true_ranges(averaged, spans).select(*indicator_schema(spans))
+    return _indicators(candles, seconds, _averages_of("open", spans))
 
 
 def continue_indicators(
@@ -46,17 +39,11 @@ def continue_indicators(
     """``with_indicators`` for candles that follow each pair's ``recent_candles``."""
     history = top_per_key(recent, ["pair"], [F.desc("window_start")], max(spans), "age")
     # The newest stored average stands for all that went before it.
-    inputs = {
-        f"ema{span}": (
-            F.when(F.isnull("age"), ema_input("open", span)).otherwise(
-                F.expr(f"IF(age = 1, ema{span}, 0)")
-            ),
-            span,
-        )
+    averages = {
+        f"ema{span}": (F.expr(f"CASE WHEN age IS NULL THEN open WHEN age = 1 THEN ema{span} END"), span)
         for span in spans
     }
-    averaged = decaying_sums(_numbered(stack(history, candles), seconds), ["pair"], inputs)
-    return _with_true_ranges(averaged, spans).where("age IS NULL").select(*indicator_schema(spans))
+    return _indicators(stack(history, candles), seconds, averages).where("age IS NULL").drop("age")
 
 
 def recent_candles(indicators: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
@@ -71,10 +58,10 @@ def crossovers(
 
     Averages within ``tolerance`` of each other, relative to the slow one, are on neither side.
     """
-    opens = _numbered(candles.select("pair", "window_start", "open"), seconds)
+    opens = _in_blocks(checkpoint(candles.select("pair", "window_start", "open")), seconds, slow)
     lead = f"ema{fast} - ema{slow}"
     sides = (
-        exponential_averages(opens, ["pair"], "open", [fast, slow])
+        exponential_averages(opens, ["pair"], _averages_of("open", [fast, slow]))
         .where(f"abs({lead}) > {tolerance}D * abs(ema{slow})")
         .selectExpr(
             "pair",
@@ -100,21 +87,33 @@ def tick_averages(prices: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
     counted = running(points, ["pair"], ["ts", "price"], {"last_no": (F.sum, F.col("copies"))})
     ranges = counted.selectExpr("pair", "ts", "price", "last_no - copies + 1 AS first_no", "last_no")
     ticks = expand_ranges(checkpoint(ranges), "first_no", "last_no", STEP)
-    averaged = exponential_averages(ticks.select("pair", STEP, "ts", "price"), ["pair"], "price", spans)
+    blocks = overlapping_blocks(ticks.select("pair", STEP, "ts", "price"), max(spans))
+    averaged = exponential_averages(blocks, ["pair"], _averages_of("price", spans))
     return averaged.withColumnRenamed(STEP, "tick_no")
 
 
-def _numbered(candles: DataFrame, seconds: int) -> DataFrame:
-    steps = running(in_slices(candles, seconds), ["pair"], ["window_start"], {STEP: (F.sum, F.lit(1))})
-    return checkpoint(steps.drop(SLICE))
+def _averages_of(value: str, spans: Sequence[int]) -> dict[str, tuple[Column, int]]:
+    return {f"ema{span}": (F.col(value), span) for span in spans}
 
 
-def _with_true_ranges(series: DataFrame, spans: Sequence[int]) -> DataFrame:
-    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        # Stretching the candle to the previous close covers a jump between two candles.
-        true_range = F.expr("greatest(high, last_close) - least(low, last_close)")
-        return rows.withColumn("last_close", F.lag("close").over(window)).withColumns(
-            {f"atr{span}": F.avg(true_range).over(window.rowsBetween(1 - span, 0)) for span in spans}
-        )
+def _in_blocks(candles: DataFrame, seconds: int, longest_span: int) -> DataFrame:
+    counting = {STEP: (F.sum, F.lit(1))}
+    numbered = running(in_slices(candles, seconds), ["pair"], ["window_start"], counting)
+    return overlapping_blocks(numbered.drop(SLICE), longest_span)
+
 
-    return over_recent_steps(series, ["pair"], max(spans), compute)
+def _indicators(
+    candles: DataFrame, seconds: int, averages: Mapping[str, tuple[Column, int]]
+) -> DataFrame:
+    spans = [span for _, span in averages.values()]
+    window = within_block(["pair"])
+    # Stretching a candle to the previous close covers a jump between the two.
+    true_range = F.expr("greatest(high, last_close) - least(low, last_close)")
+    ranges = {f"atr{span}": F.avg(true_range).over(window.rowsBetween(1 - span, 0)) for span in spans}
+    blocks = (
+        _in_blocks(candles, seconds, max(spans))
+        .withColumn("last_close", F.lag("close").over(window))
+        .withColumns(ranges)
+    )
+    others = [name for name in candles.columns if name not in (*averages, *ranges)]
+    return exponential_averages(blocks, ["pair"], averages).select(*others, *averages, *ranges)

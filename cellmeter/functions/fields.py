@@ -4,6 +4,8 @@ A map tells an absent field, which takes a default, from a null one, which makes
 a struct would show both as null. Where a name is repeated, its last value stands.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def _last_value_map(names: str, values: str) -> str:
             name -> element_at({values}, -int(array_position(reverse({names}), name)))))"""
 
 
+def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are costly to compute and that later filters test.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, so
+    they would be parsed again for every test. It cannot do that to a generator, even of one row.
+    """
+    parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(parsed)))
+
+
 def with_json_fields(rows: DataFrame, text: str, value_type: str = "string") -> DataFrame:
     """Add ``fields``, the top level of the JSON in column ``text``; null unless that is one object.
 
@@ -39,10 +51,7 @@ def with_json_fields(rows: DataFrame, text: str, value_type: str = "string") ->
         WHEN size(array_distinct(map_keys(items[0]))) = size(items[0]) THEN items[0]
         ELSE {_last_value_map("map_keys(items[0])", "map_values(items[0])")}
     END"""
-    # Exploding one element keeps Catalyst from copying the parse into every later filter.
-    return rows.withColumn(
-        "fields", F.expr(f"explode(transform(array({items}), items -> {fields}))")
-    )
+    return with_parsed(rows, {"fields": F.expr(f"transform(array({items}), items -> {fields})[0]")})
 
 
 def csv_records(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 
 # Spark's own cast also takes a bare year, padding and zone names, so the shape is checked first.
-_CLOCK_READING = r"\A((?!0000)\d{4}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?))"
+_CLOCK_READING = r"\A(?!0000)\d{4}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
 _UTC_SUFFIX = r"Z?\z"
 _ZONE_SUFFIX = r"(?:Z|[+-]\d\d:\d\d)?\z"
 _COMPACT_TIME = r"\A(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
@@ -32,7 +32,7 @@ def parse_iso_time(text: Column | str, ignore_offset: bool = False) -> Column:
     usage is billed on the subscriber's own calendar day.
     """
     suffix = _ZONE_SUFFIX if ignore_offset else _UTC_SUFFIX
-    return F.regexp_extract(text, _CLOCK_READING + suffix, 1).try_cast("timestamp")
+    return F.regexp_substr(text, F.lit(f"{_CLOCK_READING}(?={suffix})")).try_cast("timestamp")
 
 
 def parse_compact_time(text: Column | str) -> Column:

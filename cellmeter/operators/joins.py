@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate
+from cellmeter.session import shuffle_partitions
 from cellmeter.sources.workspace import checkpoint
 
 
@@ -36,8 +37,13 @@ def fan_out_join(
     dealt = right.join(crowded, list(keys), "left")
     dealt = dealt.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
     salts = dealt.where("_salts > 1").select(*keys, "_salt").distinct()
-    repeated = left.join(salts, list(keys), "left").fillna({"_salt": 0})
-    return repeated.join(dealt.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted = [*keys, "_salt"]
+    repeated = (
+        left.join(salts, list(keys), "left")
+        .fillna({"_salt": 0})
+        .repartition(shuffle_partitions(left.sparkSession), *salted)
+    )
+    return repeated.join(dealt.drop("_salts"), salted, how).drop("_salt")
 
 
 def expand_ranges(rows: DataFrame, first: str, last: str, name: str, chunk: int = 4096) -> DataFrame:
@@ -45,13 +51,12 @@ def expand_ranges(rows: DataFrame, first: str, last: str, name: str, chunk: int
 
     Long ranges are cut into chunks that are dealt out to all tasks before they are expanded.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_short = F.expr(f"{last} - {first} < {chunk}")
     short = rows.where(is_short).withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
     long = (
         rows.where(~is_short)
         .withColumn(name, F.expr(f"explode(sequence({first}, {last}, {chunk}))"))
-        .repartition(partitions, name)
+        .repartition(shuffle_partitions(rows.sparkSession), name)
         .withColumn(name, F.expr(f"explode(sequence({name}, least({name} + {chunk - 1}, {last})))"))
     )
     return short.unionByName(long)

@@ -8,7 +8,7 @@ are exact wherever the cuts fall.
 
 Rows at one position cannot be cut apart, so collapse copies (grouping by ``SLICE`` as well) between
 splitting and scanning. ``order`` starts with the position column, ascends with nulls first, and
-must not tie within a key.
+ties only between copies.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -29,20 +29,28 @@ Fold = Callable[[str], Column]
 """An aggregate that can be applied to its own results: ``F.sum``, ``F.max`` or ``F.min``."""
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+def split_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    collapse: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add ``SLICE``, cutting keys with more than a fair share of the rows along ``position``.
 
-    This samples ``rows`` at once, so pass a scan or a checkpoint.
+    ``collapse`` is applied to the result only if too many rows share one position, which spares a
+    shuffle where copies are otherwise harmless. This samples ``rows`` at once, so pass a scan or a
+    checkpoint.
     """
     hot = HotKeys.find(rows, keys, position)
-    if not hot.cuts:
+    if not hot.hashes:
         return rows.withColumn(SLICE, F.expr("int(NULL)"))
     located = rows.withColumn("_position", F.expr(f"nvl(double({position}), double('-inf'))"))
     bucketizer = Bucketizer(
-        splits=[-_INFINITY, *hot.cuts, _INFINITY], inputCol="_position", outputCol=SLICE
+        splits=[-_INFINITY, *(hot.cuts or [0.0]), _INFINITY], inputCol="_position", outputCol=SLICE
     )
     slice_no = F.when(hot.is_hot(), F.col(SLICE).cast("int"))
-    return bucketizer.transform(located).withColumn(SLICE, slice_no).drop("_position")
+    sliced = bucketizer.transform(located).withColumn(SLICE, slice_no).drop("_position")
+    return collapse(sliced) if collapse and hot.has_pile else sliced
 
 
 def split_by_period(rows: DataFrame, time: str, seconds: int) -> DataFrame:
@@ -101,8 +109,8 @@ def with_previous(
         .withColumn(SLICE, F.expr(f"explode(array_remove(_needed_in, {SLICE}))"))
         .drop("_from_end", "_needed_in")
     )
-    row, window = F.struct(*order, *columns), _within_slice(keys, order)
-    lagged = {name: F.lag(row, lag).over(window) for lag, name in enumerate(names, start=1)}
+    window = _within_slice(keys, order)
+    lagged = {name: _lagged([*order, *columns], lag, window) for lag, name in enumerate(names, 1)}
     return _unseeded(_seeded(rows, seeds).withColumns(lagged))
 
 
@@ -120,12 +128,14 @@ def number_runs(
     stand for several copies it may also be the number of runs that they start.
     """
     start = or_zero(starts_run.cast("bigint"))
-    rows = rows.withColumn("current", F.struct(*order, *columns))
-
-    in_order = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    fields = [*order, *columns]
+    window = _within_slice(keys, order)
+    previous, current = _lagged(fields, 1, window), F.struct(*fields)
     summaries = (
         _sliced(rows)
-        .withColumn("previous", F.lag("current").over(in_order))
+        .withColumn("_is_row", F.lit(True))
+        .withColumn("previous", previous)
+        .withColumn("current", current)
         .groupBy(*keys, SLICE)
         .agg(
             F.min("current").alias("current"),
@@ -134,22 +144,27 @@ def number_runs(
         )
     )
     across = _across_slices(keys)
-    seeds = summaries.withColumn("previous", F.lag("_last").over(across)).select(
-        *keys,
-        SLICE,
-        F.col("previous").alias("current"),
-        F.sum(start + F.col("_inner_starts")).over(_earlier(across)).alias("run_id"),
+    seeds = (
+        summaries.withColumn("previous", F.lag("_last").over(across))
+        .withColumn("run_id", F.sum(start + F.col("_inner_starts")).over(_earlier(across)))
+        .where("previous IS NOT NULL")
+        .select(*keys, SLICE, "previous.*", "run_id")
     )
-
-    window = _within_slice(keys, order)
     runs_so_far = F.sum(F.when(F.col("_is_row"), start).otherwise(F.col("run_id")))
     return _unseeded(
         _seeded(rows, seeds)
-        .withColumn("previous", F.lag("current").over(window))
+        .withColumn("previous", previous)
+        .withColumn("current", current)
         .withColumn("run_id", runs_so_far.over(window.rowsBetween(Window.unboundedPreceding, 0)))
     )
 
 
+def _lagged(fields: Sequence[str], lag: int, window: WindowSpec) -> Column:
+    # Lagging a struct would have Spark build it before the shuffle, and so move every field twice.
+    values = (F.lag(name, lag).over(window).alias(name) for name in fields)
+    return F.when(F.lag("_is_row", lag).over(window).isNotNull(), F.struct(*values))
+
+
 def _sliced(rows: DataFrame) -> DataFrame:
     return rows.where(f"{SLICE} IS NOT NULL")
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.session import shuffle_partitions
+
 MIN_SHARE_SETTING = "spark.cellmeter.minRowsPerShare"
 """No key is split into parts of fewer rows than this."""
 
@@ -21,14 +23,16 @@ class HotKeys:
     """The keys that hold more than a fair share of a table, known by their hashes.
 
     ``parts`` is the number of shares that the largest holds. ``cuts`` are values of a position
-    column between which all hot keys together hold about one share. These only steer how work is
-    divided: results never depend on them.
+    column between which all hot keys together hold about one share. ``has_pile`` is set if a key has
+    more than a share at one position. These only steer how work is divided: results never depend on
+    them.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
     parts: int = 1
     cuts: Sequence[float] = ()
+    has_pile: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], position: str = "NULL") -> "HotKeys":
@@ -37,11 +41,11 @@ class HotKeys:
         As in Spark's range partitioning, the size of the sample depends only on the number of
         shuffle partitions; it is two numbers for each of at most about 600,000 rows.
         """
-        conf = rows.sparkSession.conf
+        spark = rows.sparkSession
         total = rows.count()
         shares = min(
-            total // int(conf.get(MIN_SHARE_SETTING, str(_MIN_ROWS_PER_SHARE))),
-            _SHARES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
+            total // int(spark.conf.get(MIN_SHARE_SETTING, str(_MIN_ROWS_PER_SHARE))),
+            _SHARES_PER_PARTITION * shuffle_partitions(spark),
             _MAX_SHARES,
         )
         if shares < 2:
@@ -56,6 +60,7 @@ class HotKeys:
             hashes=sorted(sizes),
             parts=max(sizes.values(), default=0) // share + 1,
             cuts=sorted(set(positions[share::share])),
+            has_pile=any(size > share for size in Counter(sample).values()),
         )
 
     def is_hot(self) -> Column:

@@ -1,103 +1,61 @@
-"""Moving averages over numbered series of any length, computed in small independent blocks.
+"""Moving averages over numbered series of any length, computed in independent blocks.
 
-A series has a ``STEP`` column that counts each key's rows from 1 without holes.
+A series has a ``STEP`` column that counts each key's rows from 1 without holes. An exponential
+average is recursive, which no built-in function expresses, so it runs in pandas. But it forgets:
+after ``memory`` steps a value's weight is below the smallest double. A block that begins with that
+many earlier rows thus needs nothing else from the past, and no group outgrows a fixed size.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from math import ceil, log10
+from collections.abc import Mapping, Sequence
+from math import ceil, log, ulp
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from cellmeter.operators.keyed import aggregate
 
 STEP = "step"
 
-# Weights within a block span at most this many powers of ten.
-_BLOCK_MAGNITUDE = 100
-# Below 1e-324 a double is zero, so a weight this many powers of ten down contributes nothing.
-_DOUBLE_MAGNITUDE = 324
+_BLOCK_TO_OVERLAP = 8
 
 
-def smoothing_factor(span: int) -> float:
-    """The weight of the newest value in an exponential moving average over ``span`` steps."""
+def memory(span: int) -> int:
+    """The steps after which an exponential average's weight for a value underflows to zero."""
     if span < 2:
         raise ValueError(f"a span must be at least 2 steps, not {span}")
-    return 2 / (span + 1)
+    return ceil(log(ulp(0.0)) / log(1 - 2 / (span + 1)))
 
 
-def exponential_averages(
-    series: DataFrame, keys: Sequence[str], value: str, spans: Sequence[int]
-) -> DataFrame:
-    """Add ``ema<span>``: the first value, then ``a * value + (1 - a) * previous``."""
-    return decaying_sums(
-        series, keys, {f"ema{span}": (ema_input(value, span), span) for span in spans}
+def overlapping_blocks(series: DataFrame, longest_span: int) -> DataFrame:
+    """Deal rows into blocks, repeating the end of each block at the start of the next."""
+    overlap = memory(longest_span)
+    size = _BLOCK_TO_OVERLAP * overlap
+    blocks = f"explode(sequence({STEP} DIV {size}, ({STEP} + {overlap}) DIV {size}))"
+    return series.selectExpr("*", f"{blocks} AS _block").selectExpr(
+        "*", f"_block = {STEP} DIV {size} AS _is_own"
     )
 
 
-def ema_input(value: str, span: int) -> Column:
-    """What a row adds to the decaying sum that is its exponential moving average."""
-    return F.expr(f"IF({STEP} = 1, {value}, {value} * {smoothing_factor(span)!r}D)")
-
-
-def decaying_sums(
-    series: DataFrame, keys: Sequence[str], sums: Mapping[str, tuple[Column, int]]
-) -> DataFrame:
-    """Add ``sum = input + (1 - a) * previous sum`` for each named input and span.
-
-    The recursion is linear, so within a block it is a running sum of weighted inputs, plus what
-    earlier blocks left over. Every earlier block whose weight a double can still express is counted.
-    ``series`` is read twice.
-    """
-    decays = {name: 1 - smoothing_factor(span) for name, (_, span) in sums.items()}
-    size = int(_BLOCK_MAGNITUDE / -log10(min(decays.values())))
-    reach = ceil(_DOUBLE_MAGNITUDE / (size * -log10(max(decays.values()))))
-
-    def faded(name: str, steps: str) -> str:
-        return f"pow({decays[name]!r}D, {steps})"
-
-    # Each input is replaced by what will be left of it at the end of its block.
-    to_block_end = {name: F.expr(faded(name, f"{size} - _place")) for name in sums}
-    weighted = series.selectExpr(
-        "*", f"({STEP} - 1) DIV {size} AS _block", f"({STEP} - 1) % {size} + 1 AS _place"
-    ).withColumns({name: value * to_block_end[name] for name, (value, _) in sums.items()})
-
-    block_ends = aggregate(weighted, [*keys, "_block"], **{name: f"sum({name})" for name in sums})
-    carried = aggregate(
-        block_ends.withColumn("_between", F.expr(f"explode(sequence(0, {reach}))")),
-        [*keys, F.expr("_block + _between + 1 AS _block")],
-        **{f"_{name}": f"sum({name} * {faded(name, f'_between * {size}')})" for name in sums},
-    )
-
-    so_far = _in_block(keys).rowsBetween(Window.unboundedPreceding, 0)
-    results = {
-        name: F.sum(name).over(so_far) / to_block_end[name]
-        + F.expr(f"nvl(_{name}, 0) * {faded(name, '_place')}")
-        for name in sums
-    }
-    return (
-        weighted.join(carried, [*keys, "_block"], "left")
-        .withColumns(results)
-        .drop("_block", "_place", *(f"_{name}" for name in sums))
-    )
+def within_block(keys: Sequence[str]) -> WindowSpec:
+    """For window functions over ``overlapping_blocks`` that look back no further than the span."""
+    return Window.partitionBy(*keys, "_block").orderBy(STEP)
 
 
-def over_recent_steps(
-    series: DataFrame,
-    keys: Sequence[str],
-    lookback: int,
-    compute: Callable[[DataFrame, WindowSpec], DataFrame],
-    block_steps: int = 4096,
+def exponential_averages(
+    blocks: DataFrame, keys: Sequence[str], averages: Mapping[str, tuple[Column, int]]
 ) -> DataFrame:
-    """Apply ``compute(rows, window)``, which may look up to ``lookback`` steps back.
+    """Add an average per named value and span to ``overlapping_blocks``, and drop the overlap.
 
-    The last rows of each block are copied into the next, so blocks need nothing from each other.
+    Each starts at the first non-null value and goes on as ``a * value + (1 - a) * previous``, with
+    ``a = 2 / (span + 1)``.
     """
-    own_block = f"{STEP} DIV {block_steps}"
-    blocks = f"explode(sequence({own_block}, ({STEP} + {lookback}) DIV {block_steps}))"
-    computed = compute(series.withColumn("_block", F.expr(blocks)), _in_block(keys))
-    return computed.where(f"_block = {own_block}").drop("_block")
-
-
-def _in_block(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_block").orderBy(STEP)
+    spans = {name: span for name, (_, span) in averages.items()}
+
+    def smooth(block: pa.Table) -> pa.Table:
+        block = block.sort_by(STEP)
+        for name, span in spans.items():
+            average = block[name].to_pandas().ewm(span=span, adjust=False).mean()
+            position = block.schema.get_field_index(name)
+            block = block.set_column(position, block.field(name), pa.array(average))
+        return block.filter(block["_is_own"])
+
+    valued = blocks.withColumns({name: value for name, (value, _) in averages.items()})
+    return valued.groupBy(*keys, "_block").applyInArrow(smooth, valued.schema).drop("_block", "_is_own")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.fields import csv_records, csv_values, named_values
+from cellmeter.functions.fields import csv_records, csv_values, named_values, with_parsed
 from cellmeter.session import use_utc
 from cellmeter.sources.topics import KEEP_FILE_NAMES
 
@@ -18,7 +18,7 @@ _FINISHED_FILES = {"pathGlobFilter": "*.csv", "wholetext": "true"}
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The folder's ``.csv`` files as ``file_name, file_text``."""
+    """The folder's ``.csv`` files as ``file_name, file_bytes, file_text``."""
     use_utc(spark)
     return _named(spark.read.load(path, "text", **_FINISHED_FILES))
 
@@ -29,30 +29,41 @@ def watch_landing(spark: SparkSession, path: str, options: Mapping[str, str]) ->
     return _named(spark.readStream.load(path, "text", **KEEP_FILE_NAMES, **_FINISHED_FILES, **options))
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, large_file_bytes: int = 4 * 1024**2) -> DataFrame:
     """Every record of the ``.csv`` files, as ``file_name, feed, fields``.
 
-    A file belongs to the voice feed if its name says so in any case, else to the data feed.
+    A file belongs to the voice feed if its name says so in any case, else to the data feed. Quoted
+    values may hold line breaks, so one task has to find a file's records; those of large files are
+    then dealt out to all tasks for everything else.
     """
-    # Exploding one element keeps Catalyst from splitting the file again for each use of it.
-    split = files.where("endswith(file_name, '.csv')").select(
-        "file_name", F.explode(F.array(csv_records("file_text"))).alias("records")
+    files = files.where("endswith(file_name, '.csv')")
+    size = F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("file_text")
+    small = _record_texts(files.where(size <= large_file_bytes))
+    large = _record_texts(files.where(size > large_file_bytes))
+    return (
+        small.unionByName(large.hint("rebalance"))
+        .withColumn("cells", csv_values(F.col("record")))
+        .select("file_name", "feed", named_values("header", "cells").alias("fields"))
     )
-    headed = split.where("size(records) > 1").select(
+
+
+def _record_texts(files: DataFrame) -> DataFrame:
+    split = with_parsed(files, {"records": csv_records("file_text")}).where("size(records) > 1")
+    headed = split.select(
         "file_name",
         F.expr("IF(contains(lower(file_name), 'voice'), 'voice', 'data') AS feed"),
         csv_values(F.col("records")[0]).alias("header"),
         "records",
     )
-    return (
-        headed.withColumn("records", F.expr("explode(slice(records, 2, size(records)))"))
-        .withColumn("cells", csv_values(F.col("records")))
-        .select("file_name", "feed", named_values("header", "cells").alias("fields"))
+    return headed.selectExpr(
+        "* EXCEPT (records)", "explode(slice(records, 2, size(records))) AS record"
     )
 
 
 def _named(files: DataFrame) -> DataFrame:
     # Spark reports the name as it appears in a URI, where a plus sign stands for itself.
     return files.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS file_text"
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_size AS file_bytes",
+        "value AS file_text",
     )

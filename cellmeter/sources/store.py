@@ -9,6 +9,7 @@ of the store, and the same file records which load the update came from. One wri
 import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
 
@@ -62,11 +63,13 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._readable_versions = readable_versions
+        self._latest = {"number": 0, "loads": {}, "tables": {}}
+        self._is_updating = False
         self._last_needed: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed here."""
-        return bool(self.folder.list(_VERSIONS))
+        return self._current()["number"] > 0
 
     def partitions(self, table: Table) -> list[str]:
         """The values of ``table.partition`` that have rows, as sorted text."""
@@ -105,28 +108,56 @@ class Store:
     @contextmanager
     def update(self, load: Load | None = None) -> Iterator["Update"]:
         """Collect writes, run them together and publish them, unless anything fails."""
-        version = self._current()
+        version = deepcopy(self._current())
         version["number"] += 1
         load = load or Load("batch", version["number"])
         update = Update(self, load)
+        self._is_updating = True
         try:
             yield update
             rewrites = [rewrite for rewrite in run_together(self.spark, *update.writes) if rewrite]
         finally:
+            self._is_updating = False
             for rows in update.cached:
                 rows.unpersist()
         version["loads"][load.source] = load.number
         for rewrite in rewrites:
             rewrite.record_in(version)
             self._last_needed[rewrite.copy] = version["number"]
-        self.folder.create_text(f"{_VERSIONS}/{version['number']:012d}.json", json.dumps(version))
+        self.folder.create_text(_version_file(version["number"]), json.dumps(version))
         self._expire_copies(version)
 
+    def obsolete_paths(self) -> list[str]:
+        """Old version files, and copies that no recent version names, for a retention job.
+
+        A writer removes only the copies that it made itself, so those of earlier runs collect here.
+        Ask while no writer is running: an update in progress is not named by any version yet.
+        """
+        versions = self._version_numbers()
+        old, recent = versions[: -self._readable_versions], versions[-self._readable_versions :]
+        needed = set().union(*(_named_copies(self._version(number)) for number in recent))
+        copies = (f"{table}/{copy}" for table in self._current()["tables"] for copy in self.folder.list(table))
+        obsolete = [_version_file(number) for number in old] + sorted(set(copies) - needed)
+        return [f"{self.folder.path}/{name}" for name in obsolete]
+
     def _current(self) -> dict:
-        versions = self.folder.list(_VERSIONS)
-        if not versions:
-            return {"number": 0, "loads": {}, "tables": {}}
-        return json.loads(self.folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
+        """The latest version. Versions are numbered without holes, so only the first look lists them."""
+        if self._is_updating:
+            return self._latest
+        number = self._latest["number"]
+        if not self.folder.exists(_version_file(number)):
+            number = max(self._version_numbers(), default=0)
+        while self.folder.exists(_version_file(number + 1)):
+            number += 1
+        if number != self._latest["number"]:
+            self._latest = self._version(number)
+        return self._latest
+
+    def _version_numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self.folder.list(_VERSIONS)]
+
+    def _version(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(_version_file(number)))
 
     def _copies(self, table: Table) -> dict[str, str]:
         entry = self._current()["tables"].get(table.name)
@@ -141,7 +172,7 @@ class Store:
 
     def _expire_copies(self, version: dict) -> None:
         """Remove copies written through this object that no recent version names."""
-        needed = {copy for entry in version["tables"].values() for copy in entry["copies"].values()}
+        needed = _named_copies(version)
         for copy, last_needed in list(self._last_needed.items()):
             if copy.name in needed:
                 self._last_needed[copy] = version["number"]
@@ -150,6 +181,14 @@ class Store:
                 del self._last_needed[copy]
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:012d}.json"
+
+
+def _named_copies(version: dict) -> set[str]:
+    return {copy for entry in version["tables"].values() for copy in entry["copies"].values()}
+
+
 @dataclass(frozen=True)
 class _Rewrite:
     """A written copy that takes the place of some partitions."""

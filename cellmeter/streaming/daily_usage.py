@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellmeter.feeds.quarantine import accepted
-from cellmeter.feeds.records import TOPIC_PATTERN, decode_messages, ingest_metrics
+from cellmeter.feeds.records import TOPIC_PATTERN, decode_messages
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
+from cellmeter.operators.keyed import aggregate, stack
 from cellmeter.sources.store import Log, Update
 from cellmeter.sources.topics import subscribe
 from cellmeter.streaming.runner import TopicJobSettings, maintain, receive
@@ -17,7 +17,14 @@ from cellmeter.usage.daily import DAILY_TABLE, add_to_stored, daily_totals
 
 logger = logging.getLogger(__name__)
 
-_COUNTERS = ("messages", "data_records", "voice_records", "writes", "failures", "duplicates")
+_COUNTERS = {
+    "messages": "count(outcome)",
+    "data_records": "count_if(outcome = 'data')",
+    "voice_records": "count_if(outcome = 'voice')",
+    "writes": "count_if(outcome != 'failure')",
+    "failures": "count_if(outcome = 'failure')",
+    "duplicates": "count(is_delivery) - count(outcome)",
+}
 METRICS = Log("metrics", dict.fromkeys(_COUNTERS, "bigint"))
 """One row per micro-batch. ``writes`` counts records added to the table, ``failures`` rejects."""
 
@@ -36,22 +43,18 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
         decoded = receive(update, batch, lambda messages: decode_messages(messages).drop("fields"))
         totals = daily_totals(accepted(decoded))
         update.merge(DAILY_TABLE, totals, partial(add_to_stored, tariff=settings.tariff))
-        _report(update, decoded, deliveries=batch.count())
+        counters = _counters(batch, decoded)
+        update.append(METRICS, counters)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("batch %d: %s", update.load.number, counters.first().asDict())
 
     deliveries = subscribe(spark, settings.source, TOPIC_PATTERN)
     return maintain(deliveries, settings, apply).read(DAILY_TABLE)
 
 
-def _report(update: Update, decoded: DataFrame, deliveries: int) -> None:
-    seen = ingest_metrics(decoded).first()
-    counters = {
-        "messages": seen.messages,
-        "data_records": seen.data_records,
-        "voice_records": seen.voice_records,
-        "writes": seen.data_records + seen.voice_records,
-        "failures": seen.rejected,
-        "duplicates": deliveries - seen.messages,
-    }
-    logger.info("batch %d: %s", update.load.number, counters)
-    row = update.store.spark.range(1, numPartitions=1)
-    update.append(METRICS, row.withColumns({name: F.lit(value) for name, value in counters.items()}))
+def _counters(batch: DataFrame, decoded: DataFrame) -> DataFrame:
+    tallies = stack(
+        batch.selectExpr("true AS is_delivery"),
+        decoded.selectExpr("IF(reject_reason IS NULL, feed, 'failure') AS outcome"),
+    )
+    return aggregate(tallies, [], **_COUNTERS)

@@ -6,10 +6,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from cellmeter.feeds.publishing import file_record_messages
+from cellmeter.session import setting, shuffle_partitions
 from cellmeter.sources.landing import file_records, watch_landing
 from cellmeter.sources.topics import Broker, publisher
 from cellmeter.streaming.runner import StreamSettings, start, wait_for
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Settings(StreamSettings):
@@ -24,4 +27,7 @@ def run(spark: SparkSession, settings: Settings) -> None:
     """Ingest each file name once. The checkpoint marks a file done only after it is published."""
     files = watch_landing(spark, settings.landing_path, settings.landing_options)
     messages = file_record_messages(file_records(files))
-    wait_for(start(publisher(messages, settings.destination), settings))
+    # Left alone, Spark looks up the files of a micro-batch with one task per file.
+    with setting(spark, _LISTING_TASKS, shuffle_partitions(spark)):
+        query = start(publisher(messages, settings.destination), settings)
+    wait_for(query)

@@ -80,6 +80,8 @@ def maintain(
     spark = stream.sparkSession
     store = Store(spark, settings.output_path)
     stream_id = _stream_id(Folder(spark, settings.checkpoint_path))
+    # A batch is read several times. Parquet gives just the columns needed; a broker sends it all.
+    from_kafka = isinstance(settings, TopicJobSettings) and not settings.source.path
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         load = Load(stream_id, batch_id)
@@ -88,7 +90,7 @@ def maintain(
             batch.write.format("noop").mode("append").save()
             return
         with store.update(load) as update:
-            apply(batch, update)
+            apply(update.cache(batch) if from_kafka else batch, update)
 
     wait_for(start(stream.writeStream.foreachBatch(commit), settings))
     return store

@@ -6,6 +6,8 @@ interaction, and a run that can no longer be interrupted is a longer one, which
 carries its open sessions from batch to batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,15 +56,13 @@ def label_runs(visits: DataFrame, max_gap_seconds: int | None) -> DataFrame:
         silence = "unix_seconds(current.first_ts) - unix_seconds(previous.last_ts)"
         starts_run += f" OR {silence} > {max_gap_seconds}"
     order = ["first_ts", "tower_id"]
-    distinct = aggregate(
-        split_hot_keys(visits, ["msisdn"], "first_ts"),
-        ["msisdn", SLICE, *order],
-        last_ts="max(last_ts)",
-        interactions="sum(interactions)",
+    collapse = partial(
+        aggregate, keys=["msisdn", SLICE, *order], last_ts="max(last_ts)", interactions="sum(interactions)"
     )
+    sliced = split_hot_keys(visits, ["msisdn"], "first_ts", collapse)
     # Every further copy of a record without a tower follows such a record, so it starts a run too.
     starts = f"IF({starts_run}, 1, 0) + IF(current.tower_id IS NULL, current.interactions - 1, 0)"
-    runs = number_runs(distinct, ["msisdn"], order, ["last_ts", "interactions"], F.expr(starts))
+    runs = number_runs(sliced, ["msisdn"], order, ["last_ts", "interactions"], F.expr(starts))
     return runs.where("tower_id IS NOT NULL").drop("current", "previous")
 
 

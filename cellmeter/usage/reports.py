@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.times import parse_compact_time
 from cellmeter.operators.keyed import aggregate
-from cellmeter.operators.skew import skewed_join
+from cellmeter.operators.skew import HotKeys, skewed_join
 
 # The error texts that clients of the usage service know, in the order in which they are checked.
 MISSING_PARAMETERS = "Missing required parameters: msisdn, start_time, end_time"
@@ -75,24 +75,27 @@ def answer_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """
     checked = validate_requests(requests)
     ranges = checked.where("error IS NULL").select(*_RANGE).distinct()
-    entries = daily.select("msisdn", "usage_date", "usage_type", usage_entry().alias("entry"))
-
-    # Joining on the subscriber alone would pair all their requests with all their rows in one
-    # task. Spelling each range out, within the dates that have usage, makes the date a join key.
-    spans = aggregate(daily, ["msisdn"], earliest="min(usage_date)", latest="max(usage_date)")
-    days = (
-        ranges.join(spans, "msisdn")
-        .where("first_date <= latest AND last_date >= earliest")
+    asked_for = daily.join(requests.select("msisdn").distinct(), "msisdn", "left_semi")
+
+    # A subscriber's rows are packed by month, so a range meets one row per month of their history
+    # and opens only the months that it touches.
+    months = aggregate(
+        asked_for.withColumn("entry", usage_entry()),
+        ["msisdn", F.trunc("usage_date", "month").alias("month")],
+        days="sort_array(collect_list(struct(usage_date, usage_type, entry)))",
+    )
+    touched = (
+        HotKeys.find(requests, ["msisdn"])
+        .join(ranges, months)
+        .where("month BETWEEN trunc(first_date, 'month') AND last_date")
         .selectExpr(
             *_RANGE,
-            """explode(sequence(greatest(first_date, earliest), least(last_date, latest)))
-               AS usage_date""",
+            "month",
+            "filter(days, day -> day.usage_date BETWEEN first_date AND last_date).entry AS entries",
         )
     )
     answers = aggregate(
-        days.join(entries, ["msisdn", "usage_date"]),
-        _RANGE,
-        found="sort_array(collect_list(struct(usage_date, usage_type, entry))).entry",
+        touched, _RANGE, found="flatten(sort_array(collect_list(struct(month, entries))).entries)"
     )
     return (
         skewed_join(checked, answers, _RANGE, "left")

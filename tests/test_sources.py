@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from cellmeter.schemas import BILLABLE_USAGE, MESSAGES, MissingColumnsError, conform
+from cellmeter.schemas import BILLABLE_USAGE, CDR_FILES, MESSAGES, MissingColumnsError, conform
 from cellmeter.sources.jdbc import configured_url
-from cellmeter.sources.tables import read_table, replace_table
+from cellmeter.sources.landing import file_records
+from cellmeter.sources.tables import load, read_table, replace_table
 from cellmeter.sources.topics import Broker, from_kafka_columns, to_kafka_columns
 from cellmeter.sources.workspace import checkpoint, shared_folder
-from tests.builders import at, events
+from tests.builders import at, events, table
 from tests.compare import assert_rows
 
 
@@ -74,3 +75,14 @@ def test_kafka_columns_in_and_out(spark):
     outgoing = to_kafka_columns(messages.selectExpr("topic", "msg_key", "msg_value", "'a.csv' AS file_name"))
     assert outgoing.columns == ["topic", "key", "value", "headers"]
     assert_rows(outgoing, [("cdr_data", "k", "é", [("file_name", b"a.csv")])])
+
+
+def test_large_files_give_the_same_records_as_small_ones(spark, awkward_dir):
+    files = load(spark, awkward_dir, "cdr_files")
+    assert_rows(file_records(files, large_file_bytes=500), file_records(files))
+
+
+def test_a_repeated_header_name_keeps_its_last_value(spark):
+    files = table(spark, CDR_FILES, [("a.csv", at(0), "\nx,y,x\r\n1,2,3,4\n\n5,6")])
+    fields = file_records(files).selectExpr("to_json(fields)")
+    assert_rows(fields, [('{"x":"3","y":"2"}',), ('{"x":null,"y":"6"}',)])

@@ -97,3 +97,6 @@ def test_only_a_writers_own_superseded_copies_are_removed(spark, tmp_path):
     assert inherited.exists()
     assert len(list((tmp_path / "totals").iterdir())) == 3
     assert_rows(store.read(TOTALS), [(1, 4), (11, 1)])
+    *old_versions, old_copy = store.obsolete_paths()
+    assert len(old_versions) == 4
+    assert old_copy.endswith(str(inherited))

@@ -9,6 +9,11 @@ from cellmeter.feeds.changes import ACCOUNTS, row_images, valid_changes
 from cellmeter.sources.tables import load
 
 
+def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly costs and balances alone, which need no customer table."""
+    return hourly.hourly_bill(load(spark, data_dir, "billable_usage"))
+
+
 def hourly_bill_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly bill once for every device of the subscriber."""
     rows = hourly.per_device(

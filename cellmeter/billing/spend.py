@@ -12,7 +12,8 @@ from cellmeter.customers.dimensions import number_owners
 from cellmeter.functions.tariffs import BILLING_TARIFF, MONEY, Tariff
 from cellmeter.functions.times import HOUR
 from cellmeter.operators.keyed import aggregate, stack, top_per_key
-from cellmeter.operators.ordered import SLICE, running, split_hot_keys
+from cellmeter.operators.ordered import SLICE, running, split_hot_keys, split_keys
+from cellmeter.operators.skew import HotKeys
 from cellmeter.sources.workspace import checkpoint
 from cellmeter.usage.summaries import DATA_BYTES, VOICE_SECONDS
 
@@ -102,16 +103,12 @@ def limits_reached(
 
     ``opening`` gives balances from before this usage, as ``msisdn, units``.
     """
-    moments = spend_by(
-        split_hot_keys(attributable(usage), ["msisdn"], "event_ts"),
-        ["msisdn", SLICE, "event_ts"],
-        tariff,
-    )
-    balances = (
-        running(moments, ["msisdn"], ["event_ts"], {"spent": (F.sum, F.col("units"))})
-        .drop("units")
-        .join(opening, "msisdn", "left")
-        .selectExpr("msisdn", "event_ts", "spent + nvl(units, 0) AS balance")
+    usage = attributable(usage)
+    hot = HotKeys.find(usage, ["msisdn"], "event_ts")
+    moments = spend_by(split_keys(usage, hot), ["msisdn", SLICE, "event_ts"], tariff)
+    spent = running(moments, ["msisdn"], ["event_ts"], {"spent": (F.sum, F.col("units"))})
+    balances = hot.join(spent.select("msisdn", "event_ts", "spent"), opening, "left").selectExpr(
+        "msisdn", "event_ts", "spent + nvl(units, 0) AS balance"
     )
     thresholds = ", ".join(f"{limit}, {tariff.units_to_reach(limit)}" for limit in limits)
     above = balances.selectExpr("*", f"explode(map({thresholds})) AS (limit_zar, threshold)")

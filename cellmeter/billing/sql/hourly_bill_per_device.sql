@@ -1,4 +1,4 @@
 SELECT msisdn, hour_start, device_id, account_id, device_name, device_type, device_os, hour_cost_zar, running_balance_zar
-FROM {{hourly_balances}} bill
+FROM {{running_balance}} bill
 LEFT JOIN {{number_owners}} owners USING (msisdn)
 LEFT JOIN crm_devices USING (account_id)

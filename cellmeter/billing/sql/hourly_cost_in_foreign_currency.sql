@@ -1,5 +1,5 @@
 WITH bill AS (
-    SELECT * FROM {{hourly_balances}} WHERE msisdn IS NOT NULL AND hour_start IS NOT NULL
+    SELECT * FROM {{running_balance}} WHERE msisdn IS NOT NULL AND hour_start IS NOT NULL
 ), quotes AS (
     SELECT pair, ts::TIMESTAMP AS ts, max(price) AS price
     FROM fx_prices WHERE isfinite(price) AND price > 0 AND ts IS NOT NULL GROUP BY ALL

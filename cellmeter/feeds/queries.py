@@ -1,7 +1,6 @@
 """Reports on the message feeds of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellmeter.feeds import audits, records
 from cellmeter.feeds.changes import change_log

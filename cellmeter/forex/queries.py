@@ -5,10 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter.feeds.ticks import valid_ticks
 from cellmeter.forex import rates
 from cellmeter.forex.candles import candles, unbroken_candles
-from cellmeter.forex.indicators import crossovers, tick_averages
+from cellmeter.forex.indicators import crossovers, tick_averages, with_indicators
 from cellmeter.forex.quotes import spread_stats
 from cellmeter.functions.times import MINUTE
 from cellmeter.sources.tables import load
+from cellmeter.sources.workspace import checkpoint
+
+
+def ohlc(spark: SparkSession, data_dir: str, window_seconds: int = MINUTE) -> DataFrame:
+    """Candles of one size, without writing a table."""
+    return candles(load(spark, data_dir, "fx_prices"), window_seconds)
+
+
+def indicators(spark: SparkSession, data_dir: str, window_seconds: int = MINUTE) -> DataFrame:
+    """Candles of one size with moving averages and average true ranges, without writing a table."""
+    return with_indicators(checkpoint(ohlc(spark, data_dir, window_seconds)), window_seconds)
 
 
 def fx_candles_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate
 from cellmeter.operators.ordered import SLICE, running, split_hot_keys
+from cellmeter.operators.skew import HotKeys, skewed_join
 from cellmeter.sources.workspace import checkpoint
 
 # The aligned power-of-two blocks that exactly tile the ranks from `low` up to but excluding `high`:
@@ -36,12 +37,13 @@ def strongest_claims(claims: DataFrame, key: str) -> DataFrame:
     points = split_hot_keys(ends, [key], "point").distinct()
     ranked = checkpoint(running(points, [key], ["point"], {"rank": (F.sum, F.lit(1))}).drop(SLICE))
 
-    spans = claims.join(ranked.selectExpr(key, "point AS since", "rank AS low"), [key, "since"]).join(
-        ranked.selectExpr(key, "point AS until", "rank AS high"), [key, "until"]
-    )
+    spans = claims
+    for end, rank in (("since", "low"), ("until", "high")):
+        ranks = ranked.selectExpr(key, f"point AS {end}", f"rank AS {rank}")
+        spans = HotKeys.find(claims, [key, end]).join(spans, ranks)
     block = [key, "level", "block"]
     filed = aggregate(spans.selectExpr(key, "claim", f"inline({_TILES})"), block, claim="max(claim)")
     lookups = ranked.withColumn(
         "level", F.expr("explode(sequence(0, length(bin(rank)) - 1))")
     ).selectExpr(key, "point AS since", "level", "shiftright(rank, level) AS block")
-    return aggregate(lookups.join(filed, block, "left"), [key, "since"], claim="max(claim)")
+    return aggregate(skewed_join(lookups, filed, block, "left"), [key, "since"], claim="max(claim)")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate
+from cellmeter.operators.skew import skewed_join
 from cellmeter.session import shuffle_partitions
 from cellmeter.sources.workspace import checkpoint
 
@@ -34,7 +35,7 @@ def fan_out_join(
     this: it judges skew by the size of a join's input, not of its output.
     """
     crowded = aggregate(right, keys, _salts=f"ceil(count(*) / {rows_per_salt})").where("_salts > 1")
-    dealt = right.join(crowded, list(keys), "left")
+    dealt = skewed_join(right, crowded, keys, "left")
     dealt = dealt.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
     salts = dealt.where("_salts > 1").select(*keys, "_salt").distinct()
     salted = [*keys, "_salt"]

@@ -29,28 +29,22 @@ Fold = Callable[[str], Column]
 """An aggregate that can be applied to its own results: ``F.sum``, ``F.max`` or ``F.min``."""
 
 
-def split_hot_keys(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    collapse: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Add ``SLICE``, cutting keys with more than a fair share of the rows along ``position``.
 
-    ``collapse`` is applied to the result only if too many rows share one position, which spares a
-    shuffle where copies are otherwise harmless. This samples ``rows`` at once, so pass a scan or a
-    checkpoint.
+    This samples ``rows`` at once, so pass a scan or a checkpoint.
     """
-    hot = HotKeys.find(rows, keys, position)
-    if not hot.hashes:
+    return split_keys(rows, HotKeys.find(rows, keys, position))
+
+
+def split_keys(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """``split_hot_keys`` for keys that have been found already."""
+    if not hot.cuts:
         return rows.withColumn(SLICE, F.expr("int(NULL)"))
-    located = rows.withColumn("_position", F.expr(f"nvl(double({position}), double('-inf'))"))
-    bucketizer = Bucketizer(
-        splits=[-_INFINITY, *(hot.cuts or [0.0]), _INFINITY], inputCol="_position", outputCol=SLICE
-    )
+    located = rows.withColumn("_position", F.expr(f"nvl(double({hot.position}), double('-inf'))"))
+    bucketizer = Bucketizer(splits=[-_INFINITY, *hot.cuts, _INFINITY], inputCol="_position", outputCol=SLICE)
     slice_no = F.when(hot.is_hot(), F.col(SLICE).cast("int"))
-    sliced = bucketizer.transform(located).withColumn(SLICE, slice_no).drop("_position")
-    return collapse(sliced) if collapse and hot.has_pile else sliced
+    return bucketizer.transform(located).withColumn(SLICE, slice_no).drop("_position")
 
 
 def split_by_period(rows: DataFrame, time: str, seconds: int) -> DataFrame:

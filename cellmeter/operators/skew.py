@@ -22,13 +22,14 @@ _SAMPLES_PER_SHARE = 30
 class HotKeys:
     """The keys that hold more than a fair share of a table, known by their hashes.
 
-    ``parts`` is the number of shares that the largest holds. ``cuts`` are values of a position
+    ``parts`` is the number of shares that the largest holds. ``cuts`` are values of the ``position``
     column between which all hot keys together hold about one share. ``has_pile`` is set if a key has
     more than a share at one position. These only steer how work is divided: results never depend on
     them.
     """
 
     keys: Sequence[str]
+    position: str = "NULL"
     hashes: Sequence[int] = ()
     parts: int = 1
     cuts: Sequence[float] = ()
@@ -57,6 +58,7 @@ class HotKeys:
         positions = sorted(value for key, value in sample if key in sizes and value is not None)
         return cls(
             keys,
+            position,
             hashes=sorted(sizes),
             parts=max(sizes.values(), default=0) // share + 1,
             cuts=sorted(set(positions[share::share])),

@@ -12,6 +12,7 @@ from cellmeter.billing.hourly import continue_bill
 from cellmeter.functions.tariffs import BILLING_TARIFF, Tariff
 from cellmeter.functions.times import HOUR
 from cellmeter.schemas import METERED_USAGE
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.store import Store, Table
 from cellmeter.sources.tables import read_parquet
 
@@ -31,11 +32,9 @@ BILL = Table(
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """Hours that have ended by ``until``, a date or a time, are billed; all of them without it."""
 
-    input_path: str
-    output_path: str
     until: date | None = None
     tariff: Tariff = BILLING_TARIFF
 

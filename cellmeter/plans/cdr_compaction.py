@@ -5,17 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.schemas import CDR_EVENTS
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.tables import read_parquet, replace_parquet
 from cellmeter.usage.quality import collapse_copies
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """The output must be another folder than the input."""
 
-    input_path: str
-    output_path: str
-
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the compacted table and return it. Undated rows get a folder of their own."""

@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter.feeds.deliveries import first_deliveries
 from cellmeter.feeds.quarantine import quarantined
 from cellmeter.feeds.records import decode_messages
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.tables import replace_parquet
 from cellmeter.sources.topics import read_messages
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """``input_path`` holds stored call record messages, such as the archive."""
 
-    input_path: str
-    output_path: str
-
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the quarantine table and return it."""

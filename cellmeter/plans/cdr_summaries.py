@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.schemas import METERED_USAGE
 from cellmeter.session import run_together
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.tables import read_parquet, replace_parquet
 from cellmeter.towers.sessions import MAX_GAP_SECONDS, MIN_INTERACTIONS, tower_sessions
 from cellmeter.usage.summaries import coarsen, summarize
@@ -17,11 +18,9 @@ SESSIONS = "tower_sessions"
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """``window_seconds`` names the summaries. A ``max_gap_seconds`` below 0 means no limit."""
 
-    input_path: str
-    output_path: str
     window_seconds: Mapping[str, int] = field(default_factory=WINDOW_SECONDS.copy)
     max_gap_seconds: int = MAX_GAP_SECONDS
     min_interactions: int = MIN_INTERACTIONS

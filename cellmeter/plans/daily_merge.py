@@ -10,6 +10,7 @@ from cellmeter.feeds.quarantine import accepted
 from cellmeter.feeds.records import decode_messages
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
 from cellmeter.schemas import DAILY_USAGE
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.store import Store
 from cellmeter.sources.tables import read_parquet
 from cellmeter.sources.topics import read_messages
@@ -17,11 +18,9 @@ from cellmeter.usage.daily import DAILY_TABLE, add_to_stored, daily_totals
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """A new table at ``output_path`` starts as a copy of ``initial_path``, if that is given."""
 
-    input_path: str
-    output_path: str
     initial_path: str | None = None
     tariff: Tariff = LIVE_TARIFF
 

@@ -11,6 +11,7 @@ from cellmeter.forex.candles import draft_candles, finished, merge_drafts
 from cellmeter.forex.indicators import SPANS, with_indicators
 from cellmeter.schemas import FX_PRICES
 from cellmeter.session import run_together
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.tables import read_parquet, replace_parquet
 from cellmeter.sources.workspace import checkpoint
 
@@ -18,11 +19,9 @@ WINDOW_SECONDS = {"m1": 60, "m30": 1800, "h1": 3600}
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """``window_seconds`` names the candle tables; the finest also gets ``<name>_indicators``."""
 
-    input_path: str
-    output_path: str
     window_seconds: Mapping[str, int] = field(default_factory=WINDOW_SECONDS.copy)
     spans: Sequence[int] = SPANS
 

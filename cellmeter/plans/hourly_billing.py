@@ -10,6 +10,7 @@ from cellmeter.forex.rates import rate_column
 from cellmeter.functions.tariffs import BILLING_TARIFF, Tariff
 from cellmeter.plans.billing_dimensions import DimensionTables
 from cellmeter.schemas import ACCOUNTS, ADDRESSES, DEVICES, METERED_USAGE, pick
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.tables import read_parquet, read_table, replace_parquet
 
 USER_COLUMNS = {
@@ -25,11 +26,9 @@ DEVICE_COLUMNS = {
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """``tables`` are those that the ``billing_dimensions`` job writes."""
 
-    input_path: str
-    output_path: str
     tables: DimensionTables = DimensionTables()
     tariff: Tariff = BILLING_TARIFF
 

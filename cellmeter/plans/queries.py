@@ -8,7 +8,6 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import stack_named
 from cellmeter.plans import (

@@ -1,4 +1,4 @@
-WITH received AS {{job_daily_usage_stream}}, changed AS (
+WITH received AS {{daily_usage}}, changed AS (
     SELECT msisdn, usage_date, usage_type,
            received.total_up_bytes + coalesce(kept.total_up_bytes, 0) AS total_up_bytes,
            received.total_down_bytes + coalesce(kept.total_down_bytes, 0) AS total_down_bytes,

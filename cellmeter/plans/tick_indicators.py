@@ -9,17 +9,16 @@ from cellmeter.feeds.ticks import TIE_BREAK, mid_prices, valid_ticks
 from cellmeter.forex.candles import candles
 from cellmeter.forex.indicators import SPANS, with_indicators
 from cellmeter.functions.times import HOUR
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.tables import replace_parquet
 from cellmeter.sources.topics import read_messages
 from cellmeter.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """``input_path`` holds stored tick messages."""
 
-    input_path: str
-    output_path: str
     window_seconds: int = HOUR
     spans: Sequence[int] = SPANS
 

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.feeds.ticks import mid_prices, valid_ticks
 from cellmeter.schemas import FX_PRICES
+from cellmeter.settings import BatchSettings
 from cellmeter.sources.tables import replace_parquet
 from cellmeter.sources.topics import read_messages
 
 
 @dataclass(frozen=True, kw_only=True)
-class Settings:
+class Settings(BatchSettings):
     """``input_path`` holds stored tick messages."""
 
-    input_path: str
-    output_path: str
-
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the price table and return it."""

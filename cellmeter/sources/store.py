@@ -136,7 +136,8 @@ class Store:
         versions = self._version_numbers()
         old, recent = versions[: -self._readable_versions], versions[-self._readable_versions :]
         needed = set().union(*(_named_copies(self._version(number)) for number in recent))
-        copies = (f"{table}/{copy}" for table in self._current()["tables"] for copy in self.folder.list(table))
+        tables = self._current()["tables"]
+        copies = (f"{table}/{copy}" for table in tables for copy in self.folder.list(table))
         obsolete = [_version_file(number) for number in old] + sorted(set(copies) - needed)
         return [f"{self.folder.path}/{name}" for name in obsolete]
 

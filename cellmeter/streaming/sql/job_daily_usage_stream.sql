@@ -1,2 +1 @@
-WITH billable_records AS {{valid_records}}
-SELECT * FROM {{priced_daily_totals}}
+SELECT * FROM {{daily_usage}}

@@ -1,2 +1,2 @@
-SELECT * EXCLUDE (high, low, volume) FROM {{minute_indicators}}
+SELECT * EXCLUDE (high, low, volume) FROM {{indicators}}
 WHERE window_start + INTERVAL 31 MINUTE <= (SELECT max(ts) FROM {{finite_prices}})

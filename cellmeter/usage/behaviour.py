@@ -9,6 +9,7 @@ from cellmeter.feeds.deliveries import MESSAGE_ID
 from cellmeter.functions.numbers import EXACT
 from cellmeter.operators.keyed import aggregate, stack, top_per_key
 from cellmeter.operators.ordered import SLICE, running, split_hot_keys
+from cellmeter.operators.skew import skewed_join
 from cellmeter.sources.workspace import checkpoint
 from cellmeter.usage.quality import MEASURE
 
@@ -92,10 +93,11 @@ def around_new_devices(
         .selectExpr(*MESSAGE_ID, "msisdn", "added_at", "explode(array(-1, 0, 1)) AS side")
         .withColumn("event_ts", F.expr(f"timestampadd(HOUR, side * {hours}, added_at)"))
     )
-    data = (
-        usage.where("cdr_type = 'data' AND event_ts IS NOT NULL")
-        .select("msisdn", "event_ts", "bytes")
-        .join(added.select("msisdn").distinct(), "msisdn", "left_semi")
+    data = skewed_join(
+        usage.where("cdr_type = 'data' AND event_ts IS NOT NULL").select("msisdn", "event_ts", "bytes"),
+        added.select("msisdn").distinct(),
+        ["msisdn"],
+        "left_semi",
     )
     timeline = stack(data, edges.selectExpr("msisdn", "event_ts", "true AS is_edge"))
     moments = aggregate(

@@ -8,9 +8,20 @@ from cellmeter.operators.keyed import stack_named
 from cellmeter.schemas import BILLABLE_USAGE, OPTIONAL_USAGE_COLUMNS
 from cellmeter.sources.tables import load, read_parquet, table_path
 from cellmeter.usage import behaviour
-from cellmeter.usage.daily import last_record_per_key, priced
+from cellmeter.usage.daily import daily_totals, last_record_per_key, priced
 from cellmeter.usage.quality import quality_profile
 from cellmeter.usage.reports import look_up
+from cellmeter.usage.summaries import summarize
+
+
+def usage_summary(spark: SparkSession, data_dir: str, window_seconds: int = 900) -> DataFrame:
+    """Usage per subscriber and window, without writing a table."""
+    return summarize(load(spark, data_dir, "cdr_events"), window_seconds)
+
+
+def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced daily totals of all stored messages, to check the live table against."""
+    return priced(daily_totals(valid_records(load(spark, data_dir, "cdr_messages"))))
 
 
 def conform_usage_schema(spark: SparkSession, data_dir: str) -> DataFrame:

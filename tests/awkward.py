@@ -211,10 +211,8 @@ class _Tables:
 
     def daily_usage_store(self) -> list:
         kinds = ("video", "voice", "Voice", "VIDEO_CALL", "")
-        keys = {
-            (self.number() or "", date(2024, 2, 6) + timedelta(self.random.randint(0, 26)), self.any_of(*kinds))
-            for _ in range(400)
-        }
+        days = [date(2024, 2, 6) + timedelta(number) for number in range(27)]
+        keys = {(self.number() or "", self.any_of(*days), self.any_of(*kinds)) for _ in range(400)}
         totals = (10**6, 5 * 10**6, 90, 0.25, 1.5, MONTH_END)
         return [(*key, *(self.mostly(value, share=0.2) for value in totals)) for key in sorted(keys)]
 

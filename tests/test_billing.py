@@ -30,7 +30,8 @@ def test_a_limit_is_reached_exactly_where_summed_doubles_would_fall_short(spark)
 
 def test_equal_spends_on_calls_and_data_tie(spark):
     data = {"cdr_type": "data", "bytes": 3 * 10**8}
-    usage = events(spark, [{"msisdn": "1", **data}, {"msisdn": "2", "duration_sec": 882}, {"msisdn": "3", **data}])
+    call = {"duration_sec": 882}
+    usage = events(spark, [{"msisdn": "1", **data}, {"msisdn": "2", **call}, {"msisdn": "3", **data}])
     assert_rows(top_spenders(usage).select("spend_rank", "msisdn"), [(1, "1"), (2, "2"), (3, "3")])
 
 

@@ -63,7 +63,10 @@ def test_usage_quantiles(spark, data_dir):
 
 def test_usage_quantiles_of_a_large_day(spark):
     events = spark.range(1_000_000).selectExpr(
-        "timestamp_seconds(0) AS event_ts", "'data' AS cdr_type", "0 AS duration_sec", "id * 7919 % 1000000 AS bytes"
+        "timestamp_seconds(0) AS event_ts",
+        "'data' AS cdr_type",
+        "0 AS duration_sec",
+        "id * 7919 % 1000000 AS bytes",
     )
     (row,) = rows_of(size_quantiles(events))
     assert row[3:] == pytest.approx((500_000, 950_000, 990_000), abs=200)

@@ -122,4 +122,5 @@ def test_published_records_decode_to_the_same_rows(spark, awkward_dir):
     published = cdr_messages(records)
     decoded = published.select(F.from_json("msg_value", ddl(CDR_EVENTS)).alias("row")).select("row.*")
     assert_rows(decoded, records.where("cdr_type IN ('voice', 'data')"))
-    assert {tuple(json.loads(text)) for (text,) in rows_of(published.select("msg_value"))} == {tuple(CDR_EVENTS)}
+    for (text,) in rows_of(published.select("msg_value")):
+        assert list(json.loads(text)) == list(CDR_EVENTS)

@@ -25,7 +25,11 @@ def test_volume_of_a_minute_without_price_still_counts_in_its_hour(spark):
 
 
 def test_indicators_step_over_gaps_of_any_length(spark):
-    series = [("P", at(0), 10, 12, 9, 11), ("P", at(days=30), 19, 20, 18, 19), ("P", at(days=900), 12, 13, 11, 12)]
+    series = [
+        ("P", at(0), 10, 12, 9, 11),
+        ("P", at(days=30), 19, 20, 18, 19),
+        ("P", at(days=900), 12, 13, 11, 12),
+    ]
     result = with_indicators(table(spark, CANDLES, series), 60).select("open", "ema8", "atr8")
     assert_rows(result, [(10.0, 10.0, 3.0), (19.0, 12.0, 6.0), (12.0, 12.0, 20 / 3)])
 

@@ -56,7 +56,8 @@ def test_a_job_names_the_columns_that_its_input_lacks(spark, paths):
 
 
 def test_merging_the_same_messages_again_changes_not_even_a_stamp(spark, tiny_dir, paths):
-    settings = daily_merge.Settings(**paths("cdr_messages"), initial_path=table_path(tiny_dir, "daily_usage_store"))
+    initial_path = table_path(tiny_dir, "daily_usage_store")
+    settings = daily_merge.Settings(**paths("cdr_messages"), initial_path=initial_path)
     merged = daily_merge.run(spark, settings)
     stamped = merged.selectExpr("merge_action != 'unchanged'", "nvl(year(last_updated) > 2024, false)")
     assert_rows(stamped.distinct(), [(True, True), (False, False)])
@@ -159,9 +160,15 @@ def test_bad_settings_are_explained(override, message):
 
 def test_jobs_feed_each_other_from_the_command_line(spark, tiny_dir, tmp_path):
     config = tmp_path / "jobs.toml"
-    config.write_text(EXAMPLE_CONFIG.read_text().replace('"data/raw', f'"{tiny_dir}').replace('"data', f'"{tmp_path}'))
-    for job in ("billing_dimensions", "hourly_billing", "daily_usage", "usage_reports", "cdr_archive", "unify_feeds"):
-        cli.main(["run", job, "--config", str(config)])
+    example = EXAMPLE_CONFIG.read_text()
+    config.write_text(example.replace('"data/raw', f'"{tiny_dir}').replace('"data', f'"{tmp_path}'))
+    for producer, consumer in [
+        ("billing_dimensions", "hourly_billing"),
+        ("daily_usage", "usage_reports"),
+        ("cdr_archive", "unify_feeds"),
+    ]:
+        cli.main(["run", producer, "--config", str(config)])
+        cli.main(["run", consumer, "--config", str(config)])
     cli.main(["query", "rated_usage_records", tiny_dir, "--output", f"{tmp_path}/prepared/rated"])
 
     def prepared(name):

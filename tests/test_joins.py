@@ -51,7 +51,8 @@ def test_null_is_oldest_and_the_whole_row_wins(spark):
 def test_upsert_keeps_first_values_and_prefers_stored_rows_on_ties(spark):
     schema = {"key": "int", "owner": "string", "name": "string", "version": "int"}
     stored = table(spark, schema, [(1, None, "stored", 5), (2, "x", "stored", 5)])
-    changes = [(1, "y", "older", 4), (1, "y", "newer", 6), (2, "y", "again", 5), (3, "q", None, 2), (3, "p", "n", 1)]
+    changes = [(1, "y", "older", 4), (1, "y", "newer", 6), (2, "y", "again", 5)]
+    changes += [(3, "q", None, 2), (3, "p", "n", 1)]
     assert_rows(
         upsert(stored, table(spark, schema, changes), ["key"], ["version"], insert_only=["owner"]),
         [(1, None, "newer", 6), (2, "x", "stored", 5), (3, "p", None, 2)],

@@ -1,6 +1,7 @@
 """Models beat simple rules on held-out days, and learn nothing from those days."""
 
 from datetime import date
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -190,7 +191,7 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         (4, "destinations"): lambda number: {"other_meta": {"dest_nr": f"premium {number}"}},
         (5, "bad_measures"): lambda number: {"bytes": -1, "duration_sec": None},
     }
-    days = {(subscriber, day): list(usual_day(subscriber, day)) for subscriber in range(40) for day in range(14)}
+    days = {key: list(usual_day(*key)) for key in product(range(40), range(14))}
     for (subscriber, _), alter in planted.items():
         days[subscriber, 7] = [row | alter(number) for number, row in enumerate(days[subscriber, 7])]
 
@@ -202,6 +203,7 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
 
 def test_every_active_day_of_awkward_tables_gets_a_finite_score(spark, awkward_dir):
     scores = queries.usage_anomaly_scores(spark, awkward_dir)
-    days = "SELECT msisdn, event_ts::DATE AS day, count(*) FROM cdr_events WHERE msisdn <> '' AND day IS NOT NULL GROUP BY ALL"
+    days = """SELECT msisdn, event_ts::DATE AS day, count(*) FROM cdr_events
+              WHERE msisdn <> '' AND day IS NOT NULL GROUP BY ALL"""
     assert_rows(scores.select("msisdn", "event_date", "records"), run_sql(days, awkward_dir))
     assert np.isfinite(frame(scores).anomaly_score).all()

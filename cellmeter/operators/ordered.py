@@ -4,7 +4,7 @@
 with a third of the traffic. Here a key's rows are first cut into consecutive *slices*, by
 ``split_hot_keys`` or ``split_by_period``. Each slice is an ordinary window partition, and is handed
 the little it needs from earlier slices as extra *seed* rows that are dropped afterwards. Results
-are exact wherever the cuts fall.
+are exact wherever the cuts fall, and without any cut the plan is a plain window.
 
 Rows at one position cannot be cut apart, so collapse copies (grouping by ``SLICE`` as well) between
 splitting and scanning. ``order`` starts with the position column, ascends with nulls first, and
@@ -16,6 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
 from cellmeter.functions.numbers import or_zero
 from cellmeter.operators.skew import HotKeys
@@ -23,11 +24,11 @@ from cellmeter.operators.skew import HotKeys
 SLICE = "slice_no"
 """Rises with the position within a key; null for keys that are left whole."""
 
-_INFINITY = float("inf")
-
 Fold = Callable[[str], Column]
 """An aggregate that can be applied to its own results: ``F.sum``, ``F.max`` or ``F.min``."""
 
+_INFINITY = float("inf")
+
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Add ``SLICE``, cutting keys with more than a fair share of the rows along ``position``.
@@ -40,7 +41,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataF
 def split_keys(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """``split_hot_keys`` for keys that have been found already."""
     if not hot.cuts:
-        return rows.withColumn(SLICE, F.expr("int(NULL)"))
+        return rows.withColumn(SLICE, F.lit(None))
     located = rows.withColumn("_position", F.expr(f"nvl(double({hot.position}), double('-inf'))"))
     bucketizer = Bucketizer(splits=[-_INFINITY, *hot.cuts, _INFINITY], inputCol="_position", outputCol=SLICE)
     slice_no = F.when(hot.is_hot(), F.col(SLICE).cast("int"))
@@ -48,7 +49,7 @@ def split_keys(rows: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def split_by_period(rows: DataFrame, time: str, seconds: int) -> DataFrame:
-    """Add ``SLICE`` without reading any data, for series with a known most rows per period."""
+    """Add ``SLICE`` without reading any data, for series such as candles that the calendar bounds."""
     return rows.withColumn(SLICE, F.expr(f"floor(unix_seconds({time}) / {seconds})"))
 
 
@@ -64,19 +65,18 @@ def running(
     The running maximum of ``struct(position, value)`` carries the latest value forward, which
     makes this an as-of join when ``rows`` is the union of two tables.
     """
-    valued = rows.withColumns({name: value for name, (_, value) in folds.items()})
 
     def folded(window: WindowSpec) -> dict[str, Column]:
         return {name: fold(name).over(window) for name, (fold, _) in folds.items()}
 
-    totals = (
-        _sliced(valued)
-        .groupBy(*keys, SLICE)
-        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-    )
-    seeds = totals.withColumns(folded(_earlier(_across_slices(keys))))
-    window = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    return _unseeded(_seeded(valued, seeds).withColumns(folded(window)))
+    def totals_of_earlier_slices(sliced: DataFrame) -> DataFrame:
+        totals = (fold(name).alias(name) for name, (fold, _) in folds.items())
+        return sliced.groupBy(*keys, SLICE).agg(*totals).withColumns(folded(_earlier(_across_slices(keys))))
+
+    valued = rows.withColumns({name: value for name, (_, value) in folds.items()})
+    frame = _so_far if inclusive else _earlier
+    seeded = _seeded(valued, totals_of_earlier_slices)
+    return _unseeded(seeded.withColumns(folded(frame(_within_slice(keys, order)))))
 
 
 def with_previous(
@@ -90,22 +90,22 @@ def with_previous(
 
     Each is a struct of ``order`` and ``columns``, or null at the start of a key.
     """
-    depth = len(names)
-    backwards = Window.partitionBy(*keys, SLICE).orderBy(*(F.desc(name) for name in order))
-    tails = (
-        _sliced(rows)
-        .select(*keys, SLICE, *order, *columns, F.row_number().over(backwards).alias("_from_end"))
-        .where(f"_from_end <= {depth}")
-    )
-    following = Window.partitionBy(*_never_empty(keys)).orderBy(*order).rowsBetween(1, depth)
-    seeds = (
-        tails.withColumn("_needed_in", F.collect_set(SLICE).over(following))
-        .withColumn(SLICE, F.expr(f"explode(array_remove(_needed_in, {SLICE}))"))
-        .drop("_from_end", "_needed_in")
-    )
+    fields, depth = [*order, *columns], len(names)
+
+    def last_rows_of_earlier_slices(sliced: DataFrame) -> DataFrame:
+        backwards = Window.partitionBy(*keys, SLICE).orderBy(*(F.desc(name) for name in order))
+        # A slice may have fewer rows than are looked back over, so a row can be needed in several.
+        following = _across_slices(keys, *order).rowsBetween(1, depth)
+        return (
+            sliced.select(*keys, SLICE, *fields, F.row_number().over(backwards).alias("_from_end"))
+            .where(f"_from_end <= {depth}")
+            .withColumn("_needed_in", F.collect_set(SLICE).over(following))
+            .selectExpr(*keys, *fields, f"explode(array_remove(_needed_in, {SLICE})) AS {SLICE}")
+        )
+
     window = _within_slice(keys, order)
-    lagged = {name: _lagged([*order, *columns], lag, window) for lag, name in enumerate(names, 1)}
-    return _unseeded(_seeded(rows, seeds).withColumns(lagged))
+    lagged = {name: _lagged(fields, lag, window) for lag, name in enumerate(names, start=1)}
+    return _unseeded(_seeded(rows, last_rows_of_earlier_slices).withColumns(lagged))
 
 
 def number_runs(
@@ -121,70 +121,67 @@ def number_runs(
     and ``columns`` and stay in the result. ``previous`` is null on a key's first row. For rows that
     stand for several copies it may also be the number of runs that they start.
     """
-    start = or_zero(starts_run.cast("bigint"))
-    fields = [*order, *columns]
+    starts = or_zero(starts_run.cast("bigint"))
     window = _within_slice(keys, order)
-    previous, current = _lagged(fields, 1, window), F.struct(*fields)
-    summaries = (
-        _sliced(rows)
-        .withColumn("_is_row", F.lit(True))
-        .withColumn("previous", previous)
-        .withColumn("current", current)
-        .groupBy(*keys, SLICE)
-        .agg(
-            F.min("current").alias("current"),
-            F.max("current").alias("_last"),
-            F.sum(F.when(F.isnotnull("previous"), start).otherwise(0)).alias("_inner_starts"),
+    current, previous = F.struct(*order, *columns), _lagged([*order, *columns], 1, window)
+
+    def paired(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("previous", previous).withColumn("current", current)
+
+    def numbered_end_of_slice_before(sliced: DataFrame) -> DataFrame:
+        summaries = (
+            paired(sliced)
+            .groupBy(*keys, SLICE)
+            .agg(
+                F.min("current").alias("current"),
+                F.max("current").alias("_last"),
+                F.sum(F.when(F.isnotnull("previous"), starts).otherwise(0)).alias("_inner_starts"),
+            )
+        )
+        across = _across_slices(keys)
+        return (
+            summaries.withColumn("previous", F.lag("_last").over(across))
+            .withColumn("run_id", F.sum(starts + F.col("_inner_starts")).over(_earlier(across)))
+            .where("previous IS NOT NULL")
+            .select(*keys, SLICE, "previous.*", "run_id")
         )
-    )
-    across = _across_slices(keys)
-    seeds = (
-        summaries.withColumn("previous", F.lag("_last").over(across))
-        .withColumn("run_id", F.sum(start + F.col("_inner_starts")).over(_earlier(across)))
-        .where("previous IS NOT NULL")
-        .select(*keys, SLICE, "previous.*", "run_id")
-    )
-    runs_so_far = F.sum(F.when(F.col("_is_row"), start).otherwise(F.col("run_id")))
-    return _unseeded(
-        _seeded(rows, seeds)
-        .withColumn("previous", previous)
-        .withColumn("current", current)
-        .withColumn("run_id", runs_so_far.over(window.rowsBetween(Window.unboundedPreceding, 0)))
-    )
 
+    seeded = _seeded(rows.withColumn("run_id", F.lit(0)), numbered_end_of_slice_before)
+    runs_so_far = F.sum(F.when(F.col("_is_row"), starts).otherwise(F.col("run_id")))
+    return _unseeded(paired(seeded).withColumn("run_id", runs_so_far.over(_so_far(window))))
 
-def _lagged(fields: Sequence[str], lag: int, window: WindowSpec) -> Column:
-    # Lagging a struct would have Spark build it before the shuffle, and so move every field twice.
-    values = (F.lag(name, lag).over(window).alias(name) for name in fields)
-    return F.when(F.lag("_is_row", lag).over(window).isNotNull(), F.struct(*values))
 
+def _seeded(rows: DataFrame, make_seeds: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and the seeds made from those that are sliced, told apart by ``_is_row``."""
+    rows = rows.withColumn("_is_row", F.lit(True))
+    if rows.schema[SLICE].dataType == NullType():
+        return rows
+    seeds = make_seeds(rows.where(f"{SLICE} IS NOT NULL")).withColumn("_is_row", F.lit(False))
+    return rows.unionByName(seeds, allowMissingColumns=True)
 
-def _sliced(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{SLICE} IS NOT NULL")
+
+def _unseeded(rows: DataFrame) -> DataFrame:
+    return rows.where("_is_row").drop("_is_row")
 
 
-def _never_empty(keys: Sequence[str]) -> Sequence[Column | str]:
-    return keys or [F.isnull(SLICE)]
+def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, SLICE).orderBy("_is_row", *order)
 
 
-def _across_slices(keys: Sequence[str]) -> WindowSpec:
-    """Over one summary row per slice, so its size does not depend on the size of the key."""
-    return Window.partitionBy(*_never_empty(keys)).orderBy(SLICE)
+def _across_slices(keys: Sequence[str], *order: str) -> WindowSpec:
+    """Over a few summary rows per slice, so its size does not depend on the size of the key."""
+    return Window.partitionBy(*keys or [F.isnull(SLICE)]).orderBy(SLICE, *order)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, SLICE).orderBy("_is_row", *order)
-
-
-def _seeded(rows: DataFrame, seeds: DataFrame) -> DataFrame:
-    return rows.withColumn("_is_row", F.lit(True)).unionByName(
-        seeds.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
-    )
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _unseeded(rows: DataFrame) -> DataFrame:
-    return rows.where("_is_row").drop("_is_row")
+def _lagged(fields: Sequence[str], lag: int, window: WindowSpec) -> Column:
+    # Lagging a struct would have Spark build it before the shuffle, and so move every field twice.
+    values = (F.lag(name, lag).over(window).alias(name) for name in fields)
+    return F.when(F.lag("_is_row", lag).over(window).isNotNull(), F.struct(*values))

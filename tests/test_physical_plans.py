@@ -32,12 +32,13 @@ def test_a_lookup_is_pushed_into_the_scan(plan_of):
 
 def test_sessions_read_three_columns_and_shuffle_records_once(plan_of):
     plan = plan_of("tower_sessions")
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<event_ts:timestamp,msisdn:string,tower_id:string>"]
+    (columns,) = re.findall("ReadSchema: (.*)", plan)
+    assert columns == "struct<event_ts:timestamp,msisdn:string,tower_id:string>"
     assert shuffle_keys(plan) == ["msisdn"]
 
 
 def test_sessions_shuffle_a_hot_subscribers_records_only_by_slice(plan_of, split_small_keys):
-    records, hot_records, slice_summaries, runs = shuffle_keys(plan_of("tower_sessions"))
+    hot_records, slice_summaries, records, runs = shuffle_keys(plan_of("tower_sessions"))
     assert records == hot_records == "msisdn, slice_no"
     assert slice_summaries == "msisdn"
     assert runs == "msisdn, run_id, tower_id"

@@ -10,6 +10,7 @@ from cellmeter.functions.numbers import parse_integer
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
 from cellmeter.functions.times import parse_iso_time
 from cellmeter.operators.keyed import aggregate
+from cellmeter.schemas import MESSAGES
 
 TOPIC_PATTERN = "cdr[-_](data|voice)"
 
@@ -109,6 +110,11 @@ def unify(records: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def decode_unified(messages: DataFrame) -> DataFrame:
+    """Messages with their ``reject_reason`` and, where that is null, their unified record."""
+    return unify(decode_messages(messages), *MESSAGES, "reject_reason")
+
+
 def ingest_metrics(decoded: DataFrame) -> DataFrame:
     """One row that accounts for every delivery behind the decoded ``first_deliveries``."""
     return aggregate(

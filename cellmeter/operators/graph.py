@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.keyed import aggregate
+from cellmeter.operators.keyed import aggregate, stack
 from cellmeter.operators.skew import HotKeys, skewed_join
 from cellmeter.sources.workspace import checkpoint, cut_lineage
 
@@ -73,14 +73,30 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     so that is iterated, without a global sum per iteration, and normalised once at the end.
     """
     edges = checkpoint(edges)
-    hubs = HotKeys.find(edges, ["src"])
-    shares = hubs.join(edges, aggregate(edges, ["src"], total="sum(weight)")).selectExpr(
-        "src", "dst", f"{damping}D * weight / total AS share"
+    senders = checkpoint(
+        aggregate(edges, ["src"], total="sum(weight)").withColumn("id", F.monotonically_increasing_id())
     )
-    # A loop without weight keeps a node that nothing points to, and shows it its previous score.
-    nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    flows = checkpoint(shares.unionByName(nodes.selectExpr("src", "src AS dst", "0D AS share")))
-
+    shares = checkpoint(
+        skewed_join(edges, senders, ["src"]).selectExpr(
+            "id AS src", "dst AS node", f"{damping}D * weight / total AS share"
+        )
+    )
+    # Only nodes with outgoing edges affect others, so the rest wait for one last step. A loop
+    # without weight keeps a sender that nothing points to.
+    names = senders.selectExpr("src AS node", "id AS dst")
+    loops = names.selectExpr("node", "dst AS src", "dst", "0D AS share")
+    flows = skewed_join(shares, names, ["node"]).unionByName(loops).drop("node")
+    settled = _settle_scores(checkpoint(flows), tolerance)
+
+    inflows = skewed_join(shares, settled, ["src"]).selectExpr("node", "share * score AS inflow")
+    scores = checkpoint(aggregate(stack(inflows, names), ["node"], score="1 + nvl(sum(inflow), 0)"))
+    (total,) = scores.selectExpr("sum(score)").first()
+    return scores.withColumn("score", F.col("score") / total)
+
+
+def _settle_scores(flows: DataFrame, tolerance: float) -> DataFrame:
+    """Iterate ``score = 1 + inflow`` over ``src, dst, share`` rows that give every node a loop."""
+    hubs = HotKeys.find(flows, ["src"])
     scores = flows.where("src = dst").selectExpr("src", "1D AS score")
     for iteration in count(1):
         scores = aggregate(
@@ -89,14 +105,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
             score="1 + sum(share * score)",
             previous="max(IF(src = dst, score, NULL))",
         )
-        if iteration % _ITERATIONS_PER_CHECKPOINT:
-            continue
-        scores = checkpoint(scores)
-        growth, total = scores.selectExpr("max(score / previous - 1)", "sum(score)").first()
-        # Scores only rise, and if none rose by more than a fraction g in iteration k, then none
-        # falls short of its limit by more than a fraction k * g.
-        if total is None or growth * iteration <= tolerance:
-            return scores.select(F.col("src").alias("node"), (F.col("score") / total).alias("score"))
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
+            # Scores only rise, and if none rose by more than a fraction g in iteration k, then none
+            # falls short of its limit by more than a fraction k * g.
+            if scores.where(f"score / previous - 1 > {tolerance / iteration}D").isEmpty():
+                return scores
 
 
 def _components_within_tasks(edges: DataFrame, seed: int) -> DataFrame:

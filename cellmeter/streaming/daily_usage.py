@@ -40,7 +40,7 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Follow both call record topics and return the daily table. No record is too late."""
 
     def apply(batch: DataFrame, update: Update) -> None:
-        decoded = receive(update, batch, lambda messages: decode_messages(messages).drop("fields"))
+        decoded = receive(update, batch, decode_messages, unused=["fields"])
         totals = daily_totals(accepted(decoded))
         update.merge(DAILY_TABLE, totals, partial(add_to_stored, tariff=settings.tariff))
         counters = _counters(batch, decoded)

@@ -4,7 +4,7 @@ Most feeds have no limit on lateness, so state kept inside Spark could never be
 keep it in their output tables instead, of which a micro-batch reads only the partitions it touches.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -96,9 +96,14 @@ def maintain(
     return store
 
 
-def receive(update: Update, batch: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Decode the messages of a batch that are not redeliveries, and quarantine the invalid ones."""
-    decoded = update.cache(without_valid_text(decode(take_unseen(update, batch))))
+def receive(
+    update: Update, batch: DataFrame, decode: Callable[[DataFrame], DataFrame], unused: Sequence[str] = ()
+) -> DataFrame:
+    """Decode the messages of a batch that are not redeliveries, and quarantine the invalid ones.
+
+    The result is cached, without the ``unused`` columns.
+    """
+    decoded = update.cache(without_valid_text(decode(take_unseen(update, batch))).drop(*unused))
     update.append(REJECTS, quarantined(decoded))
     return decoded
 

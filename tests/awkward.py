@@ -7,6 +7,7 @@ table, every column that may be null sometimes is, and some text is corrupted on
 import csv
 import io
 from datetime import UTC, date, datetime, timedelta
+from math import ceil
 from pathlib import Path
 from random import Random
 
@@ -23,10 +24,13 @@ PAIRS = ["QORZAR", "VELQOR", "QORVEL", "VELBQL", "BQLCQL", "ZARDQL", "DQLVEL", "
 MONTH_END = datetime(2024, 3, 1, tzinfo=UTC)
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> str:
+def write_awkward_tables(folder: Path, seed: int = 1, density: float = 1.0) -> str:
+    """With a low ``density`` few rows are kept, so most groups have one row or none."""
     tables = _Tables(seed)
     for name, schema in INPUT_TABLES.items():
-        pq.write_table(arrow_table(schema, getattr(tables, name)()), table_path(str(folder), name))
+        rows = getattr(tables, name)()
+        kept = rows[: ceil(density * len(rows))]
+        pq.write_table(arrow_table(schema, kept), table_path(str(folder), name))
     return str(folder)
 
 

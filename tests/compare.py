@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from cellmeter.schemas import INPUT_TABLES
 from cellmeter.sources.tables import table_path
 
+Result = DataFrame | pa.Table
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+
+def rows_of(table: Result) -> list[tuple]:
     """The rows as plain tuples, with times as UTC clock readings."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
@@ -21,8 +23,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
-    if isinstance(expected, DataFrame | pa.Table):
+def assert_rows(actual: Result, expected: Result | Iterable[tuple]) -> None:
+    if isinstance(expected, Result):
         expected = rows_of(expected)
     found, wanted = sorted(rows_of(actual), key=_order), sorted(map(_plain, expected), key=_order)
     for found_row, wanted_row in zip(found, wanted, strict=False):
@@ -30,9 +32,9 @@ def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tup
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: Result, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     assert_rows(actual, expected)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from cellmeter.calls.patterns import heavy_destinations
 from cellmeter.calls.queries import approx_heavy_destinations
+from cellmeter.specs import sql_for
 from cellmeter.towers.load import reach
 from cellmeter.towers.queries import approx_tower_reach
 from cellmeter.usage.behaviour import size_quantiles
@@ -19,16 +20,7 @@ def data_dir(request):
 
 
 def test_tower_reach(spark, data_dir):
-    exact = run_sql(
-        """WITH seen AS (
-               SELECT DISTINCT tower_id, event_ts::DATE AS event_date, msisdn FROM cdr_events
-               WHERE msisdn <> '' AND tower_id IS NOT NULL AND event_ts IS NOT NULL)
-           SELECT DISTINCT tower_id, event_date, count(*) OVER (PARTITION BY tower_id, event_date),
-                  count(DISTINCT msisdn) OVER (
-                      PARTITION BY tower_id ORDER BY event_date RANGE INTERVAL 6 DAY PRECEDING)
-           FROM seen""",
-        data_dir,
-    )
+    exact = run_sql(sql_for("exact_tower_reach"), data_dir)
     found = sorted(rows_of(approx_tower_reach(spark, data_dir)))
     for estimate, truth in zip(found, sorted(rows_of(exact)), strict=True):
         assert estimate[:2] == truth[:2]
@@ -44,13 +36,7 @@ def test_tower_reach_beyond_what_a_sketch_counts_exactly(spark):
 
 
 def test_usage_quantiles(spark, data_dir):
-    exact = run_sql(
-        """SELECT event_ts::DATE, cdr_type, list_sort(list(measure))
-           FROM (SELECT *, CASE cdr_type WHEN 'voice' THEN duration_sec WHEN 'data' THEN bytes END AS measure
-                 FROM cdr_events)
-           WHERE event_ts IS NOT NULL AND measure IS NOT NULL GROUP BY ALL""",
-        data_dir,
-    )
+    exact = run_sql(sql_for("sorted_daily_measures"), data_dir)
     found = sorted(rows_of(approx_usage_quantiles(spark, data_dir)))
     for row, (day, cdr_type, values) in zip(found, sorted(rows_of(exact)), strict=True):
         assert row[:3] == (day, cdr_type, len(values))
@@ -82,11 +68,7 @@ def assert_heavy_hitters(found, counts):
 
 
 def test_heavy_destinations(spark, data_dir):
-    counts = run_sql(
-        """SELECT other_meta['dest_nr'] AS dest_nr, count(*) FROM cdr_events
-           WHERE cdr_type = 'voice' AND dest_nr <> '' GROUP BY ALL""",
-        data_dir,
-    )
+    counts = run_sql(sql_for("calls_per_destination"), data_dir)
     assert_heavy_hitters(rows_of(approx_heavy_destinations(spark, data_dir)), dict(rows_of(counts)))
 
 

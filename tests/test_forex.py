@@ -4,11 +4,13 @@ from itertools import pairwise
 from random import Random
 from string import ascii_uppercase
 
+from cellmeter.feeds.ticks import valid_ticks
 from cellmeter.forex.candles import CANDLES, candles, draft_candles, finished, merge_drafts
 from cellmeter.forex.indicators import with_indicators
+from cellmeter.forex.quotes import spread_stats
 from cellmeter.forex.rates import chained_rates, weighted_prices
 from cellmeter.schemas import FX_PRICES
-from tests.builders import at, table
+from tests.builders import at, messages, table, tick
 from tests.compare import assert_rows, rows_of
 
 
@@ -62,3 +64,8 @@ def test_a_long_chain_of_currencies(spark):
         for hops, (nearer, farther) in enumerate(pairwise(chain), start=1)
     ]
     assert_rows(chained_rates(table(spark, FX_PRICES, prices)), expected)
+
+
+def test_simultaneous_ticks_have_no_silence_and_a_single_tick_an_unknown_one(spark):
+    ticks = valid_ticks(messages(spark, "tick-data", [tick(), tick(), tick(pair_name="VELQOR")]))
+    assert_rows(spread_stats(ticks).select("ticks", "longest_silence_us"), [(2, 0), (1, None)])

@@ -11,6 +11,7 @@ import pytest
 from cellmeter.calls.queries import call_graph_influence
 from cellmeter.operators.graph import connected_components, page_rank, propagate_labels
 from cellmeter.operators.similarity import similar_sets
+from cellmeter.specs import sql_for
 from tests.builders import table
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -71,11 +72,7 @@ def test_page_rank_with_a_hub_a_trap_and_dead_ends(spark, split_small_keys):
 
 
 def test_influence_on_the_sample_tables(spark, sample_dir):
-    edges = run_sql(
-        """SELECT msisdn AS src, other_meta['dest_nr'] AS dst, count(*) FROM cdr_events
-           WHERE cdr_type = 'voice' AND src <> '' AND dst <> '' AND src <> dst GROUP BY ALL""",
-        sample_dir,
-    )
+    edges = run_sql(sql_for("calling_pairs"), sample_dir)
     assert_page_rank(call_graph_influence(spark, sample_dir), rows_of(edges))
 
 

@@ -14,7 +14,7 @@ from cellmeter.models.inactivity import silence_risk
 from cellmeter.models.queries import CUTOFF, TRAIN_FROM
 from cellmeter.models.segments import segment_subscribers
 from cellmeter.sources.tables import load
-from cellmeter.specs import expand
+from cellmeter.specs import sql_for
 from tests.builders import at, events
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -128,35 +128,10 @@ def test_range_forecast_uses_no_price_of_its_own_hour_or_later(spark, sample_dir
 
 
 OBSERVED_SQL = {
-    "subscriber_segments": """
-        SELECT msisdn, count(*), count(*) FILTER (cdr_type = 'voice') / count(*),
-               count(*) FILTER (cdr_type = 'data') / count(*),
-               count(*) FILTER (hour(event_ts) < 6) / count(*),
-               coalesce(avg(duration_sec) FILTER (cdr_type = 'voice' AND duration_sec > 0), 0),
-               coalesce(avg(bytes) FILTER (cdr_type = 'data' AND bytes > 0), 0)
-        FROM cdr_events WHERE msisdn <> '' AND event_ts IS NOT NULL GROUP BY ALL""",
-    "subscriber_inactivity_model": """
-        SELECT msisdn, (max(event_ts) FILTER (event_ts < '2024-03-01'))::TIMESTAMP AS last_seen,
-               max(event_ts) < '2024-03-01'
-        FROM cdr_events WHERE msisdn <> '' AND event_ts < '2024-03-04'
-        GROUP BY ALL HAVING last_seen >= '2024-02-23'""",
-    "tower_traffic_forecast": """
-        WITH towers AS (
-            SELECT DISTINCT tower_id FROM cdr_events
-            WHERE tower_id IS NOT NULL AND event_ts >= '2024-02-19' AND event_ts < '2024-03-01'),
-        hours AS (
-            SELECT *, TIMESTAMP '2024-03-01' + to_hours(unnest(range(72))) AS hour_start FROM towers),
-        records AS (
-            SELECT tower_id, date_trunc('hour', event_ts::TIMESTAMP) AS hour_start, event_ts
-            FROM cdr_events)
-        SELECT tower_id, hour_start, count(event_ts)
-        FROM hours LEFT JOIN records USING (tower_id, hour_start) GROUP BY ALL""",
-    "fx_range_forecast": """
-        SELECT pair, date_trunc('hour', ts) AS window_start,
-               (max(price) - min(price)) / min(price) AS actual,
-               lag(actual) OVER (PARTITION BY pair ORDER BY window_start) AS previous
-        FROM {{finite_prices}} WHERE price > 0 GROUP BY pair, window_start
-        QUALIFY previous IS NOT NULL AND window_start >= '2024-03-01'""",
+    "subscriber_segments": "subscriber_profiles",
+    "subscriber_inactivity_model": "actual_silences",
+    "tower_traffic_forecast": "actual_tower_loads",
+    "fx_range_forecast": "actual_ranges",
 }
 
 
@@ -164,7 +139,7 @@ OBSERVED_SQL = {
 def test_observed_columns_are_exact_and_predictions_finite_on_awkward_tables(spark, awkward_dir, name):
     result = getattr(queries, name)(spark, awkward_dir)
     prediction = result.columns[-1]
-    assert_rows(result.drop(prediction), run_sql(expand(OBSERVED_SQL[name]), awkward_dir))
+    assert_rows(result.drop(prediction), run_sql(sql_for(OBSERVED_SQL[name]), awkward_dir))
     assert frame(result)[prediction].between(0, np.inf, inclusive="left").all()
 
 
@@ -203,7 +178,6 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
 
 def test_every_active_day_of_awkward_tables_gets_a_finite_score(spark, awkward_dir):
     scores = queries.usage_anomaly_scores(spark, awkward_dir)
-    days = """SELECT msisdn, event_ts::DATE AS day, count(*) FROM cdr_events
-              WHERE msisdn <> '' AND day IS NOT NULL GROUP BY ALL"""
-    assert_rows(scores.select("msisdn", "event_date", "records"), run_sql(days, awkward_dir))
+    active_days = run_sql(sql_for("active_days"), awkward_dir)
+    assert_rows(scores.select("msisdn", "event_date", "records"), active_days)
     assert np.isfinite(frame(scores).anomaly_score).all()

@@ -1,13 +1,13 @@
 """Every query against its statement in plain SQL."""
 
-import pyarrow.parquet as pq
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cellmeter import catalog
-from cellmeter.schemas import INPUT_TABLES
-from cellmeter.sources.tables import table_path
+from cellmeter.operators.skew import MIN_SHARE_SETTING
 from cellmeter.specs import has_sql, sql_for
-from tests.builders import arrow_table
+from tests.awkward import write_awkward_tables
 from tests.compare import assert_matches_sql
 
 QUERIES = catalog.queries()
@@ -21,31 +21,65 @@ STATED_IN_SQL = [name for name in QUERIES if has_sql(READ_BACK.get(name, name))]
 ROWS_WITHOUT_INPUT = {"cdr_ingest_metrics": 1, "crm_replica_counts": 3}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("empty"))
-    for name, schema in INPUT_TABLES.items():
-        pq.write_table(arrow_table(schema, []), table_path(folder, name))
-    return folder
+class AllQueries:
+    """Small jobs leave most cores idle, so a class's selected queries are computed side by side."""
+
+    min_rows_per_share = None
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_dir):
+        selected = [test.callspec.params["name"] for test in request.session.items if test.cls is cls]
+        if cls.min_rows_per_share:
+            spark.conf.set(MIN_SHARE_SETTING, cls.min_rows_per_share)
+        with ThreadPoolExecutor(5) as pool:
+            futures = {name: pool.submit(compute, spark, name, data_dir) for name in selected}
+        spark.conf.unset(MIN_SHARE_SETTING)
+        return futures
+
+
+class AgainstSql(AllQueries):
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_result(self, results, data_dir, name):
+        result = results[name].result()
+        if name in READ_BACK:
+            result = result.drop("msg_value")
+        assert_matches_sql(result, sql_for(READ_BACK.get(name, name)), data_dir)
+
+
+class TestSampleTables(AgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, sample_dir):
+        return sample_dir
+
+
+class TestAwkwardTablesWithHotKeysSplit(AgainstSql):
+    min_rows_per_share = 3
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, awkward_dir):
+        return awkward_dir
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    if name in READ_BACK:
-        result = result.drop("msg_value")
-    assert_matches_sql(result, sql_for(READ_BACK.get(name, name)), data_dir)
 
+class TestSparseTables(AgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        return write_awkward_tables(tmp_path_factory.mktemp("sparse"), density=0.02)
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
 
+class TestEmptyTables(AllQueries):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        return write_awkward_tables(tmp_path_factory.mktemp("empty"), density=0)
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_awkward_tables_with_hot_keys_split(spark, awkward_dir, split_small_keys, name):
-    check(spark, name, awkward_dir)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, results, name):
+        assert len(results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def compute(spark, name, data_dir):
+    return QUERIES[name](spark, data_dir).toArrow()

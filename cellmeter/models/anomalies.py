@@ -46,12 +46,13 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     volumes = aggregate(dated, _DAY, records="count(*)", **amounts)
     days = checkpoint(volumes.join(_novelty(dated), _DAY))
 
-    variances = aggregate(days, ["msisdn"], **{name: f"var_samp({name})" for name in SIGNALS})
-    typical = variances.selectExpr(
-        *(f"greatest(avg({name}), {_MIN_VARIANCE}D) AS {name}" for name in SIGNALS)
+    moments = {f"{name}_{kind}": f"{kind}({name})" for name in SIGNALS for kind in ("mean", "variance")}
+    usual = checkpoint(aggregate(days, ["msisdn"], days="count(*)", **moments))
+    typical = usual.selectExpr(
+        *(f"greatest(avg({name}_variance), {_MIN_VARIANCE}D) AS {name}" for name in SIGNALS)
     ).first()
 
-    scored = days.selectExpr(
+    scored = days.join(usual, "msisdn").selectExpr(
         *_DAY, "records", *(f"{_z_score(name, typical[name])} AS {name}_z" for name in SIGNALS)
     )
     squares = " + ".join(f"pow(greatest({name}_z, 0), 2)" for name in SIGNALS)
@@ -78,12 +79,8 @@ def _novelty(dated: DataFrame) -> DataFrame:
 
 def _z_score(signal: str, typical_variance: float) -> str:
     """SQL for a day's distance from the mean of the subscriber's other days; 0 without any."""
-
-    def on_other_days(value: str) -> str:
-        return f"(sum({value}) OVER (PARTITION BY msisdn) - {value})"
-
-    days = f"nullif({on_other_days('1')}, 0)"
-    mean = f"{on_other_days(signal)} / {days}"
-    scatter = f"greatest({on_other_days(f'pow({signal}, 2)')} - {days} * pow({mean}, 2), 0)"
-    variance = f"({scatter} + {_PRIOR_DAYS * typical_variance}D) / ({days} - 1 + {_PRIOR_DAYS})"
-    return f"nvl(({signal} - {mean}) / sqrt({variance} * (1 + 1 / {days})), 0)"
+    # Taking one day out moves the mean away from it, and takes its share out of the scatter.
+    distance = f"({signal} - {signal}_mean) * days / (days - 1)"
+    scatter = f"greatest({signal}_variance - pow({distance}, 2) / days, 0) * (days - 1)"
+    variance = f"({scatter} + {_PRIOR_DAYS * typical_variance}D) / (days - 2 + {_PRIOR_DAYS})"
+    return f"IF(days > 1, {distance} / sqrt({variance} * days / (days - 1)), 0)"

@@ -68,8 +68,8 @@ def range_forecast(prices: DataFrame, cutoff: date, memory: int = 24) -> DataFra
     """For each hourly candle from ``cutoff`` on, its predicted and actual (high - low) / low.
 
     The prediction is the median range of the pair's last ``memory`` candles, which follows changes
-    in volatility, times a factor for the hour of the day fitted before the cutoff. Medians keep
-    mistyped prices from steering either part.
+    in volatility, times a factor for the hour of the day fitted before the cutoff and pulled
+    towards 1 if it rests on few candles. Medians keep mistyped prices from steering either part.
     """
     # A pair has 8,784 hourly candles a year at most, however often it is quoted.
     in_order = Window.partitionBy("pair").orderBy("window_start")
@@ -87,7 +87,7 @@ def range_forecast(prices: DataFrame, cutoff: date, memory: int = 24) -> DataFra
     factors = aggregate(
         known.where(f"window_start < DATE '{cutoff}' AND level > 0"),
         ["hour"],
-        factor="percentile_approx(actual_range / level, 0.5)",
+        factor=f"pow(percentile_approx(actual_range / level, 0.5), count(*) / (count(*) + {memory}))",
     )
     return (
         known.where(f"window_start >= DATE '{cutoff}'")

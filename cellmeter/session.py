@@ -43,14 +43,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change a session setting inside the block only."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings inside the block only. A stream started there keeps them."""
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

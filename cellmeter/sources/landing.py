@@ -1,7 +1,7 @@
 """The landing folder, into which network elements drop their call records as CSV files.
 
 Headers differ from file to file, while Spark's CSV source applies one schema by position to all
-of them. So files are read as text and each is split by its own header, in Spark expressions.
+of them. So files are read whole and each is split by its own header, in Spark expressions.
 """
 
 from collections.abc import Mapping
@@ -14,19 +14,23 @@ from cellmeter.session import use_utc
 from cellmeter.sources.topics import KEEP_FILE_NAMES
 
 # Uploads in progress have other endings, such as .csv.tmp.
-_FINISHED_FILES = {"pathGlobFilter": "*.csv", "wholetext": "true"}
+_FINISHED_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "pathGlobFilter": "*.csv",
+}
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The folder's ``.csv`` files as ``file_name, file_bytes, file_text``."""
     use_utc(spark)
-    return _named(spark.read.load(path, "text", **_FINISHED_FILES))
+    return _named(spark.read.load(path, **_FINISHED_FILES))
 
 
 def watch_landing(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
     """``read_landing`` as a stream that gives each file name once."""
     use_utc(spark)
-    return _named(spark.readStream.load(path, "text", **KEEP_FILE_NAMES, **_FINISHED_FILES, **options))
+    return _named(spark.readStream.load(path, **KEEP_FILE_NAMES, **_FINISHED_FILES, **options))
 
 
 def file_records(files: DataFrame, large_file_bytes: int = 4 * 1024**2) -> DataFrame:
@@ -61,9 +65,8 @@ def _record_texts(files: DataFrame) -> DataFrame:
 
 
 def _named(files: DataFrame) -> DataFrame:
-    # Spark reports the name as it appears in a URI, where a plus sign stands for itself.
     return files.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "substring_index(path, '/', -1) AS file_name",
         "_metadata.file_size AS file_bytes",
-        "value AS file_text",
+        "string(content) AS file_text",
     )

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.functions.fields import with_parsed
 from cellmeter.functions.times import parse_compact_time
 from cellmeter.operators.keyed import aggregate
 from cellmeter.operators.skew import HotKeys, skewed_join
@@ -42,8 +43,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         WHEN start_ts IS NULL OR end_ts IS NULL THEN '{BAD_TIME_FORMAT}'
         WHEN start_ts > end_ts THEN '{REVERSED_BOUNDS}'
     END"""
-    parsed = requests.withColumns(
-        {"start_ts": parse_compact_time("start_time"), "end_ts": parse_compact_time("end_time")}
+    parsed = with_parsed(
+        requests, {"start_ts": parse_compact_time("start_time"), "end_ts": parse_compact_time("end_time")}
     )
     return parsed.withColumn("error", F.expr(error)).selectExpr(
         *requests.columns,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter.feeds.quarantine import accepted, rejected
 from cellmeter.feeds.records import decode_records
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
-from cellmeter.sources.landing import file_records, read_landing
+from cellmeter.sources.landing import file_records, read_landing, tuned_for_small_files
 from cellmeter.sources.tables import replace_all
 from cellmeter.sources.workspace import cached
 from cellmeter.usage.daily import daily_totals, priced
@@ -27,7 +27,7 @@ def run(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
     records = decode_records(file_records(read_landing(spark, settings.landing_path))).selectExpr(
         "* EXCEPT (fields)", "IF(reject_reason IS NULL, NULL, to_json(fields)) AS record"
     )
-    with cached(records):
+    with tuned_for_small_files(spark), cached(records):
         daily = priced(daily_totals(accepted(records)), settings.tariff)
         return replace_all(
             settings.output_path,

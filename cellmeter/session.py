@@ -44,7 +44,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change session settings inside the block only. A stream started there keeps them."""
+    """Change session settings inside the block only."""
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():

@@ -5,12 +5,13 @@ of them. So files are read whole and each is split by its own header, in Spark e
 """
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.functions.fields import csv_records, csv_values, named_values, with_parsed
-from cellmeter.session import use_utc
+from cellmeter.session import overriding, runs_locally, shuffle_partitions, use_utc
 from cellmeter.sources.topics import KEEP_FILE_NAMES
 
 # Uploads in progress have other endings, such as .csv.tmp.
@@ -21,6 +22,22 @@ _FINISHED_FILES = {
 }
 
 
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for the duration of a job that reads the folder.
+
+    Left alone, Spark packs only 32 small files into a task, and looks up a micro-batch's files with
+    one task each, even on a single machine, where asking directly is many times faster.
+    """
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {
+        "spark.sql.files.openCostInBytes": 256 * 1024,
+        f"{listing}.parallelism": shuffle_partitions(spark),
+    }
+    if runs_locally(spark):
+        settings[f"{listing}.threshold"] = 2**31 - 1
+    return overriding(spark, settings)
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The folder's ``.csv`` files as ``file_name, file_bytes, file_text``."""
     use_utc(spark)

@@ -6,13 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from cellmeter.feeds.publishing import file_record_messages
-from cellmeter.session import overriding, runs_locally, shuffle_partitions
-from cellmeter.sources.landing import file_records, watch_landing
+from cellmeter.sources.landing import file_records, tuned_for_small_files, watch_landing
 from cellmeter.sources.topics import Broker, publisher
 from cellmeter.streaming.runner import StreamSettings, start, wait_for
 
-_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
-
 
 @dataclass(frozen=True, kw_only=True)
 class Settings(StreamSettings):
@@ -27,11 +24,5 @@ def run(spark: SparkSession, settings: Settings) -> None:
     """Ingest each file name once. The checkpoint marks a file done only after it is published."""
     files = watch_landing(spark, settings.landing_path, settings.landing_options)
     messages = file_record_messages(file_records(files))
-    # Left alone, Spark looks up the files of a micro-batch with one task per file, even on a single
-    # machine, where asking directly is many times faster.
-    listing = {f"{_LISTING}.parallelism": shuffle_partitions(spark)}
-    if runs_locally(spark):
-        listing[f"{_LISTING}.threshold"] = 2**31 - 1
-    with overriding(spark, listing):
-        query = start(publisher(messages, settings.destination), settings)
-    wait_for(query)
+    with tuned_for_small_files(spark):
+        wait_for(start(publisher(messages, settings.destination), settings))

@@ -12,10 +12,12 @@ from cellmeter.customers.dimensions import number_owners
 from cellmeter.functions.tariffs import BILLING_TARIFF, MONEY, Tariff
 from cellmeter.functions.times import HOUR
 from cellmeter.operators.keyed import aggregate, stack, top_per_key
-from cellmeter.operators.ordered import SLICE, running, split_hot_keys, split_keys
+from cellmeter.operators.ordered import running, split_hot_keys, split_keys, through_ties
 from cellmeter.operators.skew import HotKeys
 from cellmeter.sources.workspace import checkpoint
-from cellmeter.usage.summaries import DATA_BYTES, VOICE_SECONDS
+from cellmeter.usage.summaries import RECORD_BYTES, RECORD_SECONDS
+
+_TOTALS = {name: f"sum({name})" for name in ("records", "voice_seconds", "data_bytes")}
 
 
 def attributable(usage: DataFrame) -> DataFrame:
@@ -23,11 +25,9 @@ def attributable(usage: DataFrame) -> DataFrame:
     return usage.where("msisdn != '' AND event_ts IS NOT NULL")
 
 
-def spend_by(usage: DataFrame, keys: Sequence[Column | str], tariff: Tariff, **more: str) -> DataFrame:
+def spend_by(usage: DataFrame, keys: Sequence[Column | str], tariff: Tariff) -> DataFrame:
     """``records``, ``voice_seconds``, ``data_bytes`` and their exact cost in ``units``, per key."""
-    totals = aggregate(
-        usage, keys, records="count(*)", voice_seconds=VOICE_SECONDS, data_bytes=DATA_BYTES, **more
-    )
+    totals = aggregate(_metered(usage), keys, **_TOTALS)
     return totals.withColumn("units", tariff.units("voice_seconds", "data_bytes"))
 
 
@@ -103,11 +103,13 @@ def limits_reached(
 
     ``opening`` gives balances from before this usage, as ``msisdn, units``.
     """
-    usage = attributable(usage)
-    hot = HotKeys.find(usage, ["msisdn"], "event_ts")
-    moments = spend_by(split_keys(usage, hot), ["msisdn", SLICE, "event_ts"], tariff)
-    spent = running(moments, ["msisdn"], ["event_ts"], {"spent": (F.sum, F.col("units"))})
-    balances = hot.join(spent.select("msisdn", "event_ts", "spent"), opening, "left").selectExpr(
+    metered = _metered(attributable(usage))
+    hot = HotKeys.find(metered, ["msisdn"], "event_ts")
+    so_far = {name: (F.sum, F.col(name)) for name in ("voice_seconds", "data_bytes")}
+    spent = running(
+        split_keys(metered, hot, sums=list(_TOTALS)), ["msisdn"], ["event_ts"], so_far, through_ties
+    ).select("msisdn", "event_ts", tariff.units(*so_far).alias("spent"))
+    balances = hot.join(spent, opening, "left").selectExpr(
         "msisdn", "event_ts", "spent + nvl(units, 0) AS balance"
     )
     thresholds = ", ".join(f"{limit}, {tariff.units_to_reach(limit)}" for limit in limits)
@@ -126,26 +128,12 @@ def spend_by_owner(usage: DataFrame, ownership: DataFrame, tariff: Tariff = BILL
     ``ownership`` is the result of ``ownership_changes``.
     """
     timeline = stack(
-        attributable(usage).selectExpr(
-            "msisdn", "unix_micros(event_ts) AS since", "cdr_type", "duration_sec", "bytes"
-        ),
-        checkpoint(ownership).withColumn("is_change", F.lit(True)),
-    )
-    moments = spend_by(
-        split_hot_keys(timeline, ["msisdn"], "since"),
-        ["msisdn", SLICE, "since"],
-        tariff,
-        changes="count(is_change)",
-        account_id="max(account_id)",
-    )
-    owner = F.expr("IF(changes > 0, struct(since, account_id), NULL)")
-    totals = aggregate(
-        running(moments, ["msisdn"], ["since"], {"owner": (F.max, owner)}),
-        ["msisdn", "owner.account_id"],
-        records="sum(records - changes)",
-        voice_seconds="sum(voice_seconds)",
-        data_bytes="sum(data_bytes)",
+        _metered(attributable(usage)).selectExpr("* EXCEPT (event_ts)", "unix_micros(event_ts) AS since"),
+        checkpoint(ownership).selectExpr("msisdn", "since", "struct(since, account_id) AS owner"),
     )
+    sliced = split_hot_keys(timeline, ["msisdn"], "since", sums=list(_TOTALS))
+    owned = running(sliced, ["msisdn"], ["since"], {"owner": (F.max, F.col("owner"))}, through_ties)
+    totals = aggregate(owned, ["msisdn", "owner.account_id"], **_TOTALS)
     cost = tariff.cost("voice_seconds", "data_bytes").alias("cost_zar")
     return totals.where("records > 0").select("msisdn", "account_id", "records", cost)
 
@@ -166,3 +154,14 @@ def revenue_breakdown(
         tariff.to_zar(F.sum("units")).alias("revenue_zar"),
     )
     return levels.select("level", "state", "device_type", "subscribers", "records", "revenue_zar")
+
+
+def _metered(usage: DataFrame) -> DataFrame:
+    """What each record adds to the totals."""
+    return usage.selectExpr(
+        "msisdn",
+        "event_ts",
+        "1 AS records",
+        f"{RECORD_SECONDS} AS voice_seconds",
+        f"{RECORD_BYTES} AS data_bytes",
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate
-from cellmeter.operators.ordered import running, split_hot_keys
+from cellmeter.operators.ordered import before_row, running, split_hot_keys
 from cellmeter.session import shuffle_partitions
 
 
@@ -18,7 +18,7 @@ def overlapping_calls(events: DataFrame) -> DataFrame:
         ["msisdn"],
         ["event_ts", "duration_sec"],
         {"busy_until": (F.max, F.expr("unix_micros(event_ts) + duration_sec * 1000000L"))},
-        inclusive=False,
+        frame=before_row,
     )
     overlap = "IF(unix_micros(event_ts) < busy_until, event_ts, NULL)"
     return aggregate(

@@ -28,7 +28,7 @@ def account_versions(export: DataFrame, images: DataFrame) -> DataFrame:
     )
     differs = "current.content IS DISTINCT FROM previous.content"
     numbered = number_runs(
-        split_hot_keys(checkpoint(states), ["account_id"], "msg_offset").distinct(),
+        split_hot_keys(checkpoint(states), ["account_id"], "msg_offset"),
         ["account_id"],
         CHANGE_ORDER,
         ["content"],

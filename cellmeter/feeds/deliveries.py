@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate
-from cellmeter.operators.ordered import running, split_hot_keys, with_previous
+from cellmeter.operators.ordered import before_row, running, split_hot_keys, with_previous
 from cellmeter.operators.skew import HotKeys
 from cellmeter.sources.store import Table, Update
 
@@ -73,7 +73,7 @@ def high_water_verdicts(deliveries: DataFrame) -> DataFrame:
         PARTITION,
         ["arrival_seq"],
         {"highest": (F.max, F.col("msg_offset"))},
-        inclusive=False,
+        frame=before_row,
     )
     repeated = aggregate(arrivals, MESSAGE_ID, first_seq="min(arrival_seq)", copies="count(*)")
     hot_messages = HotKeys.find(arrivals, MESSAGE_ID)
@@ -90,7 +90,7 @@ def high_water_verdicts(deliveries: DataFrame) -> DataFrame:
 def offset_gaps(deliveries: DataFrame, source: str = "source_table") -> DataFrame:
     """The ranges of offsets missing between the lowest and highest of each source's partitions."""
     keys = [source, *PARTITION]
-    offsets = split_hot_keys(deliveries.select(*keys, "msg_offset"), keys, "msg_offset").distinct()
+    offsets = split_hot_keys(deliveries.select(*keys, "msg_offset"), keys, "msg_offset")
     return (
         with_previous(offsets, keys, ["msg_offset"])
         .where("previous.msg_offset + 1 < msg_offset")

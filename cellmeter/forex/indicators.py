@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cellmeter.forex.candles import CANDLES, in_slices, quoted
 from cellmeter.operators.joins import expand_ranges
-from cellmeter.operators.keyed import aggregate, stack, top_per_key
-from cellmeter.operators.ordered import SLICE, running, split_hot_keys, with_previous
+from cellmeter.operators.keyed import stack, top_per_key
+from cellmeter.operators.ordered import SLICE, running, split_keys, with_previous
+from cellmeter.operators.skew import HotKeys
 from cellmeter.operators.smoothing import STEP, exponential_averages, overlapping_blocks, within_block
 from cellmeter.sources.workspace import checkpoint
 
@@ -79,14 +80,13 @@ def crossovers(
 
 def tick_averages(prices: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
     """Every finite price with its ``tick_no`` in the pair, by time and price, and its averages."""
-    points = aggregate(
-        split_hot_keys(quoted(prices), ["pair"], "ts"),
-        ["pair", SLICE, "ts", "price"],
-        copies="count(*)",
-    )
-    counted = running(points, ["pair"], ["ts", "price"], {"last_no": (F.sum, F.col("copies"))})
-    ranges = counted.selectExpr("pair", "ts", "price", "last_no - copies + 1 AS first_no", "last_no")
-    ticks = expand_ranges(checkpoint(ranges), "first_no", "last_no", STEP)
+    points = quoted(prices).selectExpr("pair", "ts", "price", "1L AS copies")
+    hot = HotKeys.find(points, ["pair"], "ts")
+    sliced = split_keys(points, hot, sums=["copies"])
+    ticks = running(sliced, ["pair"], ["ts", "price"], {STEP: (F.sum, F.col("copies"))})
+    if hot.has_pile:
+        merged = ticks.selectExpr("*", f"{STEP} - copies + 1 AS first_no", f"{STEP} AS last_no")
+        ticks = expand_ranges(checkpoint(merged), "first_no", "last_no", STEP)
     blocks = overlapping_blocks(ticks.select("pair", STEP, "ts", "price"), max(spans))
     averaged = exponential_averages(blocks, ["pair"], _averages_of("price", spans))
     return averaged.withColumnRenamed(STEP, "tick_no")

@@ -6,9 +6,7 @@ with a third of the traffic. Here a key's rows are first cut into consecutive *s
 the little it needs from earlier slices as extra *seed* rows that are dropped afterwards. Results
 are exact wherever the cuts fall, and without any cut the plan is a plain window.
 
-Rows at one position cannot be cut apart, so collapse copies (grouping by ``SLICE`` as well) between
-splitting and scanning. ``order`` starts with the position column, ascends with nulls first, and
-ties only between copies.
+``order`` starts with the position column along which keys were cut, and ascends with nulls first.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType
 
 from cellmeter.functions.numbers import or_zero
+from cellmeter.operators.keyed import aggregate
 from cellmeter.operators.skew import HotKeys
 
 SLICE = "slice_no"
@@ -30,16 +29,23 @@ Fold = Callable[[str], Column]
 _INFINITY = float("inf")
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], position: str, sums: Sequence[str] = ()
+) -> DataFrame:
     """Add ``SLICE``, cutting keys with more than a fair share of the rows along ``position``.
 
-    This samples ``rows`` at once, so pass a scan or a checkpoint.
+    Rows at one position cannot be cut apart. If they would fill a task, and only then, rows that are
+    equal but for their ``sums`` columns are merged by adding those up; the calculation that follows
+    must give the same either way. This samples ``rows`` at once, so pass a scan or a checkpoint.
     """
-    return split_keys(rows, HotKeys.find(rows, keys, position))
+    return split_keys(rows, HotKeys.find(rows, keys, position), sums)
 
 
-def split_keys(rows: DataFrame, hot: HotKeys) -> DataFrame:
+def split_keys(rows: DataFrame, hot: HotKeys, sums: Sequence[str] = ()) -> DataFrame:
     """``split_hot_keys`` for keys that have been found already."""
+    if hot.has_pile:
+        others = [name for name in rows.columns if name not in sums]
+        rows = aggregate(rows, others, **{name: f"sum({name})" for name in sums}) if sums else rows.distinct()
     if not hot.cuts:
         return rows.withColumn(SLICE, F.lit(None))
     located = rows.withColumn("_position", F.expr(f"nvl(double({hot.position}), double('-inf'))"))
@@ -53,14 +59,29 @@ def split_by_period(rows: DataFrame, time: str, seconds: int) -> DataFrame:
     return rows.withColumn(SLICE, F.expr(f"floor(unix_seconds({time}) / {seconds})"))
 
 
+def before_row(window: WindowSpec) -> WindowSpec:
+    """The frame of all earlier rows."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def through_row(window: WindowSpec) -> WindowSpec:
+    """The frame of all earlier rows and the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def through_ties(window: WindowSpec) -> WindowSpec:
+    """The frame of all earlier rows, the current one and those that tie with it."""
+    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     folds: Mapping[str, tuple[Fold, Column]],
-    inclusive: bool = True,
+    frame: Callable[[WindowSpec], WindowSpec] = through_row,
 ) -> DataFrame:
-    """Add running aggregates, up to and including each row or only over the rows before it.
+    """Add running aggregates of the key's rows in each row's ``frame``.
 
     The running maximum of ``struct(position, value)`` carries the latest value forward, which
     makes this an as-of join when ``rows`` is the union of two tables.
@@ -71,10 +92,9 @@ def running(
 
     def totals_of_earlier_slices(sliced: DataFrame) -> DataFrame:
         totals = (fold(name).alias(name) for name, (fold, _) in folds.items())
-        return sliced.groupBy(*keys, SLICE).agg(*totals).withColumns(folded(_earlier(_across_slices(keys))))
+        return sliced.groupBy(*keys, SLICE).agg(*totals).withColumns(folded(before_row(_across_slices(keys))))
 
     valued = rows.withColumns({name: value for name, (_, value) in folds.items()})
-    frame = _so_far if inclusive else _earlier
     seeded = _seeded(valued, totals_of_earlier_slices)
     return _unseeded(seeded.withColumns(folded(frame(_within_slice(keys, order)))))
 
@@ -88,7 +108,8 @@ def with_previous(
 ) -> DataFrame:
     """Add the row before, the one before that and so on, under ``names``.
 
-    Each is a struct of ``order`` and ``columns``, or null at the start of a key.
+    Each is a struct of ``order`` and ``columns``, or null at the start of a key. Only copies may tie
+    in ``order``.
     """
     fields, depth = [*order, *columns], len(names)
 
@@ -119,7 +140,8 @@ def number_runs(
 
     ``starts_run`` is a condition on the structs ``current`` and ``previous``, which hold ``order``
     and ``columns`` and stay in the result. ``previous`` is null on a key's first row. For rows that
-    stand for several copies it may also be the number of runs that they start.
+    stand for several copies it may also be the number of runs that they start. Only copies may tie
+    in ``order``.
     """
     starts = or_zero(starts_run.cast("bigint"))
     window = _within_slice(keys, order)
@@ -141,14 +163,14 @@ def number_runs(
         across = _across_slices(keys)
         return (
             summaries.withColumn("previous", F.lag("_last").over(across))
-            .withColumn("run_id", F.sum(starts + F.col("_inner_starts")).over(_earlier(across)))
+            .withColumn("run_id", F.sum(starts + F.col("_inner_starts")).over(before_row(across)))
             .where("previous IS NOT NULL")
             .select(*keys, SLICE, "previous.*", "run_id")
         )
 
     seeded = _seeded(rows.withColumn("run_id", F.lit(0)), numbered_end_of_slice_before)
     runs_so_far = F.sum(F.when(F.col("_is_row"), starts).otherwise(F.col("run_id")))
-    return _unseeded(paired(seeded).withColumn("run_id", runs_so_far.over(_so_far(window))))
+    return _unseeded(paired(seeded).withColumn("run_id", runs_so_far.over(through_row(window))))
 
 
 def _seeded(rows: DataFrame, make_seeds: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -173,14 +195,6 @@ def _across_slices(keys: Sequence[str], *order: str) -> WindowSpec:
     return Window.partitionBy(*keys or [F.isnull(SLICE)]).orderBy(SLICE, *order)
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _lagged(fields: Sequence[str], lag: int, window: WindowSpec) -> Column:
     # Lagging a struct would have Spark build it before the shuffle, and so move every field twice.
     values = (F.lag(name, lag).over(window).alias(name) for name in fields)

@@ -22,6 +22,7 @@ from cellmeter.sources.files import Folder, OwnFolder
 from cellmeter.sources.tables import clustered, no_rows
 
 _VERSIONS = "_versions"
+_UNPARTITIONED = "0"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Table:
 
     name: str
     schema: Schema
-    partition: str = "0"
+    partition: str = _UNPARTITIONED
     sort_by: tuple[str, ...] = ()
 
 
@@ -101,6 +102,10 @@ class Store:
         paths = [f"{self.folder.path}/{log.name}"] if self.folder.list(log.name) else []
         return self._scan(log.schema, paths).select(*log.schema)
 
+    def sources(self) -> set[str]:
+        """The sources of all loads committed so far."""
+        return set(self._current()["loads"])
+
     def has(self, load: Load) -> bool:
         """Whether a load has already been committed."""
         return load.number <= self._current()["loads"].get(load.source, -1)
@@ -252,7 +257,8 @@ class Update:
     def _rewrite(self, table: Table, rows: DataFrame, replaced: Collection[str]) -> _Rewrite:
         copy = self.store.folder.new_subfolder(f"{table.name}/copy")
         placed = conform(rows, table.schema).withColumn("partition", F.expr(table.partition))
-        ordered = clustered(placed, ["partition"]).sortWithinPartitions("partition", *table.sort_by)
+        gathered = clustered(placed, [] if table.partition == _UNPARTITIONED else ["partition"])
+        ordered = gathered.sortWithinPartitions("partition", *table.sort_by)
         ordered.write.partitionBy("partition").parquet(copy.path)
         written = [name.removeprefix("partition=") for name in self.store.folder.list(copy.name)]
         return _Rewrite(table, copy, replaced, written)

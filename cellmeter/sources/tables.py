@@ -50,12 +50,13 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gather rows for writing in folders: small folders get one file, large ones many tasks."""
-    return rows.hint("rebalance", *columns) if columns else rows
+    return rows.hint("rebalance", *columns)
 
 
 def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a job's output dataset and return a reader of what was written."""
-    clustered(rows, partition_by).write.parquet(path, "overwrite", list(partition_by))
+    placed = clustered(rows, partition_by) if partition_by else rows
+    placed.write.parquet(path, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

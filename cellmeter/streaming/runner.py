@@ -80,6 +80,9 @@ def maintain(
     spark = stream.sparkSession
     store = Store(spark, settings.output_path)
     stream_id = _stream_id(Folder(spark, settings.checkpoint_path))
+    # Messages are recognised by their offsets, but rows of a table would all be counted again.
+    if isinstance(settings, TableJobSettings) and store.sources() - {stream_id}:
+        raise ValueError(f"{settings.output_path} was written under another checkpoint")
     # A batch is read several times. Parquet gives just the columns needed; a broker sends it all.
     from_kafka = isinstance(settings, TopicJobSettings) and not settings.source.path
 

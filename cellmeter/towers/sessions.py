@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate
-from cellmeter.operators.ordered import SLICE, number_runs, split_keys
-from cellmeter.operators.skew import HotKeys
+from cellmeter.operators.ordered import SLICE, number_runs, split_hot_keys
 
 MAX_GAP_SECONDS = 1800
 MIN_INTERACTIONS = 3
@@ -55,13 +54,7 @@ def label_runs(visits: DataFrame, max_gap_seconds: int | None) -> DataFrame:
         silence = "unix_seconds(current.first_ts) - unix_seconds(previous.last_ts)"
         starts_run += f" OR {silence} > {max_gap_seconds}"
     order = ["first_ts", "tower_id"]
-    hot = HotKeys.find(visits, ["msisdn"], "first_ts")
-    sliced = split_keys(visits, hot)
-    # Copies do no harm to the numbering, so they are worth a shuffle only if they would fill a task.
-    if hot.has_pile:
-        sliced = aggregate(
-            sliced, ["msisdn", SLICE, *order], last_ts="max(last_ts)", interactions="sum(interactions)"
-        )
+    sliced = split_hot_keys(visits, ["msisdn"], "first_ts", sums=["interactions"])
     # Every further copy of a record without a tower follows such a record, so it starts a run too.
     starts = f"IF({starts_run}, 1, 0) + IF(current.tower_id IS NULL, current.interactions - 1, 0)"
     runs = number_runs(sliced, ["msisdn"], order, ["last_ts", "interactions"], F.expr(starts))

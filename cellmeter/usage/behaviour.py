@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cellmeter.feeds.deliveries import MESSAGE_ID
 from cellmeter.functions.numbers import EXACT
 from cellmeter.operators.keyed import aggregate, stack, top_per_key
-from cellmeter.operators.ordered import SLICE, running, split_hot_keys
-from cellmeter.operators.skew import skewed_join
+from cellmeter.operators.ordered import running, split_keys
+from cellmeter.operators.skew import HotKeys
 from cellmeter.sources.workspace import checkpoint
 from cellmeter.usage.quality import MEASURE
 
@@ -93,28 +93,24 @@ def around_new_devices(
         .selectExpr(*MESSAGE_ID, "msisdn", "added_at", "explode(array(-1, 0, 1)) AS side")
         .withColumn("event_ts", F.expr(f"timestampadd(HOUR, side * {hours}, added_at)"))
     )
-    data = skewed_join(
-        usage.where("cdr_type = 'data' AND event_ts IS NOT NULL").select("msisdn", "event_ts", "bytes"),
-        added.select("msisdn").distinct(),
-        ["msisdn"],
-        "left_semi",
-    )
-    timeline = stack(data, edges.selectExpr("msisdn", "event_ts", "true AS is_edge"))
-    moments = aggregate(
-        split_hot_keys(checkpoint(timeline), ["msisdn"], "event_ts"),
-        ["msisdn", SLICE, "event_ts"],
-        bytes=f"CAST(nvl(sum(bytes), 0) AS {EXACT})",
-        is_edge="any(is_edge)",
+    data = usage.where("cdr_type = 'data' AND event_ts IS NOT NULL").select("msisdn", "event_ts", "bytes")
+    hot = HotKeys.find(stack(data, edges), ["msisdn"], "event_ts")
+    timeline = stack(
+        hot.join(data, added.select("msisdn").distinct(), "left_semi").selectExpr("*", "true AS is_usage"),
+        edges.selectExpr("msisdn", "event_ts", "false AS is_usage").distinct(),
     )
     totals = running(
-        moments, ["msisdn"], ["event_ts"], {"earlier": (F.sum, F.col("bytes"))}, inclusive=False
+        split_keys(timeline, hot, sums=["bytes"]),
+        ["msisdn"],
+        ["event_ts", "is_usage"],
+        {"earlier": (F.sum, F.col("bytes").cast(EXACT))},
     )
 
     def total_at(side: int) -> str:
         return f"nvl(max(earlier) FILTER (WHERE side = {side}), 0)"
 
     used = aggregate(
-        edges.join(totals.where("is_edge"), ["msisdn", "event_ts"]),
+        edges.join(totals.where("NOT is_usage"), ["msisdn", "event_ts"]),
         MESSAGE_ID,
         bytes_before=f"bigint({total_at(0)} - {total_at(-1)})",
         bytes_after=f"bigint({total_at(1)} - {total_at(0)})",

@@ -173,6 +173,8 @@ def test_sessions_grow_split_and_shed_their_state(spark, tmp_path):
     store = Store(spark, settings.output_path)
     assert_rows(store.read_log(tower_sessions.LATE_RECORDS), [("100", "B", at(15))])
     assert store.read(tower_sessions.OPEN_VISITS).count() == 1
+    with pytest.raises(ValueError, match="another checkpoint"):
+        tower_sessions.run(spark, replace(settings, checkpoint_path=str(tmp_path / "anew")))
 
 
 def test_tower_load_diverts_records_over_half_an_hour_late(spark, tmp_path):

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.keyed import aggregate
+from cellmeter.operators.keyed import aggregate, sketch
 from cellmeter.operators.ordered import before_row, running, split_hot_keys
-from cellmeter.session import shuffle_partitions
 
 
 def overlapping_calls(events: DataFrame) -> DataFrame:
@@ -39,10 +38,8 @@ def heavy_destinations(events: DataFrame, one_in: int = 1000) -> DataFrame:
     cutting at three quarters misses no heavy number and admits none below half the threshold.
     """
     called = events.where("cdr_type = 'voice'").selectExpr("other_meta['dest_nr'] AS dest_nr")
-    # The sketches meet in one task, so their number is tied to the cluster and not to the input.
-    tasks = shuffle_partitions(events.sparkSession)
-    sketched = aggregate(
-        called.where("dest_nr != ''").coalesce(tasks),
+    sketched = sketch(
+        called.where("dest_nr != ''"),
         [],
         top=f"approx_top_k(dest_nr, {2 * one_in}, {16 * one_in})",
         total_calls="count(*)",

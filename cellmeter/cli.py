@@ -1,13 +1,17 @@
 """Command line: run a job from its settings, or a query over a data folder."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from cellmeter import catalog
+from cellmeter.schemas import MissingColumnsError
 from cellmeter.session import build_session
-from cellmeter.settings import load_settings
+from cellmeter.settings import SettingsError, assignments, load_settings, parse_value
 from cellmeter.sources.store import Store
 
 
@@ -16,30 +20,38 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cellmeter").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.action(options)
+    try:
+        options.action(options)
+    except (SettingsError, MissingColumnsError) as error:
+        raise SystemExit(f"cellmeter: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellmeter", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    pairs = {"action": "append", "default": [], "metavar": "KEY=VALUE"}
 
     commands.add_parser("list", help="describe all jobs and queries").set_defaults(action=_list)
 
     run = commands.add_parser("run", help="run a batch or streaming job")
-    run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
+    run.add_argument("name", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--config", type=Path, help="TOML file with a section named after the job")
-    run.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="override a setting")
+    run.add_argument("--set", **pairs, help="override one of the job's settings")
     run.set_defaults(action=_run)
 
     query = commands.add_parser("query", help="run a query over a folder of input tables")
-    query.add_argument("query", choices=catalog.queries(), metavar="QUERY")
+    query.add_argument("name", choices=catalog.queries(), metavar="QUERY")
     query.add_argument("data_dir", help="folder holding <table>.parquet for each input table")
     query.add_argument("--output", help="new Parquet folder for the result; without it, show its start")
+    query.add_argument("--set", **pairs, help="give one of the query's parameters")
     query.set_defaults(action=_query)
 
     obsolete = commands.add_parser("obsolete", help="list the paths that a job's tables no longer need")
     obsolete.add_argument("output_path", help="output folder of a stopped streaming or merging job")
-    obsolete.set_defaults(action=_obsolete)
+    obsolete.set_defaults(action=_obsolete, name="obsolete")
+
+    for command in (run, query, obsolete):
+        command.add_argument("--conf", **pairs, help="override a Spark setting")
     return parser
 
 
@@ -51,16 +63,15 @@ def _list(_options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = catalog.jobs()[options.job]
-    try:
-        settings = load_settings(job.Settings, options.config, options.job, options.set)
-    except (OSError, ValueError) as error:
-        raise SystemExit(f"{options.job}: {error}") from error
-    job.run(build_session(options.job), settings)
+    job = catalog.jobs()[options.name]
+    settings = load_settings(job.Settings, options.config, options.name, options.set)
+    job.run(_session(options), settings)
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = catalog.queries()[options.query](build_session(options.query), options.data_dir)
+    query = catalog.queries()[options.name]
+    parameters = _parameters(query, options.set)
+    result = query(_session(options), options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -68,5 +79,19 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _obsolete(options: argparse.Namespace) -> None:
-    for path in Store(build_session("obsolete"), options.output_path).obsolete_paths():
+    for path in Store(_session(options), options.output_path).obsolete_paths():
         print(path)
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.name, assignments(options.conf))
+
+
+def _parameters(query: Callable, items: Sequence[str]) -> dict:
+    """Text parameters stay text, even where they look like numbers, as subscriber numbers do."""
+    declared, given = inspect.signature(query).parameters, assignments(items)
+    if unknown := sorted(set(given) - set(declared)):
+        raise SettingsError(f"unknown parameters: {', '.join(unknown)}")
+    return {
+        name: text if declared[name].annotation is str else parse_value(text) for name, text in given.items()
+    }

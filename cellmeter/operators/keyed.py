@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmeter.session import shuffle_partitions
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; columns that a table lacks are null."""
@@ -22,6 +24,15 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], **measures: str) ->
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
 
 
+def sketch(rows: DataFrame, keys: Sequence[Column | str], **measures: str) -> DataFrame:
+    """``aggregate`` for a few large sketches.
+
+    A key's sketches from all map tasks meet in one task, so their number is tied to the size of the
+    cluster rather than to that of the input.
+    """
+    return aggregate(rows.coalesce(shuffle_partitions(rows.sparkSession)), keys, **measures)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that is greatest by ``order``, in which null comes lowest."""
     others = [name for name in rows.columns if name not in keys]

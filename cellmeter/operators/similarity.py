@@ -65,10 +65,13 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
 def _ranked_items(members: DataFrame, min_size: int) -> DataFrame:
     """Items that several sets have, with their set's ``size`` and its items ``remaining`` from there."""
-    # The fraction spreads equally common items out, so that a huge set can be cut between them.
-    popularity = aggregate(
-        members, ["item"], rarity="-count(*) - pmod(xxhash64(item), 65536) / 65536"
-    ).where("rarity <= -2")
+    # Counting from the most common item gives what remains from each in rarest-first order. The
+    # fraction spreads equally common items out, so that a huge set can be cut between them.
+    popularity = (
+        aggregate(members, ["item"], owners="count(*)")
+        .where("owners > 1")
+        .selectExpr("item", "pmod(xxhash64(item), 65536) / 65536 - owners AS rarity")
+    )
     sizes = aggregate(members, ["owner"], size="count(*)").where(f"size >= {min_size}")
     shareable = checkpoint(
         HotKeys.find(members, ["owner"]).join(skewed_join(members, popularity, ["item"]), sizes)

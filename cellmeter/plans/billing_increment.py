@@ -3,8 +3,8 @@
 Billed hours are final: usage that arrives for one of them needs a full ``hourly_billing`` run.
 """
 
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,23 +33,26 @@ BILL = Table(
 
 @dataclass(frozen=True, kw_only=True)
 class Settings(BatchSettings):
-    """Hours that have ended by ``until``, a date or a time, are billed; all of them without it."""
+    """Hours that have ended by ``until``, a date or a time, are billed; with ``None``, all hours.
 
-    until: date | None = None
+    The default is now, so that a record dated in the future cannot close the hours before it.
+    """
+
+    until: date | None = field(default_factory=lambda: datetime.now(UTC))
     tariff: Tariff = BILLING_TARIFF
 
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Add the hours after the last stored one, and return the whole bill."""
     store = Store(spark, settings.output_path)
-    stored = store.read(BILL)
     usage = read_parquet(spark, settings.input_path, METERED_USAGE).dropna(subset=["msisdn", "event_ts"])
-    (last_billed,) = stored.selectExpr("unix_seconds(max(hour_start))").first()
+    last_day = store.read(BILL, store.partitions(BILL)[-1:])
+    (last_billed,) = last_day.selectExpr("unix_seconds(max(hour_start))").first()
     if last_billed is not None:
         usage = usage.where(f"event_ts >= timestamp_seconds({last_billed + HOUR})")
     if settings.until:
         usage = usage.where(f"event_ts < date_trunc('hour', TIMESTAMP '{settings.until}')")
     with store.update() as update:
-        new_hours = update.cache(continue_bill(stored, usage, settings.tariff))
+        new_hours = update.cache(continue_bill(store.read(BILL), usage, settings.tariff))
         update.merge(BILL, new_hours, lambda old, new: old.unionByName(new))
     return store.read(BILL)

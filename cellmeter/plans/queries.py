@@ -97,7 +97,7 @@ def hourly_billing_increment(
     spark: SparkSession, data_dir: str, split: date = date(2024, 3, 1)
 ) -> DataFrame:
     """The hours that a second billing run adds to a first one that stopped at ``split``."""
-    settings = billing_increment.Settings(**_paths(spark, data_dir, "billable_usage"))
+    settings = billing_increment.Settings(**_paths(spark, data_dir, "billable_usage"), until=None)
     billing_increment.run(spark, replace(settings, until=split))
     bill = billing_increment.run(spark, settings)
     return bill.where(bill.hour_start >= split).drop("hour_voice_seconds", "hour_data_bytes")

@@ -21,7 +21,7 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def list(self, name: str) -> list[str]:
+    def children(self, name: str) -> list[str]:
         """Sorted names in a subfolder, without hidden ones; empty if it does not exist."""
         if not self.exists(name):
             return []

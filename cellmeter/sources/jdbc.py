@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.session import runs_locally
 
@@ -40,10 +40,10 @@ class DatabaseTable:
         Each task is one transaction, but a task lost just after its commit is run again. Give rows
         a key, so that readers can tell such a repeat from an equal row.
         """
-        rows.write.format("jdbc").mode("append").options(
+        # Left to itself, the sink would squeeze all work before it into as few tasks as connections.
+        rows.repartition(self.connections).write.format("jdbc").mode("append").options(
             url=self.url,
             dbtable=self.table,
-            numPartitions=self.connections,
             batchsize=self.rows_per_request,
             **({"createTableColumnTypes": column_types} if column_types else {}),
             **self.options,
@@ -51,11 +51,14 @@ class DatabaseTable:
 
     def read(self, spark: SparkSession, split_on: str, low: int, high: int) -> DataFrame:
         """The whole table, read in parallel ranges of a column that is spread over low to high."""
-        return self._reader(spark).load(
-            partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(
-            url=self.url, dbtable=self.table, fetchsize=self.rows_per_request, **self.options
+        return spark.read.load(
+            format="jdbc",
+            url=self.url,
+            dbtable=self.table,
+            fetchsize=self.rows_per_request,
+            partitionColumn=split_on,
+            lowerBound=low,
+            upperBound=high,
+            numPartitions=self.connections,
+            **self.options,
         )

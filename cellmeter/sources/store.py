@@ -99,7 +99,7 @@ class Store:
 
     def read_log(self, log: Log) -> DataFrame:
         """Everything appended to a log."""
-        paths = [f"{self.folder.path}/{log.name}"] if self.folder.list(log.name) else []
+        paths = [f"{self.folder.path}/{log.name}"] if self.folder.children(log.name) else []
         return self._scan(log.schema, paths).select(*log.schema)
 
     def sources(self) -> set[str]:
@@ -142,7 +142,7 @@ class Store:
         old, recent = versions[: -self._readable_versions], versions[-self._readable_versions :]
         needed = set().union(*(_named_copies(self._version(number)) for number in recent))
         tables = self._current()["tables"]
-        copies = (f"{table}/{copy}" for table in tables for copy in self.folder.list(table))
+        copies = (f"{table}/{copy}" for table in tables for copy in self.folder.children(table))
         obsolete = [_version_file(number) for number in old] + sorted(set(copies) - needed)
         return [f"{self.folder.path}/{name}" for name in obsolete]
 
@@ -160,7 +160,7 @@ class Store:
         return self._latest
 
     def _version_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self.folder.list(_VERSIONS)]
+        return [int(name.removesuffix(".json")) for name in self.folder.children(_VERSIONS)]
 
     def _version(self, number: int) -> dict:
         return json.loads(self.folder.read_text(_version_file(number)))
@@ -260,5 +260,5 @@ class Update:
         gathered = clustered(placed, [] if table.partition == _UNPARTITIONED else ["partition"])
         ordered = gathered.sortWithinPartitions("partition", *table.sort_by)
         ordered.write.partitionBy("partition").parquet(copy.path)
-        written = [name.removeprefix("partition=") for name in self.store.folder.list(copy.name)]
+        written = [name.removeprefix("partition=") for name in self.store.folder.children(copy.name)]
         return _Rewrite(table, copy, replaced, written)

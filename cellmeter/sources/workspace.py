@@ -41,11 +41,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+def filled(cache: DataFrame) -> DataFrame:
+    """Compute persisted rows now. Writes that start together would otherwise each compute them."""
+    cache.select().write.format("noop").mode("append").save()
+    return cache
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the writes inside the block. Parts lost with an executor are recomputed."""
     try:
-        yield rows.persist()
+        yield filled(rows.persist())
     finally:
         rows.unpersist()
 

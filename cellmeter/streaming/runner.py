@@ -16,6 +16,7 @@ from cellmeter.feeds.quarantine import QUARANTINE, quarantined, without_valid_te
 from cellmeter.sources.files import Folder
 from cellmeter.sources.store import Load, Log, Store, Update
 from cellmeter.sources.topics import Broker
+from cellmeter.sources.workspace import filled
 
 REJECTS = Log("quarantine", QUARANTINE)
 
@@ -108,7 +109,7 @@ def receive(
     """
     decoded = update.cache(without_valid_text(decode(take_unseen(update, batch))).drop(*unused))
     update.append(REJECTS, quarantined(decoded))
-    return decoded
+    return filled(decoded)
 
 
 def _stream_id(checkpoint: Folder) -> str:

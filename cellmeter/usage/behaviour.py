@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.feeds.deliveries import MESSAGE_ID
 from cellmeter.functions.numbers import EXACT
-from cellmeter.operators.keyed import aggregate, stack, top_per_key
+from cellmeter.operators.keyed import aggregate, sketch, stack, top_per_key
 from cellmeter.operators.ordered import running, split_keys
 from cellmeter.operators.skew import HotKeys
 from cellmeter.sources.workspace import checkpoint
@@ -45,7 +45,7 @@ def size_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "date(event_ts) AS event_date", "cdr_type", f"{MEASURE} AS measure"
     ).dropna()
     keys = ["event_date", "cdr_type"]
-    return aggregate(
+    return sketch(
         measured,
         keys,
         records="count(*)",

@@ -183,3 +183,17 @@ def test_everything_is_listed_with_a_description(capsys):
     cli.main(["list"])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if len(line.split()) > 1}
     assert listed == {*catalog.jobs(), *catalog.queries()}
+
+
+def test_a_query_takes_its_parameters_from_the_command_line(spark, tiny_dir, capsys):
+    day = ["--set", "start_time=20240210000000", "--set", "end_time=20240210000000"]
+    cli.main(["query", "subscriber_usage_lookup", tiny_dir, *day])
+    dates = {line.split("|")[2] for line in capsys.readouterr().out.splitlines() if "|" in line}
+    assert dates == {"usage_date", "2024-02-10"}
+    with pytest.raises(SystemExit, match="unknown parameters: size"):
+        cli.main(["query", "ohlc", tiny_dir, "--set", "size=60"])
+
+
+def test_a_job_refuses_to_replace_its_own_input():
+    with pytest.raises(SettingsError, match="outside output_path"):
+        cdr_compaction.Settings(input_path="s3a://lake/cdr/raw", output_path="s3a://lake/cdr/")

@@ -20,6 +20,7 @@ from cellmeter.schemas import Schema, conform, ddl
 from cellmeter.session import run_together, use_utc
 from cellmeter.sources.files import Folder, OwnFolder
 from cellmeter.sources.tables import clustered, no_rows
+from cellmeter.sources.workspace import persisted
 
 _VERSIONS = "_versions"
 _UNPARTITIONED = "0"
@@ -224,7 +225,7 @@ class Update:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several writes use, until the update ends."""
-        self.cached.append(rows.persist())
+        self.cached.append(persisted(rows))
         return rows
 
     def replace(self, table: Table, rows: DataFrame) -> None:

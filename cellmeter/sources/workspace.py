@@ -5,15 +5,18 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.session import runs_locally
+from cellmeter.session import overriding, runs_locally
 from cellmeter.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PERSISTING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -41,6 +44,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+def persisted(rows: DataFrame) -> DataFrame:
+    """Persist rows in partitions sized to the data, not one per shuffle partition however small."""
+    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with _PERSISTING, overriding(rows.sparkSession, resizable):
+        return rows.persist()
+
+
 def filled(cache: DataFrame) -> DataFrame:
     """Compute persisted rows now. Writes that start together would otherwise each compute them."""
     cache.select().write.format("noop").mode("append").save()
@@ -51,7 +61,7 @@ def filled(cache: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the writes inside the block. Parts lost with an executor are recomputed."""
     try:
-        yield filled(rows.persist())
+        yield filled(persisted(rows))
     finally:
         rows.unpersist()
 

@@ -8,9 +8,12 @@ WITH ordered AS (
                   OR whole_seconds - lag(whole_seconds) OVER in_order > max_gap AS starts_run
     FROM ordered
     WINDOW in_order AS (PARTITION BY msisdn ORDER BY row_no)
+), numbered AS (
+    SELECT *, (sum(if(starts_run, 1, 0)) OVER (PARTITION BY msisdn ORDER BY row_no))::BIGINT AS run_id
+    FROM flagged
 )
 SELECT msisdn, run_id, tower_id, count(*) AS interactions,
        min(event_ts)::TIMESTAMP AS session_start, max(event_ts)::TIMESTAMP AS session_end
-FROM (SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY msisdn ORDER BY row_no) AS run_id FROM flagged)
+FROM numbered
 GROUP BY ALL
 HAVING interactions >= 3

@@ -116,7 +116,7 @@ def _settle_scores(flows: DataFrame, tolerance: float) -> DataFrame:
 def _components_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """``node, part``: per task that sees a node, the representative of what it reaches there."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = [
             batch[[end, f"{end}_rank"]].set_axis(["node", "rank"], axis=1).assign(is_src=end == "src")
             for batch in batches
@@ -142,4 +142,4 @@ def _components_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
     return both_ways.selectExpr(
         "*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank"
-    ).mapInPandas(contract, f"node {node_type}, part {node_type}")
+    ).mapInPandas(merge_connected, f"node {node_type}, part {node_type}")

@@ -75,6 +75,7 @@ class HotKeys:
 
         A hot key's rows are dealt out to several tasks, each with a copy of its lookup rows. Spark's
         adaptive skew handling does not reach joins in which one side is an aggregate by the key.
+        Rows are dealt by a hash of their values, so that a retried task deals them alike.
         """
         if not self.hashes:
             return rows.join(lookup, list(self.keys), how)

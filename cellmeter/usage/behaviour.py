@@ -93,14 +93,14 @@ def around_new_devices(
         .selectExpr(*MESSAGE_ID, "msisdn", "added_at", "explode(array(-1, 0, 1)) AS side")
         .withColumn("event_ts", F.expr(f"timestampadd(HOUR, side * {hours}, added_at)"))
     )
-    data = usage.where("cdr_type = 'data' AND event_ts IS NOT NULL").select("msisdn", "event_ts", "bytes")
-    hot = HotKeys.find(stack(data, edges), ["msisdn"], "event_ts")
+    data = usage.where("cdr_type = 'data' AND event_ts IS NOT NULL")
     timeline = stack(
-        hot.join(data, added.select("msisdn").distinct(), "left_semi").selectExpr("*", "true AS is_usage"),
-        edges.selectExpr("msisdn", "event_ts", "false AS is_usage").distinct(),
+        data.selectExpr("msisdn", "event_ts", "true AS is_usage", "bytes"),
+        edges.selectExpr("msisdn", "event_ts", "false AS is_usage", *MESSAGE_ID, "side"),
     )
+    hot = HotKeys.find(timeline, ["msisdn"], "event_ts")
     totals = running(
-        split_keys(timeline, hot, sums=["bytes"]),
+        hot.join(split_keys(timeline, hot, sums=["bytes"]), added.select("msisdn").distinct(), "left_semi"),
         ["msisdn"],
         ["event_ts", "is_usage"],
         {"earlier": (F.sum, F.col("bytes").cast(EXACT))},
@@ -110,7 +110,7 @@ def around_new_devices(
         return f"nvl(max(earlier) FILTER (WHERE side = {side}), 0)"
 
     used = aggregate(
-        edges.join(totals.where("NOT is_usage"), ["msisdn", "event_ts"]),
+        totals.where("NOT is_usage"),
         MESSAGE_ID,
         bytes_before=f"bigint({total_at(0)} - {total_at(-1)})",
         bytes_after=f"bigint({total_at(1)} - {total_at(0)})",

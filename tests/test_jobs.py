@@ -27,7 +27,7 @@ from cellmeter.sources.store import Store
 from cellmeter.sources.tables import load, table_path
 from cellmeter.sources.topics import Broker
 from cellmeter.specs import expand, sql_for
-from cellmeter.streaming import daily_usage, tick_history
+from cellmeter.streaming import crm_replica, daily_usage, tick_history
 from cellmeter.usage.summaries import summarize
 from tests.builders import message_rows, table, voice_record
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -78,6 +78,25 @@ def test_merging_the_same_changes_again_changes_not_even_a_stamp(spark, tiny_dir
     assert_rows(replica_merge.run(spark, settings), merged)
 
 
+def test_streams_take_over_tables_that_batch_merges_started(spark, tiny_dir, paths, tmp_path):
+    def stream(job, feed, output_path):
+        source, progress = Broker(path=table_path(tiny_dir, feed)), str(tmp_path / feed)
+        return job.run(spark, job.Settings(source=source, output_path=output_path, checkpoint_path=progress))
+
+    daily = daily_merge.Settings(**paths("cdr_messages"))
+    merged = daily_merge.run(spark, daily)
+    assert_rows(stream(daily_usage, "cdr_messages", daily.output_path), merged)
+
+    accounts = replica_merge.Settings(
+        table="accounts",
+        export_path=table_path(tiny_dir, "crm_accounts"),
+        changes_path=table_path(tiny_dir, "crm_messages"),
+        output_path=str(tmp_path / "replicas"),
+    )
+    merged = replica_merge.run(spark, accounts)
+    assert_rows(stream(crm_replica, "crm_messages", accounts.output_path)["accounts"], merged)
+
+
 def test_billing_new_hours_leaves_stored_files_alone_and_can_be_repeated(spark, paths):
     settings = billing_increment.Settings(**paths("billable_usage"))
     first = billing_increment.run(spark, replace(settings, until=date(2024, 3, 1)))

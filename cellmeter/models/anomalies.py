@@ -30,7 +30,8 @@ SIGNALS = (*_VOLUMES, *_HABITS)
 
 # A subscriber's variance is blended with that of all subscribers, as if seen on so many days.
 _PRIOR_DAYS = 4
-_MIN_VARIANCE = 0.05
+# A signal that is nearly always zero has almost no variance, which would make any blip an alarm.
+_MIN_VARIANCE = 0.25
 
 
 def anomaly_scores(events: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import cellmeter
+_PACKAGES = (
+    "billing", "calls", "customers", "feeds", "forex", "models", "plans", "streaming", "towers", "usage",
+)
 
 
 def jobs() -> dict[str, ModuleType]:
@@ -32,6 +34,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _modules() -> Iterator[ModuleType]:
-    for module in pkgutil.walk_packages(cellmeter.__path__, "cellmeter."):
-        if module.name.count(".") == 2:
+    for name in _PACKAGES:
+        package = import_module(f"cellmeter.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             yield import_module(module.name)

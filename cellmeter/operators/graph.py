@@ -16,6 +16,7 @@ from cellmeter.operators.skew import HotKeys, skewed_join
 from cellmeter.sources.workspace import checkpoint, cut_lineage
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_EDGES_PER_LOAD = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -113,33 +114,48 @@ def _settle_scores(flows: DataFrame, tolerance: float) -> DataFrame:
                 return scores
 
 
+def merge_linked(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find inside a task: each position's root once ``left`` and ``right`` are linked as well.
+
+    A root is the smallest position of its group. Start with ``np.arange(n)``.
+    """
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
 def _components_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """``node, part``: per task that sees a node, the representative of what it reaches there."""
+    """``node, part``: per load of edges that holds a node, the representative of what it reaches there."""
 
-    def merge_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [
-            batch[[end, f"{end}_rank"]].set_axis(["node", "rank"], axis=1).assign(is_src=end == "src")
-            for batch in batches
+    def merged(load: list[pd.DataFrame]) -> pd.DataFrame:
+        ends = pd.concat(
+            batch[[end, f"{end}_rank"]].set_axis(["node", "rank"], axis=1)
             for end in ("src", "dst")
-        ]
-        if not ends:
-            return
-        ends = pd.concat(ends)
+            for batch in load
+        )
         nodes = pd.Index(ends.drop_duplicates("node").sort_values("rank")["node"])
-        numbers, is_src = nodes.get_indexer(ends["node"]), ends["is_src"].to_numpy()
-        left, right = numbers[is_src], numbers[~is_src]
-        root = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(jumped := root[root], root):
-                root = jumped
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-        yield pd.DataFrame({"node": nodes, "part": nodes[root]})
+        roots = merge_linked(np.arange(len(nodes)), *np.split(nodes.get_indexer(ends["node"]), 2))
+        return pd.DataFrame({"node": nodes, "part": nodes[roots]})
+
+    def merge_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        load = []
+        for batch in batches:
+            load.append(batch)
+            if sum(map(len, load)) >= _EDGES_PER_LOAD:
+                yield merged(load)
+                load = []
+        if load:
+            yield merged(load)
 
     # Rebalancing keeps a node's edges together, but splits partitions that a hub makes too large.
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
     node_type = edges.schema["src"].dataType.simpleString()
-    return both_ways.selectExpr(
-        "*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank"
-    ).mapInPandas(merge_connected, f"node {node_type}, part {node_type}")
+    return (
+        both_ways.sortWithinPartitions("src")
+        .selectExpr("*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
+        .mapInPandas(merge_connected, f"node {node_type}, part {node_type}")
+    )

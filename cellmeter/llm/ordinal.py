@@ -1,4 +1,4 @@
-"""Cumulative-link regression (McCullagh, 1980) on sparse features, with an L1 penalty.
+"""Cumulative-link regression (McCullagh, 1980) on sparse features, with an adaptive lasso (Zou, 2006).
 
 One weight vector gives a score, and ordered thresholds turn it into probabilities of grades:
 P(grade above the k-th) = sigmoid(score - threshold k).
@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-_RIDGE = 0.01
+_RIDGE = 0.001
+_REFIT_PENALTY = 0.1
 _REMEMBERED_STEPS = 10
 
 
@@ -28,9 +29,28 @@ def fit_ordinal(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights by column, and rising thresholds, for a matrix given by its non-zero entries.
 
-    ``levels`` numbers each row's grade from 0, and every level up to the highest occurs.
+    ``levels`` numbers each row's grade from 0, and every level up to the highest occurs. A first fit
+    selects the columns whose pull on the loss exceeds ``penalty`` times their own spread, which chance
+    rarely does. A second undoes the shrinking of those that matter most.
     """
-    width, cuts = columns.max(initial=-1) + 1, levels.max()
+    sums, squares = np.bincount(columns, values), np.bincount(columns, np.square(values, dtype=float))
+    spreads = np.sqrt(np.maximum(squares - sums**2 / len(levels), 1))
+    weights, _ = _fit(rows, columns, values, levels, penalty * spreads, iterations)
+    selected, is_used = np.flatnonzero(weights), weights[columns] != 0
+    entries = rows[is_used], np.searchsorted(selected, columns[is_used]), values[is_used]
+    weights[selected], thresholds = _fit(*entries, levels, _REFIT_PENALTY / abs(weights[selected]), iterations)
+    return weights, thresholds
+
+
+def _fit(
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    levels: np.ndarray,
+    penalties: np.ndarray,
+    iterations: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    width, cuts = len(penalties), levels.max()
 
     def thresholds(point: np.ndarray) -> np.ndarray:
         # The first threshold and the logarithms of the gaps are free, so the order always holds.
@@ -49,8 +69,7 @@ def fit_ordinal(
         by_step = np.cumsum(by_edge[cuts:0:-1])[::-1] * np.concatenate([[1], np.exp(point[width + 1 :])])
         return loss + _RIDGE / 2 * weights @ weights, np.concatenate([by_weight + _RIDGE * weights, by_step])
 
-    penalties = np.concatenate([np.full(width, penalty), np.zeros(cuts)])
-    best = _minimise(loss_and_gradient, penalties, iterations)
+    best = _minimise(loss_and_gradient, np.concatenate([penalties, np.zeros(cuts)]), iterations)
     return best[:width], thresholds(best)
 
 

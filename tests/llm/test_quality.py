@@ -34,7 +34,7 @@ def test_known_weights_and_thresholds_are_recovered():
     matrix = draw.standard_normal((20_000, 4))
     levels = np.searchsorted([-1, 0.5, 3], matrix @ [2, -1, 0, 0] + draw.logistic(size=len(matrix)))
     rows, columns = np.nonzero(matrix)
-    weights, thresholds = fit_ordinal(rows, columns, matrix[rows, columns], levels, 150, 100)
+    weights, thresholds = fit_ordinal(rows, columns, matrix[rows, columns], levels, 1.0, 100)
     assert weights[:2] == pytest.approx([2, -1], abs=0.15)
     assert not weights[2:].any()
     assert thresholds == pytest.approx([-1, 0.5, 3], abs=0.15)

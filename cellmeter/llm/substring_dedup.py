@@ -102,7 +102,7 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_search_shards, settings=settings, ranges=ranges), from_arrow_schema(_RUNS))
         .groupBy("range_no")
-        .applyInArrow(_merge_runs, "id bigint, hash bigint, start int, end int")
+        .applyInArrow(_merge_runs, "id bigint NOT NULL, hash bigint NOT NULL, start int, end int")
     )
     spans = aggregate(repeated, [F.struct("id", "hash").alias("key")], spans="collect_set(array(start, end))")
     cut = batched(_cut, "struct<removed array<struct<start bigint, end bigint>>, kept binary>")

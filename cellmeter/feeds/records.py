@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.feeds.deliveries import first_deliveries
 from cellmeter.feeds.quarantine import accepted
-from cellmeter.functions.fields import with_json_fields, with_parsed
+from cellmeter.functions.fields import json_text, with_json_fields, with_parsed
 from cellmeter.functions.numbers import parse_integer
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
 from cellmeter.functions.times import parse_iso_time
@@ -24,8 +24,14 @@ def feed_of_topic() -> Column:
 
 
 def open_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's ``feed`` and raw ``fields``: the shape in which files are read too."""
-    return with_json_fields(messages.withColumn("feed", feed_of_topic()), "msg_value")
+    """Add each message's ``feed`` and text ``fields``: the shape in which files are read too.
+
+    A boolean, array or object is no text and reads as null, except as a time, where it is a bad one.
+    """
+    unreadable = "IF(name IN ('event_datetime', 'start_time'), value, NULL)"
+    as_text = f"transform_values(fields, (name, value) -> coalesce({json_text('value')}, {unreadable}))"
+    opened = with_json_fields(messages.withColumn("feed", feed_of_topic()), "msg_value")
+    return opened.withColumn("fields", F.expr(as_text))
 
 
 def time_text() -> Column:
@@ -92,7 +98,13 @@ def rate_records(records: DataFrame, tariff: Tariff = LIVE_TARIFF) -> DataFrame:
 
 
 def unify(records: DataFrame, *keep: str) -> DataFrame:
-    """Both feeds with the columns of ``CDR_EVENTS``; other fields go into ``other_meta``."""
+    """Both feeds with the columns of ``CDR_EVENTS``; other fields go into ``other_meta``.
+
+    Byte counts whose sum leaves 64 bits go there too, and ``bytes`` is null.
+    """
+    details = """'data_type', usage_type,
+                 'ip_address', fields['ip_address'],
+                 'website_url', fields['website_url']"""
     return records.selectExpr(
         "event_ts",
         "msisdn",
@@ -101,18 +113,22 @@ def unify(records: DataFrame, *keep: str) -> DataFrame:
         "IF(feed = 'voice', call_seconds, NULL) AS duration_sec",
         "IF(feed = 'data', try_add(up_bytes, down_bytes), NULL) AS bytes",
         "fields['tower_id'] AS tower_id",
-        """IF(feed = 'voice',
-              map('dest_nr', fields['dest_nr']),
-              map('data_type', usage_type,
-                  'ip_address', fields['ip_address'],
-                  'website_url', fields['website_url'])) AS other_meta""",
+        f"""CASE WHEN feed = 'voice' THEN map('dest_nr', fields['dest_nr'])
+                 WHEN try_add(up_bytes, down_bytes) IS NOT NULL THEN map({details})
+                 ELSE map({details}, 'up_bytes', string(up_bytes), 'down_bytes', string(down_bytes))
+            END AS other_meta""",
         *keep,
     )
 
 
 def decode_unified(messages: DataFrame) -> DataFrame:
-    """Messages with their ``reject_reason`` and, where that is null, their unified record."""
-    return unify(decode_messages(messages), *MESSAGES, "reject_reason")
+    """Messages with their ``reject_reason`` and, where that is null, their unified record.
+
+    A record with more bytes than a unified one holds is refused, rather than counted as none.
+    """
+    reason = "nvl(reject_reason, IF(cdr_type = 'data' AND bytes IS NULL, 'count_overflow', NULL))"
+    unified = unify(decode_messages(messages), *MESSAGES, "reject_reason")
+    return unified.withColumn("reject_reason", F.expr(reason))
 
 
 def ingest_metrics(decoded: DataFrame) -> DataFrame:

@@ -9,13 +9,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+TEXT_MARK = "#"
+"""Starts every value of a JSON map that is text or a number. Booleans, arrays and objects are JSON."""
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_TEXT = r'(?:[^"\\]++|\\.)*+'
+_JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 # A CSV value is an optional quoted part followed by plain text, so a quote in the middle of a
 # value is an ordinary character. Possessive quantifiers keep matching linear and off the stack.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CSV_VALUE = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_CSV_RECORD = rf"({_CSV_VALUE}(?:,{_CSV_VALUE})*+)(?:\r?\n|\z)"
+CSV_VALUES = rf"{_CSV_VALUE}(?:,{_CSV_VALUE})*+"
+_CSV_RECORD = rf"({CSV_VALUES})(?:\r?\n|\z)"
 
 
 def _last_value_map(names: str, values: str) -> str:
@@ -27,6 +33,12 @@ def _last_value_map(names: str, values: str) -> str:
             name -> element_at({values}, -int(array_position(reverse({names}), name)))))"""
 
 
+def _last_values(parsed: str) -> str:
+    """SQL for a map from ``from_json``, which may repeat a name, with only the last value of each."""
+    unrepeated = _last_value_map(f"map_keys({parsed})", f"map_values({parsed})")
+    return f"IF(size(array_distinct(map_keys({parsed}))) = size({parsed}), {parsed}, {unrepeated})"
+
+
 def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns that are costly to compute and that later filters test.
 
@@ -37,21 +49,33 @@ def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(parsed)))
 
 
-def with_json_fields(rows: DataFrame, text: str, value_type: str = "string") -> DataFrame:
+def with_json_fields(rows: DataFrame, text: str, mark_numbers: bool = True) -> DataFrame:
     """Add ``fields``, the top level of the JSON in column ``text``; null unless that is one object.
 
-    With ``string`` values, bare and quoted numbers read alike. With ``variant`` values, each keeps
-    its JSON kind and nested objects need no second parse.
+    Spark's parser would respell bare numbers, and show ``true`` or ``[]`` just like text that says so.
+    So field values get the ``TEXT_MARK`` before parsing. Read them with ``json_text`` and ``json_object``.
     """
-    # Spark ignores whatever follows the first JSON value, unless it sits inside an array.
-    wrapped = f"concat('[', {text}, ',null]')"
-    items = f"from_json({wrapped}, 'array<map<string,{value_type}>>', {_STRICT_JSON})"
-    fields = f"""CASE
-        WHEN size(items) != 2 THEN NULL
-        WHEN size(array_distinct(map_keys(items[0]))) = size(items[0]) THEN items[0]
-        ELSE {_last_value_map("map_keys(items[0])", "map_values(items[0])")}
-    END"""
-    return with_parsed(rows, {"fields": F.expr(f"transform(array({items}), items -> {fields})[0]")})
+    starts, number = (r'["\d-]', _JSON_NUMBER) if mark_numbers else ('"', "(?!)")
+    up_to_value = rf'\G((?:[^":]++|"{_JSON_TEXT}"|:(?!\s*+{starts}))*+:\s*+)'
+    marked = F.regexp_replace(text, rf'{up_to_value}(?:"({_JSON_TEXT})"|({number}))', f'$1"{TEXT_MARK}$2$3"')
+    # Spark ignores whatever follows the first JSON value. So the text goes into an array that must end
+    # with an unmarked value, which no text can supply.
+    items = F.from_json(
+        F.concat(F.lit("["), marked, F.lit(',{"":"end"}]')), "array<map<string,string>>", _STRICT_JSON
+    )
+    fields = f"IF(size(_items) = 2 AND _items[1][''] = 'end', {_last_values('_items[0]')}, NULL)"
+    return with_parsed(with_parsed(rows, {"_items": items}), {"fields": F.expr(fields)}).drop("_items")
+
+
+def json_text(value: str) -> str:
+    """SQL for a value of ``with_json_fields`` as written, if it is text or a number; otherwise null."""
+    return f"IF(startswith({value}, '{TEXT_MARK}'), substr({value}, 2), NULL)"
+
+
+def json_object(value: str) -> str:
+    """SQL for the fields of a value of ``with_json_fields``, if it is an object; otherwise null."""
+    parsed = f"array(from_json({value}, 'map<string,string>'))"
+    return f"IF(startswith({value}, '{{'), transform({parsed}, given -> {_last_values('given')})[0], NULL)"
 
 
 def csv_records(text: Column | str) -> Column:

@@ -1,13 +1,15 @@
 """Strict reading of numbers from text. Nothing is trimmed and nothing raises."""
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,0)"
 """For integer arithmetic that may leave 64 bits."""
 
 INTEGER = r"\A[+-]?\d+\z"
-_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})?\z"
+_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def parse_integer(text: Column) -> Column:
@@ -17,7 +19,10 @@ def parse_integer(text: Column) -> Column:
 
 def parse_decimal(text: Column, data_type: str) -> Column:
     """A number rounded half up to ``data_type``; null if it is malformed or does not fit."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    # An exact cast would write out every digit that an enormous exponent asks for.
+    size = F.abs(text.try_cast("double"))
+    value = F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e40, text.try_cast(data_type))
+    return F.when(text.rlike(_NUMBER), value)
 
 
 def is_finite(value: Column | str) -> Column:
@@ -28,3 +33,17 @@ def is_finite(value: Column | str) -> Column:
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.nvl(value, F.lit(0))
+
+
+def within_64_bits(rows: DataFrame, totals: Collection[str]) -> DataFrame:
+    """The rows whose ``EXACT`` totals all fit a bigint, with those columns narrowed."""
+    return rows.where(_all_fit(totals)).withColumns({name: F.col(name).try_cast("bigint") for name in totals})
+
+
+def overflowing(rows: DataFrame, totals: Collection[str]) -> DataFrame:
+    """The rows that ``within_64_bits`` leaves out, with their exact totals and a ``reject_reason``."""
+    return rows.where(~_all_fit(totals)).withColumn("reject_reason", F.lit("total_overflow"))
+
+
+def _all_fit(totals: Collection[str]) -> Column:
+    return F.expr(" AND ".join(f"isnull({name}) = isnull(try_cast({name} AS bigint))" for name in totals))

@@ -39,6 +39,10 @@ def test_the_first_applicable_reason_is_given(spark):
         (voice_record(msisdn="", start_time="noon"), "missing_field"),
         (voice_record(call_type=None), "missing_field"),
         (data_record(), "missing_field"),
+        (voice_record(msisdn=[]), "missing_field"),
+        (voice_record(call_duration_sec=True), "bad_count"),
+        (voice_record(start_time=False), "bad_time"),
+        (f"{json.dumps(voice_record())},{json.dumps(voice_record())}]", "bad_json"),
         (voice_record(start_time="2024"), "bad_time"),
         (voice_record(call_type="", up_bytes="another feed's field"), None),
     ]
@@ -60,6 +64,10 @@ def test_tick_rules(spark):
         (tick(spread=None), "missing_field"),
         (tick(timestamp="2024-02-19 09:00:00+02:00"), "bad_time"),
         (tick(pair_name="ELEVENCHARS"), "bad_pair"),
+        *((tick(pair_name=name), "bad_pair") for name in (True, [], {"a": 1})),
+        *((tick(pair_name=name), None) for name in ("true", "[]", 1.5)),
+        (tick(spread="1e-99999999999"), None),
+        (tick(spread="1e99999999999"), "bad_price"),
         (tick(ask_price=10_000), "bad_price"),
         (tick(ask_price=True), "bad_price"),
     ]
@@ -73,6 +81,21 @@ def test_prices_are_rounded_before_the_mid_is_taken(spark):
     assert rows_of(mid_prices(ticks).select("price")) == [(1.0000005,)]
 
 
+def test_bare_numbers_are_read_as_written(spark):
+    text = """{"timestamp": "2024-02-19", "pair_name": 1.50, "bid_price": 1.00000049999999999999,
+               "ask_price": 1e3, "spread": "5e-00001"}"""
+    ticks = valid_ticks(messages(spark, "tick-data", [text]))
+    assert_rows(ticks.select("pair_name", "bid_price", "ask_price", "spread"), [("1.50", 1, 1000, Decimal("0.5"))])
+
+
+def test_nested_objects_keep_their_last_values_and_only_text_is_text(spark):
+    text = """{"payload": {"op": "d", "op": "c", "source": {"table": "notes", "table": "accounts"},
+               "extra": {"a": 1, "a": 2}, "after": {"account_id": 1, "account_id": 2,
+               "owner_name": {"x": 1}, "email": true, "phone_number": 1.50}}}"""
+    images = row_images(valid_changes(messages(spark, "crm.accounts", [text])), ACCOUNTS)
+    assert_rows(images.select(*ACCOUNTS.schema), [(2, None, None, "1.50", None)])
+
+
 def test_change_envelopes(spark):
     row = {"account_id": "7", "owner_name": "Ana", "email": None, "modified_ts": 5}
     renamed = {"account_id": 7, "owner_name": "Ann", "phone_number": 100, "modified_ts": 5, "note": 1}

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cellmeter.functions.fields import csv_records, csv_values, with_json_fields
+from cellmeter.functions.fields import csv_records, csv_values, json_text, with_json_fields
 from cellmeter.functions.numbers import is_finite, parse_decimal, parse_integer
 from cellmeter.functions.tariffs import BILLING_TARIFF, LIVE_TARIFF, Tariff
 from cellmeter.functions.times import parse_compact_time, parse_iso_time, window_start
@@ -68,7 +68,8 @@ def test_decimals_round_half_up_and_must_fit(spark):
         "-1.0000005": Decimal("-1.000001"),
         "1.0E-5": Decimal("0.00001"),
         "9999.9999994": Decimal("9999.999999"),
-        **dict.fromkeys(["9999.9999995", "1,5", "NaN", " 1", "1e-999999999"]),
+        "1e-999999999": Decimal(0),
+        **dict.fromkeys(["9999.9999995", "1,5", "NaN", " 1", "1e999999999"]),
     }
     assert_maps(spark, "string", lambda text: parse_decimal(text, "decimal(10,6)"), cases)
 
@@ -103,14 +104,20 @@ def test_exact_units_agree_with_costs_for_any_tariff(spark):
 def test_json_must_be_exactly_one_strict_object(spark):
     broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}]', '{"a":1},{"a":2}']
     broken += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '"{}"']
+    broken += ['{"a":1},{"a":2}]', '{"a":1},{"":"end"}]', '{"a":1},null]', "{1:2}", '{"a":1.}', '{"a":-}']
     cases = {
         "{}": "{}",
+        '{"a":1.50,"b":1e3,"c":-0,"d":1e999}': '{"a":"1.50","b":"1e3","c":"-0","d":"1e999"}',
+        '{"a":true,"b":[1,{"c":2}],"d":"true","e":"#[]"}': '{"a":null,"b":null,"d":"true","e":"#[]"}',
+        r'{"x\":1" : "\\", "y":"\": 2"}': r'{"x\":1":"\\","y":"\": 2"}',
+        '{"a":[' + '"b",' * 50_000 + '1],"c":"' + "\\n" * 50_000 + '"}': '{"a":null,"c":"' + "\\n" * 50_000 + '"}',
         ' {"a": 1, "b": "1", "c": null} ': '{"a":"1","b":"1","c":null}',
         '{"a":1,"b":2,"a":null}': '{"a":null,"b":"2"}',
         **dict.fromkeys(broken),
     }
     parsed = with_json_fields(table(spark, {"text": "string"}, zip(cases)), "text")
-    assert_rows(parsed.select("text", F.to_json("fields")), cases.items())
+    texts = F.expr(f"transform_values(fields, (name, value) -> {json_text('value')})")
+    assert_rows(parsed.select("text", F.to_json(texts)), cases.items())
 
 
 def test_csv_is_split_like_pythons_reader(spark):

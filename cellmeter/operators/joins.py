@@ -37,11 +37,11 @@ def fan_out_join(
     crowded = aggregate(right, keys, _salts=f"ceil(count(*) / {rows_per_salt})").where("_salts > 1")
     dealt = skewed_join(right, crowded, keys, "left")
     dealt = dealt.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
-    salts = dealt.where("_salts > 1").select(*keys, "_salt").distinct()
+    salts = aggregate(dealt.where("_salts > 1"), keys, _used="collect_set(_salt)")
     salted = [*keys, "_salt"]
     repeated = (
-        left.join(salts, list(keys), "left")
-        .fillna({"_salt": 0})
+        skewed_join(checkpoint(left), salts, keys, "left")
+        .selectExpr("* EXCEPT (_used)", "explode(nvl(_used, array(0L))) AS _salt")
         .repartition(shuffle_partitions(left.sparkSession), *salted)
     )
     return repeated.join(dealt.drop("_salts"), salted, how).drop("_salt")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cellmeter.session import shuffle_partitions
 
+_WAVES = 4
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; columns that a table lacks are null."""
@@ -28,9 +30,11 @@ def sketch(rows: DataFrame, keys: Sequence[Column | str], **measures: str) -> Da
     """``aggregate`` for a few large sketches.
 
     A key's sketches from all map tasks meet in one task, so their number is tied to the size of the
-    cluster rather than to that of the input.
+    cluster rather than to that of the input: a few tasks for every core.
     """
-    return aggregate(rows.coalesce(shuffle_partitions(rows.sparkSession)), keys, **measures)
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), _WAVES * spark.sparkContext.defaultParallelism)
+    return aggregate(rows.coalesce(tasks), keys, **measures)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

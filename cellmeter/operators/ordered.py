@@ -34,8 +34,8 @@ def split_hot_keys(
 ) -> DataFrame:
     """Add ``SLICE``, cutting keys with more than a fair share of the rows along ``position``.
 
-    Rows at one position cannot be cut apart. If they would fill a task, and only then, rows that are
-    equal but for their ``sums`` columns are merged by adding those up; the calculation that follows
+    Rows at one position cannot be cut apart. If they would fill a task, and only then, hot rows that
+    are equal but for their ``sums`` columns are merged by adding those up; the calculation that follows
     must give the same either way. This samples ``rows`` at once, so pass a scan or a checkpoint.
     """
     return split_keys(rows, HotKeys.find(rows, keys, position), sums)
@@ -45,7 +45,9 @@ def split_keys(rows: DataFrame, hot: HotKeys, sums: Sequence[str] = ()) -> DataF
     """``split_hot_keys`` for keys that have been found already."""
     if hot.has_pile:
         others = [name for name in rows.columns if name not in sums]
-        rows = aggregate(rows, others, **{name: f"sum({name})" for name in sums}) if sums else rows.distinct()
+        piled, totals = rows.where(hot.is_hot()), {name: f"sum({name})" for name in sums}
+        merged = aggregate(piled, others, **totals) if sums else piled.distinct()
+        rows = rows.where(~hot.is_hot()).unionByName(merged)
     if not hot.cuts:
         return rows.withColumn(SLICE, F.lit(None))
     located = rows.withColumn("_position", F.expr(f"nvl(double({hot.position}), double('-inf'))"))

@@ -48,7 +48,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         .select(*pair)
         .distinct()
     )
-    common = candidates.join(ranked.selectExpr("owner AS small_owner", "item"), "small_owner").join(
+    small_items = ranked.selectExpr("owner AS small_owner", "item")
+    common = skewed_join(checkpoint(candidates), small_items, ["small_owner"]).join(
         ranked.selectExpr("owner AS large_owner", "item"), ["large_owner", "item"], "left_semi"
     )
     return (

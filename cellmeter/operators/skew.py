@@ -80,7 +80,8 @@ class HotKeys:
         if not self.hashes:
             return rows.join(lookup, list(self.keys), how)
         parts = F.when(self.is_hot(), self.parts).otherwise(1)
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(*hashable), parts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 

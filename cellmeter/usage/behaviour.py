@@ -9,7 +9,7 @@ from cellmeter.feeds.deliveries import MESSAGE_ID
 from cellmeter.functions.numbers import EXACT
 from cellmeter.operators.keyed import aggregate, sketch, stack, top_per_key
 from cellmeter.operators.ordered import running, split_keys
-from cellmeter.operators.skew import HotKeys
+from cellmeter.operators.skew import HotKeys, skewed_join
 from cellmeter.sources.workspace import checkpoint
 from cellmeter.usage.quality import MEASURE
 
@@ -81,13 +81,12 @@ def around_new_devices(
     usage costs their sum rather than their product.
     """
     numbers = accounts.selectExpr("account_id", "nullif(phone_number, '') AS msisdn")
-    added = checkpoint(
+    registrations = checkpoint(
         device_images.where("cdc_operation = 'c'")
         .selectExpr(*MESSAGE_ID, "device_id", "device_type", "broker_ts AS added_at", "account_id")
         .distinct()
-        .join(numbers, "account_id", "left")
-        .drop("account_id")
     )
+    added = checkpoint(skewed_join(registrations, numbers, ["account_id"], "left").drop("account_id"))
     edges = (
         added.where("msisdn IS NOT NULL")
         .selectExpr(*MESSAGE_ID, "msisdn", "added_at", "explode(array(-1, 0, 1)) AS side")

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from cellmeter import catalog
+from cellmeter.operators.joins import fan_out_join
+from cellmeter.operators.ordered import split_hot_keys
+from cellmeter.session import overriding
 
 QUERIES = catalog.queries()
 
@@ -49,8 +52,33 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, name):
     assert "row_number(), 10, Partial" in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["daily_usage", "rated_usage_records", "addresses_last_image"])
-def test_messages_are_parsed_once_and_without_python(plan_of, name):
+@pytest.mark.parametrize(
+    ("name", "objects"), [("daily_usage", 1), ("rated_usage_records", 1), ("addresses_last_image", 5)]
+)
+def test_each_object_of_a_message_is_parsed_once_and_without_python(plan_of, name, objects):
     plan = plan_of(name)
-    assert plan.count("from_json(") == 1
+    assert plan.count("regexp_replace(msg_value") == 1
+    assert plan.count("from_json(") == objects
     assert "Python" not in plan
+
+
+def plan_text(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def skewed(spark, split_small_keys):
+    """A third of the rows are copies under one key."""
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield spark.range(300).selectExpr("IF(id % 3 = 0, 0, id) AS key", "IF(id % 3 = 0, 0, id) AS position")
+
+
+def test_a_fan_out_never_shuffles_its_left_rows_by_the_bare_key(skewed):
+    joined = fan_out_join(skewed, skewed.selectExpr("key", "position AS item"), ["key"], "item", rows_per_salt=5)
+    assert re.findall(r"SortMergeJoin \[(.*?)\]", re.sub(r"#\d+L?", "", plan_text(joined))) == ["key, _salt"] * 4
+
+
+def test_only_a_piled_keys_rows_are_regrouped(skewed):
+    passed_on, regrouped = plan_text(split_hot_keys(skewed, ["key"], "position")).split("Exchange")
+    assert "Filter NOT (xxhash64" in passed_on
+    assert "Filter (xxhash64" in regrouped

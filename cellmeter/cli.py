@@ -13,6 +13,7 @@ from cellmeter.schemas import MissingColumnsError
 from cellmeter.session import build_session
 from cellmeter.settings import SettingsError, assignments, load_settings, parse_value
 from cellmeter.sources.store import Store
+from cellmeter.usage.reports import BadRequestError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except (SettingsError, MissingColumnsError) as error:
+    except (SettingsError, MissingColumnsError, BadRequestError) as error:
         raise SystemExit(f"cellmeter: {error}") from error
 
 
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
     obsolete = commands.add_parser("obsolete", help="list the paths that a job's tables no longer need")
     obsolete.add_argument("output_path", help="output folder of a stopped streaming or merging job")
+    obsolete.add_argument("--keep-versions", type=int, default=100, help="versions to leave readable")
     obsolete.set_defaults(action=_obsolete, name="obsolete")
 
     for command in (run, query, obsolete):
@@ -65,7 +67,10 @@ def _list(_options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.name]
     settings = load_settings(job.Settings, options.config, options.name, options.set)
-    job.run(_session(options), settings)
+    result = job.run(_session(options), settings)
+    if getattr(job, "SHOWS_RESULT", False):
+        for line in result.toJSON().toLocalIterator():
+            print(line)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -79,7 +84,7 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _obsolete(options: argparse.Namespace) -> None:
-    for path in Store(_session(options), options.output_path).obsolete_paths():
+    for path in Store(_session(options), options.output_path, max(1, options.keep_versions)).obsolete_paths():
         print(path)
 
 

@@ -4,13 +4,17 @@ A broker may deliver a message more than once, and out of order. Topic, partitio
 the message; equal content under another offset is another message.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.feeds.quarantine import REJECTS, quarantined, without_valid_text
 from cellmeter.operators.keyed import aggregate
 from cellmeter.operators.ordered import before_row, running, split_hot_keys, with_previous
 from cellmeter.operators.skew import HotKeys
 from cellmeter.sources.store import Table, Update
+from cellmeter.sources.workspace import filled
 
 PARTITION = ["topic", "partition_no"]
 MESSAGE_ID = [*PARTITION, "msg_offset"]
@@ -23,6 +27,7 @@ SEEN_OFFSETS = Table(
     "seen_offsets",
     {"topic": "string", "partition_no": "int", "word_no": "bigint", "bits": "bigint"},
     partition="shiftright(word_no, 20)",
+    combine=lambda words: aggregate(words, _WORD, bits="bit_or(bits)"),
 )
 """One bit per message ever taken, in words of 64 offsets.
 
@@ -47,20 +52,29 @@ def take_unseen(update: Update, deliveries: DataFrame) -> DataFrame:
     words = aggregate(
         deliveries.withColumn("word_no", F.expr(_WORD_NO)), _WORD, bits=f"bit_or({_BIT})"
     )
-    update.merge(
-        SEEN_OFFSETS,
-        update.cache(words),
-        lambda stored, new: aggregate(stored.unionByName(new), _WORD, bits="bit_or(bits)"),
-    )
+    update.add(SEEN_OFFSETS, update.cache(words))
+    seen = update.store.read(SEEN_OFFSETS, update.store.touched(SEEN_OFFSETS, words), words.select(*_WORD))
     return (
         first_deliveries(deliveries)
         .withColumn("word_no", F.expr(_WORD_NO))
-        .join(update.store.read_near(SEEN_OFFSETS, words), _WORD, "left")
+        .join(seen, _WORD, "left")
         .where(f"nvl(bits, 0) & {_BIT} = 0")
         .drop("word_no", "bits")
     )
 
 
+def receive(
+    update: Update, batch: DataFrame, decode: Callable[[DataFrame], DataFrame], unused: Sequence[str] = ()
+) -> DataFrame:
+    """Decode the messages of a load that are not redeliveries, and quarantine the invalid ones.
+
+    The result is cached, without the ``unused`` columns.
+    """
+    decoded = update.cache(without_valid_text(decode(take_unseen(update, batch))).drop(*unused))
+    update.append(REJECTS, quarantined(decoded))
+    return filled(decoded)
+
+
 def high_water_verdicts(deliveries: DataFrame) -> DataFrame:
     """What a consumer that skips every offset not above the highest seen would do to each delivery.
 

@@ -13,11 +13,15 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": MESSAGE_TIME_FO
 
 
 def file_record_messages(records: DataFrame) -> DataFrame:
-    """Keyless messages holding landed records as they stood in their file, which is named too."""
+    """Keyless messages holding landed records as they stood in their file, which is named too.
+
+    Each brings its own offset: its ``record_no`` after the ``first_offset`` of its part of the file.
+    """
     return records.selectExpr(
         "concat('cdr-', feed) AS topic",
         "string(NULL) AS msg_key",
         "to_json(fields) AS msg_value",
+        "first_offset + record_no AS msg_offset",
         "file_name",
     )
 

@@ -6,6 +6,8 @@ both the job and the quarantine from which messages are repaired and replayed.
 
 from pyspark.sql import DataFrame
 
+from cellmeter.sources.store import Log
+
 QUARANTINE = {
     "topic": "string",
     "partition_no": "int",
@@ -13,6 +15,7 @@ QUARANTINE = {
     "reject_reason": "string",
     "msg_value": "string",
 }
+REJECTS = Log("quarantine", QUARANTINE)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -1,34 +1,39 @@
 """Extend a stored hourly bill with new hours, carrying each subscriber's balance forward.
 
-Billed hours are final: usage that arrives for one of them needs a full ``hourly_billing`` run.
+Billed hours are final. Usage for one of them that turns up in a new input file is posted to the
+``adjustments`` table instead, and counts towards the balance before the new hours.
 """
 
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellmeter.billing.hourly import continue_bill
+from cellmeter.billing.balances import post
+from cellmeter.billing.hourly import hourly_charges
 from cellmeter.functions.tariffs import BILLING_TARIFF, Tariff
 from cellmeter.functions.times import HOUR
 from cellmeter.schemas import METERED_USAGE
 from cellmeter.settings import BatchSettings
-from cellmeter.sources.store import Store, Table
+from cellmeter.sources.landing import names_table
+from cellmeter.sources.store import Log, Store, Table
 from cellmeter.sources.tables import read_parquet
 
-BILL = Table(
-    "hourly_bill",
-    {
-        "msisdn": "string",
-        "hour_start": "timestamp",
-        "hour_cost_zar": "double",
-        "hour_voice_seconds": "bigint",
-        "hour_data_bytes": "bigint",
-        "opening_balance_zar": "double",
-        "running_balance_zar": "double",
-    },
-    partition="date(hour_start)",
-)
+_ENTRY = {
+    "msisdn": "string",
+    "hour_start": "timestamp",
+    "hour_cost_zar": "double",
+    "hour_voice_seconds": "bigint",
+    "hour_data_bytes": "bigint",
+    "opening_balance_zar": "double",
+    "running_balance_zar": "double",
+}
+BILL = Log("hourly_bill", {**_ENTRY, "bill_date": "date"}, partition_by=("bill_date",))
+ADJUSTMENTS = Log("adjustments", {**_ENTRY, "posted_at": "timestamp"})
+CLOSINGS = Table("closings", {"closed_until": "bigint"})
+"""The end of each run's last billed hour, in epoch seconds."""
+INPUT_FILES = Table("input_files", {"file_name": "string"})
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -36,23 +41,48 @@ class Settings(BatchSettings):
     """Hours that have ended by ``until``, a date or a time, are billed; with ``None``, all hours.
 
     The default is now, so that a record dated in the future cannot close the hours before it.
+    ``input_path`` only gains files. If billed ones are gone, the input may have been rewritten and
+    would be billed twice, so the job stops unless ``input_expires`` says that old files are removed.
     """
 
     until: date | None = field(default_factory=lambda: datetime.now(UTC))
+    input_expires: bool = False
     tariff: Tariff = BILLING_TARIFF
 
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Add the hours after the last stored one, and return the whole bill."""
-    store = Store(spark, settings.output_path)
-    usage = read_parquet(spark, settings.input_path, METERED_USAGE).dropna(subset=["msisdn", "event_ts"])
-    last_day = store.read(BILL, store.partitions(BILL)[-1:])
-    (last_billed,) = last_day.selectExpr("unix_seconds(max(hour_start))").first()
-    if last_billed is not None:
-        usage = usage.where(f"event_ts >= timestamp_seconds({last_billed + HOUR})")
+    """Add the hours after the last stored one, post late usage, and return the whole bill."""
+    store, tariff = Store(spark, settings.output_path), settings.tariff
+    usage = read_parquet(spark, settings.input_path, METERED_USAGE)
+    new_files = _new_files(usage, store.read(INPUT_FILES), settings)
+    (closed_until,) = store.read(CLOSINGS).selectExpr("max(closed_until)").first()
+    due, is_late = usage, F.lit(False)
     if settings.until:
-        usage = usage.where(f"event_ts < date_trunc('hour', TIMESTAMP '{settings.until}')")
+        due = usage.where(f"event_ts < date_trunc('hour', TIMESTAMP '{settings.until}')")
+    if closed_until is not None:
+        closed = F.timestamp_seconds(F.lit(closed_until))
+        late = usage.where(_canonical("_metadata.file_path").isin(new_files) & (usage.event_ts < closed))
+        due, is_late = due.where(due.event_ts >= closed).unionByName(late), F.col("hour_start") < closed
+
+    charges = hourly_charges(due.dropna(subset=["msisdn", "event_ts"]), tariff)
     with store.update() as update:
-        new_hours = update.cache(continue_bill(store.read(BILL), usage, settings.tariff))
-        update.merge(BILL, new_hours, lambda old, new: old.unionByName(new))
-    return store.read(BILL)
+        units = tariff.units("hour_voice_seconds", "hour_data_bytes")
+        entries = post(update, charges.withColumn("units", units), tariff)
+        update.append(BILL, entries.where(~is_late).withColumn("bill_date", F.to_date("hour_start")))
+        update.append(ADJUSTMENTS, entries.where(is_late).withColumn("posted_at", F.current_timestamp()))
+        update.add(CLOSINGS, entries.selectExpr(f"unix_seconds(max(hour_start)) + {HOUR} AS closed_until"))
+        update.add(INPUT_FILES, names_table(spark, new_files))
+    return store.read_log(BILL).drop("bill_date")
+
+
+def _new_files(usage: DataFrame, known: DataFrame, settings: Settings) -> list[str]:
+    present = names_table(usage.sparkSession, usage.inputFiles())
+    present = present.select(_canonical("file_name").alias("file_name"))
+    if not settings.input_expires and not known.join(present, "file_name", "left_anti").isEmpty():
+        raise ValueError(f"files that were billed are gone from {settings.input_path}")
+    return [name for (name,) in present.join(known, "file_name", "left_anti").collect()]
+
+
+def _canonical(uri: str) -> Column:
+    """Spark spells a file without a host in two ways."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))

@@ -1,11 +1,10 @@
 """Merge received usage messages into the daily usage table, however late they are."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.feeds.deliveries import take_unseen
+from cellmeter.feeds.deliveries import receive
 from cellmeter.feeds.quarantine import accepted
 from cellmeter.feeds.records import decode_messages
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
@@ -14,7 +13,7 @@ from cellmeter.settings import BatchSettings
 from cellmeter.sources.store import Store
 from cellmeter.sources.tables import read_parquet
 from cellmeter.sources.topics import read_messages
-from cellmeter.usage.daily import DAILY_TABLE, add_to_stored, daily_totals
+from cellmeter.usage.daily import DAILY_TABLE, export_layer, read_daily, usage_layer
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -26,14 +25,13 @@ class Settings(BatchSettings):
 
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Add the messages that the table has not had yet, and return the table."""
+    """Add the messages that the table has not had yet, quarantine invalid ones, and return the table."""
     store = Store(spark, settings.output_path)
     if settings.initial_path and not store.exists():
         initial = read_parquet(spark, settings.initial_path, DAILY_USAGE)
         with store.update() as update:
-            update.replace(DAILY_TABLE, initial.selectExpr("*", "'unchanged' AS merge_action"))
+            update.replace(DAILY_TABLE, export_layer(initial))
     with store.update() as update:
-        messages = take_unseen(update, read_messages(spark, settings.input_path))
-        totals = update.cache(daily_totals(accepted(decode_messages(messages))))
-        update.merge(DAILY_TABLE, totals, partial(add_to_stored, tariff=settings.tariff))
-    return store.read(DAILY_TABLE)
+        decoded = receive(update, read_messages(spark, settings.input_path), decode_messages, ["fields"])
+        update.add(DAILY_TABLE, usage_layer(accepted(decoded), settings.tariff))
+    return read_daily(store)

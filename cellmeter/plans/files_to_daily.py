@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.feeds.quarantine import accepted, rejected
 from cellmeter.feeds.records import decode_records
+from cellmeter.functions.numbers import overflowing, within_64_bits
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
-from cellmeter.sources.landing import file_records, read_landing, tuned_for_small_files
+from cellmeter.sources.landing import Landing, file_records
 from cellmeter.sources.tables import replace_all
 from cellmeter.sources.workspace import cached
-from cellmeter.usage.daily import daily_totals, priced
+from cellmeter.usage.daily import TOTALS, daily_totals, priced
 
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """``output_path`` gets the folders ``daily_usage`` and ``quarantine``."""
+    """``output_path`` gets the folders ``daily_usage``, ``quarantine`` and ``overflows``."""
 
     landing_path: str
     output_path: str
@@ -23,14 +24,15 @@ class Settings:
 
 
 def run(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
-    """Replace both tables and return them by name."""
-    records = decode_records(file_records(read_landing(spark, settings.landing_path))).selectExpr(
+    """Replace the tables and return them by name."""
+    landing = Landing(spark, settings.landing_path)
+    records = decode_records(file_records(landing.read(landing.files()))).selectExpr(
         "* EXCEPT (fields)", "IF(reject_reason IS NULL, NULL, to_json(fields)) AS record"
     )
-    with tuned_for_small_files(spark), cached(records):
-        daily = priced(daily_totals(accepted(records)), settings.tariff)
+    with cached(records), cached(priced(daily_totals(accepted(records)), settings.tariff)) as daily:
         return replace_all(
             settings.output_path,
-            daily_usage=daily.selectExpr("*", "current_timestamp() AS last_updated"),
+            daily_usage=within_64_bits(daily, TOTALS).selectExpr("*", "current_timestamp() AS last_updated"),
+            overflows=overflowing(daily, TOTALS),
             quarantine=rejected(records).select("file_name", "reject_reason", "record"),
         )

@@ -1,14 +1,15 @@
 """Validate a table of usage requests and answer each with a JSON document."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.schemas import DAILY_USAGE, USAGE_REQUESTS
 from cellmeter.sources.store import Store
 from cellmeter.sources.tables import read_parquet, replace_parquet
-from cellmeter.usage.daily import DAILY_TABLE
-from cellmeter.usage.reports import answer_requests, response_document
+from cellmeter.usage.daily import DAILY_TABLE, read_daily
+from cellmeter.usage.reports import answer_requests, requested_periods, response_document
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -23,10 +24,17 @@ class Settings:
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Replace the table of answers, with each one's JSON body in ``document``, and return it."""
     requests = read_parquet(spark, settings.requests_path, USAGE_REQUESTS)
-    store = Store(spark, settings.daily_path)
-    if store.exists():
-        daily = store.read(DAILY_TABLE)
-    else:
-        daily = read_parquet(spark, settings.daily_path, DAILY_USAGE)
+    daily = _read_periods(spark, settings.daily_path, requested_periods(requests))
     answers = answer_requests(requests, daily).withColumn("document", response_document())
     return replace_parquet(answers, settings.output_path)
+
+
+def _read_periods(spark: SparkSession, path: str, periods: list[tuple[date, date]]) -> DataFrame:
+    """Daily usage of the requested dates only, so that no other folder or row group is opened."""
+    store = Store(spark, path)
+    with store.snapshot():
+        if store.exists():
+            stored = store.partitions(DAILY_TABLE)
+            return read_daily(store, {day for a, b in periods for day in stored if str(a) <= day <= str(b)})
+    wanted = " OR ".join(f"usage_date BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in periods)
+    return read_parquet(spark, path, DAILY_USAGE).where(wanted or "false")

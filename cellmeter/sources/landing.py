@@ -1,89 +1,121 @@
 """The landing folder, into which network elements drop their call records as CSV files.
 
-Headers differ from file to file, while Spark's CSV source applies one schema by position to all
-of them. So files are read whole and each is split by its own header, in Spark expressions.
+Spark's file sources hide names that begin with ``_`` or ``.``, read ``[`` and ``{`` as patterns and
+fail on ``:``, and its CSV source cannot follow a header that differs from file to file. So the folder
+is listed literally and executors open the files through Arrow's file systems (a mounted disk, HDFS,
+S3, GCS or Azure). Each text is then split by its own header, in Spark expressions.
 """
 
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.fields import csv_records, csv_values, named_values, with_parsed
-from cellmeter.session import overriding, runs_locally, shuffle_partitions, use_utc
-from cellmeter.sources.topics import KEEP_FILE_NAMES
-
-# Uploads in progress have other endings, such as .csv.tmp.
-_FINISHED_FILES = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "pathGlobFilter": "*.csv",
-}
-
-
-def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Settings for the duration of a job that reads the folder.
-
-    Left alone, Spark packs only 32 small files into a task, and looks up a micro-batch's files with
-    one task each, even on a single machine, where asking directly is many times faster.
-    """
-    listing = "spark.sql.sources.parallelPartitionDiscovery"
-    settings = {
-        "spark.sql.files.openCostInBytes": 256 * 1024,
-        f"{listing}.parallelism": shuffle_partitions(spark),
-    }
-    if runs_locally(spark):
-        settings[f"{listing}.threshold"] = 2**31 - 1
-    return overriding(spark, settings)
-
-
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The folder's ``.csv`` files as ``file_name, file_bytes, file_text``."""
-    use_utc(spark)
-    return _named(spark.read.load(path, **_FINISHED_FILES))
+from cellmeter.functions.fields import CSV_VALUES, csv_records, csv_values, named_values, with_parsed
+from cellmeter.session import use_utc
+from cellmeter.sources.files import Folder
 
+PART_BYTES = 4 << 20
 
-def watch_landing(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
-    """``read_landing`` as a stream that gives each file name once."""
-    use_utc(spark)
-    return _named(spark.readStream.load(path, **KEEP_FILE_NAMES, **_FINISHED_FILES, **options))
-
-
-def file_records(files: DataFrame, large_file_bytes: int = 4 * 1024**2) -> DataFrame:
-    """Every record of the ``.csv`` files, as ``file_name, feed, fields``.
-
-    A file belongs to the voice feed if its name says so in any case, else to the data feed. Quoted
-    values may hold line breaks, so one task has to find a file's records; those of large files are
-    then dealt out to all tasks for everything else.
+# Uploads in progress have other endings, such as .csv.tmp.
+_FINISHED = ".csv"
+_TASK_BYTES = 64 << 20
+_COST_OF_OPENING = 128 << 10
+_LINE = rf"{CSV_VALUES}\r?\n".encode()
+_HEADER = re.compile(rb"(?:\r?\n)*+" + _LINE)
+_WHOLE_LINES = re.compile(rb"(?:%b)*+" % _LINE)
+
+
+class Landing:
+    """One flat folder of files that do not change once they have their final name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        use_utc(spark)
+        self._spark = spark
+        scheme, host, self._path = re.fullmatch("(?s)([^:]+):(?://([^/]*))?(.*)", Folder(spark, path).path).groups("")
+        self._file_system = f"{scheme.replace('s3a', 's3')}://{host}/"
+
+    def files(self) -> dict[str, int]:
+        """The size in bytes of each ``.csv`` file, by name."""
+        files, root = FileSystem.from_uri(self._file_system)
+        listed = files.get_file_info(FileSelector(root.rstrip("/") + self._path))
+        return {file.base_name: file.size for file in listed if file.is_file and file.path.endswith(_FINISHED)}
+
+    def read(self, sizes: Mapping[str, int], part_bytes: int = PART_BYTES) -> DataFrame:
+        """Some of the ``files`` as ``file_name, part_no, file_text``.
+
+        A large file comes in parts of whole records, each under the file's header.
+        """
+        file_system, path = self._file_system, self._path
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(file_system)
+            parts, held = [], 0
+            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+                with files.open_input_stream(f"{root.rstrip('/')}{path}/{name}", compression=None) as stream:
+                    for part_no, text in enumerate(_parts(stream, part_bytes)):
+                        parts.append({"file_name": name, "part_no": part_no, "file_text": text})
+                        held += len(text) + _COST_OF_OPENING
+                        if held >= 4 * PART_BYTES:
+                            yield pa.RecordBatch.from_pylist(parts)
+                            parts, held = [], 0
+            if parts:
+                yield pa.RecordBatch.from_pylist(parts)
+
+        names = names_table(self._spark, sizes)
+        tasks = (sum(sizes.values()) + _COST_OF_OPENING * len(sizes)) // _TASK_BYTES
+        if tasks > self._spark.sparkContext.defaultParallelism:
+            names = names.repartition(tasks, "file_name")
+        texts = names.mapInArrow(read_files, "file_name string, part_no bigint, file_text binary")
+        return texts.withColumn("file_text", F.col("file_text").cast("string"))
+
+
+def names_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """The names of some files, in column ``file_name``."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """Replace ``file_text`` of the ``.csv`` files by ``feed``, ``header`` and an array of ``records``.
+
+    A file belongs to the voice feed if its name says so in any case, else to the data feed.
     """
-    files = files.where("endswith(file_name, '.csv')")
-    size = F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("file_text")
-    small = _record_texts(files.where(size <= large_file_bytes))
-    large = _record_texts(files.where(size > large_file_bytes))
+    lines = with_parsed(files.where(files.file_name.endswith(_FINISHED)), {"lines": csv_records("file_text")})
+    return lines.withColumns(
+        {
+            "feed": F.expr("IF(contains(lower(file_name), 'voice'), 'voice', 'data')"),
+            "header": csv_values(F.get("lines", 0)),
+            "records": F.expr("slice(lines, 2, size(lines))"),
+        }
+    ).drop("file_text", "lines")
+
+
+def records_of(split: DataFrame) -> DataFrame:
+    """One row per record of ``split_files``, with its ``fields`` and its ``record_no`` in the part."""
     return (
-        small.unionByName(large.hint("rebalance"))
+        split.selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_no, record)")
         .withColumn("cells", csv_values(F.col("record")))
-        .select("file_name", "feed", named_values("header", "cells").alias("fields"))
+        .withColumn("fields", named_values("header", "cells"))
+        .drop("header", "record", "cells")
     )
 
 
-def _record_texts(files: DataFrame) -> DataFrame:
-    split = with_parsed(files, {"records": csv_records("file_text")}).where("size(records) > 1")
-    headed = split.select(
-        "file_name",
-        F.expr("IF(contains(lower(file_name), 'voice'), 'voice', 'data') AS feed"),
-        csv_values(F.col("records")[0]).alias("header"),
-        "records",
-    )
-    return headed.selectExpr(
-        "* EXCEPT (records)", "explode(slice(records, 2, size(records))) AS record"
-    )
+def file_records(files: DataFrame) -> DataFrame:
+    """Every record of the ``.csv`` rows among ``file_name, file_text``, as ``file_name, feed, fields``."""
+    return records_of(split_files(files)).select("file_name", "feed", "fields")
 
 
-def _named(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "_metadata.file_size AS file_bytes",
-        "string(content) AS file_text",
-    )
+def _parts(stream: BinaryIO, part_bytes: int) -> Iterator[bytes]:
+    """Quoted values may hold line breaks, so cuts are found by reading records from the start."""
+    text = stream.read(part_bytes)
+    while more := stream.read(part_bytes):
+        if header := _HEADER.match(text):
+            cut = _WHOLE_LINES.match(text).end()
+            yield text[:cut]
+            text = header[0] + text[cut:]
+        text += more
+    yield text

@@ -1,17 +1,23 @@
 """Tables that jobs update in place, on plain Parquet.
 
-Parquet cannot change a row, and overwriting a dataset that is being read loses it. So an update
-writes new copies of only the partitions it touches, and then publishes one small JSON file naming
-the current copy of every partition. Readers see all of an update or none of it, across all tables
-of the store, and the same file records which load the update came from. One writer at a time.
+Parquet cannot change a row, and overwriting a dataset that is being read loses it. So an update writes
+only new folders, and then publishes one small JSON file that names the *layers* of every partition.
+Readers see all of an update or none of it, across all tables and logs of the store, and the same file
+records which load the update came from. One writer at a time.
+
+A micro-batch adds a layer of just its own rows, and readers combine the layers of a partition. Every
+``LAYERS_PER_TIER`` layers of one tier are compacted into one of the next, so a row is rewritten only
+logarithmically often and a reader meets few layers.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +28,10 @@ from cellmeter.sources.files import Folder, OwnFolder
 from cellmeter.sources.tables import clustered, no_rows
 from cellmeter.sources.workspace import persisted
 
+LAYERS_PER_TIER = 8
+
 _VERSIONS = "_versions"
+_ATTEMPTS = "_attempts"
 _UNPARTITIONED = "0"
 
 
@@ -31,18 +40,20 @@ class Table:
     """A keyed table.
 
     ``partition`` is SQL over its key columns that gives a date or a small integer, never null.
-    Files are sorted by ``sort_by``, so that lookups on those columns skip row groups.
+    Files are sorted by ``sort_by``, so that lookups on those columns skip row groups. ``combine``
+    reduces rows to one per key, alike in any order and grouping; without it, layers just add rows.
     """
 
     name: str
     schema: Schema
     partition: str = _UNPARTITIONED
     sort_by: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
 class Log:
-    """An append-only table: an ordinary Parquet dataset with a subfolder per load."""
+    """An append-only table: a Parquet dataset with a subfolder per attempt at an update."""
 
     name: str
     schema: Schema
@@ -57,6 +68,19 @@ class Load:
     number: int
 
 
+class _Layer(NamedTuple):
+    partition: str
+    folder: str
+    tier: int
+
+
+class _Written(NamedTuple):
+    table: Table
+    folder: OwnFolder
+    added: Collection[_Layer]
+    replaced: Collection[_Layer]
+
+
 class Store:
     """The tables that one job keeps under ``path``. Absent tables read as empty."""
 
@@ -65,8 +89,8 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._readable_versions = readable_versions
-        self._latest = {"number": 0, "loads": {}, "tables": {}}
-        self._is_updating = False
+        self._latest = {"number": 0, "loads": {}, "tables": {}, "logs": {}, "attempt": 0, "abandoned": []}
+        self._is_pinned = False
         self._last_needed: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
@@ -75,162 +99,200 @@ class Store:
 
     def partitions(self, table: Table) -> list[str]:
         """The values of ``table.partition`` that have rows, as sorted text."""
-        return sorted(self._copies(table))
-
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of a table, or of some of its partitions."""
-        paths = [
-            f"{self.folder.path}/{copy}/partition={partition}"
-            for partition, copy in self._copies(table).items()
-            if partitions is None or partition in partitions
-        ]
-        return self._scan(table.schema, paths)
+        return sorted({layer.partition for layer in self._layers(table)})
+
+    def read(
+        self, table: Table, partitions: Collection[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of a table, or only those in some partitions and with some ``keys``."""
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The partitions of a table in which the keys of ``rows`` would be."""
-        return self.read(table, self.touched(table, rows))
+        def scan(layers: list[_Layer]) -> DataFrame:
+            rows = self._scan_layers(table, layers)
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*table.schema)
+
+        layers = self._layers(table, partitions)
+        depth = Counter(layer.partition for layer in layers)
+        if not table.combine or len(depth) == len(layers):
+            return scan(layers)
+        settled = scan([layer for layer in layers if depth[layer.partition] == 1])
+        combined = table.combine(scan([layer for layer in layers if depth[layer.partition] > 1]))
+        return settled.unionByName(conform(combined, table.schema))
 
     def touched(self, table: Table, rows: DataFrame) -> set[str]:
         """The stored partitions in which the keys of ``rows`` would be."""
-        stored = set(self._copies(table))
+        stored = set(self.partitions(table))
         if not stored:
             return stored
         values = rows.selectExpr(f"string({table.partition})").distinct().collect()
         return stored.intersection(value for (value,) in values)
 
     def read_log(self, log: Log) -> DataFrame:
-        """Everything appended to a log."""
+        """What committed updates have appended to a log."""
+        version = self._current()
         paths = [f"{self.folder.path}/{log.name}"] if self.folder.children(log.name) else []
-        return self._scan(log.schema, paths).select(*log.schema)
+        rows = self._scan({**log.schema, "attempt": "bigint"}, paths)
+        is_committed = (rows.attempt <= version["attempt"]) & ~rows.attempt.isin(version["abandoned"])
+        return rows.where(is_committed).select(*log.schema)
 
-    def sources(self) -> set[str]:
-        """The sources of all loads committed so far."""
-        return set(self._current()["loads"])
+    def loads(self) -> dict[str, int]:
+        """The number of the last load committed from each source."""
+        return dict(self._current()["loads"])
 
     def has(self, load: Load) -> bool:
         """Whether a load has already been committed."""
-        return load.number <= self._current()["loads"].get(load.source, -1)
+        return load.number <= self.loads().get(load.source, -1)
+
+    @contextmanager
+    def snapshot(self) -> Iterator[None]:
+        """Reads inside the block all see one version, whatever a writer commits meanwhile."""
+        self._current()
+        was_pinned, self._is_pinned = self._is_pinned, True
+        try:
+            yield
+        finally:
+            self._is_pinned = was_pinned
 
     @contextmanager
     def update(self, load: Load | None = None) -> Iterator["Update"]:
-        """Collect writes, run them together and publish them, unless anything fails."""
-        version = deepcopy(self._current())
-        version["number"] += 1
-        load = load or Load("batch", version["number"])
-        update = Update(self, load)
-        self._is_updating = True
+        """Collect writes, run them together and publish them, unless anything fails.
+
+        The writes of a load that has been committed before are dropped.
+        """
+        update = Update(self, load, deepcopy(self._current()))
         try:
-            yield update
-            rewrites = [rewrite for rewrite in run_together(self.spark, *update.writes) if rewrite]
+            with self.snapshot():
+                yield update
+                if load and self.has(load):
+                    return
+                written = [result for result in run_together(self.spark, *update.writes) if result]
         finally:
-            self._is_updating = False
             for rows in update.cached:
                 rows.unpersist()
-        version["loads"][load.source] = load.number
-        for rewrite in rewrites:
-            rewrite.record_in(version)
-            self._last_needed[rewrite.copy] = version["number"]
-        self.folder.create_text(_version_file(version["number"]), json.dumps(version))
-        self._expire_copies(version)
+        self._publish(update.version, written)
+        for result in written:
+            self._compact(result.table)
 
     def obsolete_paths(self) -> list[str]:
-        """Old version files, and copies that no recent version names, for a retention job.
+        """Paths and patterns of all that no recent version needs, for a retention job.
 
-        A writer removes only the copies that it made itself, so those of earlier runs collect here.
+        A writer removes only the layers that it made itself, so those of earlier runs collect here.
         Ask while no writer is running: an update in progress is not named by any version yet.
         """
-        versions = self._version_numbers()
+        current, versions = self._current(), self.folder.children(_VERSIONS)
         old, recent = versions[: -self._readable_versions], versions[-self._readable_versions :]
-        needed = set().union(*(_named_copies(self._version(number)) for number in recent))
-        tables = self._current()["tables"]
-        copies = (f"{table}/{copy}" for table in tables for copy in self.folder.children(table))
-        obsolete = [_version_file(number) for number in old] + sorted(set(copies) - needed)
+        needed = set().union(*(_named_folders(self._version(f"{_VERSIONS}/{name}")) for name in recent))
+        folders = (f"{table}/{name}" for table in current["tables"] for name in self.folder.children(table))
+        obsolete = [f"{_VERSIONS}/{name}" for name in old] + sorted(set(folders) - needed)
+        obsolete += [f"{_ATTEMPTS}/{n}" for n in self.folder.children(_ATTEMPTS) if int(n) < current["attempt"]]
+        for log, depth in current["logs"].items():
+            obsolete += [f"{log}{'/*' * depth}/attempt={number}" for number in current["abandoned"]]
         return [f"{self.folder.path}/{name}" for name in obsolete]
 
     def _current(self) -> dict:
         """The latest version. Versions are numbered without holes, so only the first look lists them."""
-        if self._is_updating:
+        if self._is_pinned:
             return self._latest
         number = self._latest["number"]
         if not self.folder.exists(_version_file(number)):
-            number = max(self._version_numbers(), default=0)
+            number = max((int(name.removesuffix(".json")) for name in self.folder.children(_VERSIONS)), default=0)
         while self.folder.exists(_version_file(number + 1)):
             number += 1
         if number != self._latest["number"]:
-            self._latest = self._version(number)
+            self._latest = self._version(_version_file(number))
         return self._latest
 
-    def _version_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self.folder.children(_VERSIONS)]
-
-    def _version(self, number: int) -> dict:
-        return json.loads(self.folder.read_text(_version_file(number)))
+    def _version(self, file: str) -> dict:
+        return json.loads(self.folder.read_text(file))
 
-    def _copies(self, table: Table) -> dict[str, str]:
+    def _layers(self, table: Table, partitions: Collection[str] | None = None) -> list[_Layer]:
         entry = self._current()["tables"].get(table.name)
         if entry and entry["partition"] != table.partition:
             raise ValueError(f"table {table.name} is partitioned by {entry['partition']}")
-        return entry["copies"] if entry else {}
+        layers = map(_Layer._make, entry["layers"] if entry else ())
+        return [layer for layer in layers if partitions is None or layer.partition in partitions]
+
+    def _scan_layers(self, table: Table, layers: list[_Layer]) -> DataFrame:
+        paths = [f"{self.folder.path}/{layer.folder}/partition={layer.partition}" for layer in layers]
+        return self._scan(table.schema, paths)
 
     def _scan(self, schema: Schema, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).parquet(*paths)
 
-    def _expire_copies(self, version: dict) -> None:
-        """Remove copies written through this object that no recent version names."""
-        needed = _named_copies(version)
-        for copy, last_needed in list(self._last_needed.items()):
-            if copy.name in needed:
-                self._last_needed[copy] = version["number"]
+    def _write(self, table: Table, rows: DataFrame, replaced: Collection[_Layer] = (), tier: int = 0) -> _Written:
+        folder = self.folder.new_subfolder(f"{table.name}/layer")
+        placed = conform(rows, table.schema).withColumn("partition", F.expr(table.partition))
+        gathered = clustered(placed, [] if table.partition == _UNPARTITIONED else ["partition"])
+        ordered = gathered.sortWithinPartitions("partition", *table.sort_by)
+        ordered.write.partitionBy("partition").parquet(folder.path)
+        partitions = (name.removeprefix("partition=") for name in self.folder.children(folder.name))
+        return _Written(table, folder, [_Layer(value, folder.name, tier) for value in partitions], replaced)
+
+    def _compact(self, table: Table) -> None:
+        """Compaction changes no row and is a version of its own, so a stop in it loses nothing."""
+        while True:
+            layers, version = self._layers(table), deepcopy(self._latest)
+            sizes = Counter((layer.partition, layer.tier) for layer in layers)
+            full = [layer for layer in layers if sizes[layer.partition, layer.tier] >= LAYERS_PER_TIER]
+            if not full:
+                return
+            tier = min(layer.tier for layer in full)
+            merged = [layer for layer in full if layer.tier == tier]
+            rows = self._scan_layers(table, merged)
+            combined = table.combine(rows) if table.combine else rows
+            self._publish(version, [self._write(table, combined, merged, tier + 1)])
+
+    def _publish(self, version: dict, written: Collection[_Written]) -> None:
+        version["number"] += 1
+        for table, folder, added, replaced in written:
+            entry = version["tables"].setdefault(table.name, {"partition": table.partition, "layers": []})
+            entry["layers"] = sorted({*map(_Layer._make, entry["layers"]), *added} - set(replaced))
+            self._last_needed[folder] = version["number"]
+        self.folder.create_text(_version_file(version["number"]), json.dumps(version))
+
+        # Folders written through this object go once no recent version names them.
+        needed = _named_folders(version)
+        for folder, last_needed in list(self._last_needed.items()):
+            if folder.name in needed:
+                self._last_needed[folder] = version["number"]
             elif version["number"] - last_needed >= self._readable_versions:
-                copy.remove()
-                del self._last_needed[copy]
+                folder.remove()
+                del self._last_needed[folder]
 
 
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:012d}.json"
 
 
-def _named_copies(version: dict) -> set[str]:
-    return {copy for entry in version["tables"].values() for copy in entry["copies"].values()}
-
-
-@dataclass(frozen=True)
-class _Rewrite:
-    """A written copy that takes the place of some partitions."""
-
-    table: Table
-    copy: OwnFolder
-    replaced: Collection[str]
-    written: Collection[str]
-
-    def record_in(self, version: dict) -> None:
-        copies = version["tables"].get(self.table.name, {}).get("copies", {})
-        kept = {value: copy for value, copy in copies.items() if value not in self.replaced}
-        version["tables"][self.table.name] = {
-            "partition": self.table.partition,
-            "copies": kept | dict.fromkeys(self.written, self.copy.name),
-        }
+def _named_folders(version: dict) -> set[str]:
+    return {folder for entry in version["tables"].values() for _, folder, _ in entry["layers"]}
 
 
 class Update:
-    """The writes of one load, at most one per table. Until it ends, reads see the old tables."""
+    """The writes of one load. Until it ends, reads see the old tables."""
 
-    def __init__(self, store: Store, load: Load):
+    def __init__(self, store: Store, load: Load | None, version: dict):
         self.store = store
         self.load = load
-        self.writes: list[Callable[[], _Rewrite | None]] = []
+        self.version = version
+        self.writes: list[Callable[[], _Written | None]] = []
         self.cached: list[DataFrame] = []
+        if load:
+            version["loads"][load.source] = load.number
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several writes use, until the update ends."""
         self.cached.append(persisted(rows))
         return rows
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.writes.append(partial(self._rewrite, table, rows, self.store.partitions(table)))
+    def add(self, table: Table, rows: DataFrame) -> None:
+        """Lay ``rows``, one per key, over a table without reading or rewriting any of it."""
+        self.writes.append(partial(self.store._write, table, rows))
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Put ``rows`` in the place of the whole table, or of some of its partitions."""
+        self.writes.append(partial(self.store._write, table, rows, self.store._layers(table, partitions)))
 
     def merge(
         self,
@@ -239,27 +301,23 @@ class Update:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(stored, changes)``."""
-
-        def write() -> _Rewrite:
-            touched = self.store.touched(table, changes)
-            return self._rewrite(table, combine(self.store.read(table, touched), changes), touched)
-
-        self.writes.append(write)
+        touched = self.store.touched(table, changes)
+        self.replace(table, combine(self.store.read(table, touched), changes), touched)
 
     def append(self, log: Log, rows: DataFrame) -> None:
-        """Add rows to a log. A load that is tried again replaces what it wrote before."""
-        stamped = conform(rows, log.schema).withColumn(
-            "load", F.lit(f"{self.load.source}-{self.load.number}")
-        )
-        writer = clustered(stamped, log.partition_by).write.partitionBy(*log.partition_by, "load")
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        self.writes.append(partial(writer.parquet, f"{self.store.folder.path}/{log.name}"))
-
-    def _rewrite(self, table: Table, rows: DataFrame, replaced: Collection[str]) -> _Rewrite:
-        copy = self.store.folder.new_subfolder(f"{table.name}/copy")
-        placed = conform(rows, table.schema).withColumn("partition", F.expr(table.partition))
-        gathered = clustered(placed, [] if table.partition == _UNPARTITIONED else ["partition"])
-        ordered = gathered.sortWithinPartitions("partition", *table.sort_by)
-        ordered.write.partitionBy("partition").parquet(copy.path)
-        written = [name.removeprefix("partition=") for name in self.store.folder.children(copy.name)]
-        return _Rewrite(table, copy, replaced, written)
+        """Add rows to a log."""
+        self.version["logs"][log.name] = len(log.partition_by)
+        stamped = conform(rows, log.schema).withColumn("attempt", F.lit(self._attempt))
+        writer = clustered(stamped, log.partition_by).write.partitionBy(*log.partition_by, "attempt")
+        self.writes.append(partial(writer.parquet, f"{self.store.folder.path}/{log.name}", "append"))
+
+    @cached_property
+    def _attempt(self) -> int:
+        """Claim a number for this update's appends. Earlier claims that never committed stay hidden."""
+        folder, number = self.store.folder, self.version["attempt"] + 1
+        while folder.exists(f"{_ATTEMPTS}/{number}"):
+            self.version["abandoned"].append(number)
+            number += 1
+        folder.create_text(f"{_ATTEMPTS}/{number}", "")
+        self.version["attempt"] = number
+        return number

@@ -23,9 +23,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_parquet(
     spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()
 ) -> DataFrame:
-    """Read a dataset as ``schema``, failing with the list of required columns that it lacks."""
+    """Read a dataset as ``schema``, failing with the list of required columns that it lacks.
+
+    A column that is declared as int but stored as bigint keeps its width.
+    """
     use_utc(spark)
-    return conform(spark.read.parquet(path), schema, optional)
+    rows = spark.read.parquet(path)
+    wider = {name: stored for name, stored in rows.dtypes if (schema.get(name), stored) == ("int", "bigint")}
+    return conform(rows, {**schema, **wider}, optional)
 
 
 def read_table(

@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cellmeter.schemas import MESSAGES, SEQUENCED_MESSAGES, Schema, conform, ddl
 from cellmeter.session import use_utc
@@ -18,6 +17,9 @@ from cellmeter.sources.files import Folder
 KEEP_FILE_NAMES = {"maxFileAge": "36500d"}
 """By default Spark's file source ignores files that are a week older than its newest one."""
 
+NUMBERED_PARTITION = -1
+"""The ``partition_no`` of messages that their producer numbered, which no broker uses."""
+
 _OUTGOING = ("topic", "msg_key", "msg_value")
 
 
@@ -64,22 +66,20 @@ def subscribe(spark: SparkSession, broker: Broker, topic_pattern: str) -> DataFr
         "kafka.bootstrap.servers": broker.bootstrap_servers,
         "subscribePattern": topic_pattern,
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         **broker.options,
     }
     return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
 
 
 def publish(messages: DataFrame, broker: Broker) -> None:
-    """Append ``topic, msg_key, msg_value`` rows to their topics. Other columns become headers."""
-    rows, options = _outgoing(messages, broker)
-    rows.write.save(mode="append", **options)
+    """Append ``topic, msg_key, msg_value`` rows to their topics. Other columns become headers.
 
-
-def publisher(messages: DataFrame, broker: Broker) -> DataStreamWriter:
-    """``publish`` for a stream: exactly once into a folder, at least once into Kafka."""
+    A ``msg_offset`` column names each message for consumers, in place of the offset that a broker gives
+    it. Such messages can be published again without counting twice, and be consumed from a folder.
+    """
     rows, options = _outgoing(messages, broker)
-    writer = rows.writeStream.format(options.pop("format"))
-    return writer.partitionBy(options.pop("partitionBy", [])).options(**options)
+    rows.write.save(mode="append", **options)
 
 
 def read_published(
@@ -93,10 +93,12 @@ def read_published(
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as ``MESSAGES``."""
+    header = "get(filter(headers, header -> header.key = 'msg_offset'), 0).value"
+    own_offset = f"try_cast(string({header}) AS bigint)" if "headers" in records.columns else "NULL"
     return records.selectExpr(
         "topic",
-        "`partition` AS partition_no",
-        "`offset` AS msg_offset",
+        f"IF({own_offset} IS NULL, `partition`, {NUMBERED_PARTITION}) AS partition_no",
+        f"nvl({own_offset}, `offset`) AS msg_offset",
         "`timestamp` AS broker_ts",
         "string(key) AS msg_key",
         "string(value) AS msg_value",
@@ -107,7 +109,7 @@ def to_kafka_columns(messages: DataFrame) -> DataFrame:
     """Outgoing messages as rows for Spark's Kafka sink."""
     columns = ["topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
     headers = [
-        F.struct(F.lit(name).alias("key"), F.encode(name, "utf-8").alias("value"))
+        F.struct(F.lit(name).alias("key"), F.encode(F.col(name).cast("string"), "utf-8").alias("value"))
         for name in messages.columns
         if name not in _OUTGOING
     ]
@@ -120,6 +122,9 @@ def _as_messages(rows: DataFrame) -> DataFrame:
 
 def _outgoing(messages: DataFrame, broker: Broker) -> tuple[DataFrame, dict]:
     if broker.path:
+        if "msg_offset" in messages.columns:
+            stamps = {"partition_no": F.lit(NUMBERED_PARTITION), "broker_ts": F.current_timestamp()}
+            messages = messages.withColumns(stamps)
         folder = {"format": "parquet", "path": broker.path, "partitionBy": ["topic"]}
         return messages, {**folder, **broker.options}
     cluster = {"format": "kafka", "kafka.bootstrap.servers": broker.bootstrap_servers}

@@ -1,16 +1,16 @@
 """Apply database change events to replicas of the account, address and device tables."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.customers.replicas import DEFAULT_BUCKETS, apply_changes, live_rows, replica_table
+from cellmeter.customers.replicas import DEFAULT_BUCKETS, change_layer, live_rows, replica_table
 from cellmeter.feeds.changes import ENTITIES, decode_changes, row_images
+from cellmeter.feeds.deliveries import receive
 from cellmeter.feeds.quarantine import accepted
 from cellmeter.sources.store import Store, Update
 from cellmeter.sources.topics import subscribe
-from cellmeter.streaming.runner import TopicJobSettings, maintain, receive
+from cellmeter.streaming.runner import TopicJobSettings, maintain
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -28,7 +28,7 @@ def run(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
         changes = accepted(receive(update, batch, decode_changes))
         for entity in ENTITIES:
             table = replica_table(entity, settings.buckets)
-            update.merge(table, row_images(changes, entity), partial(apply_changes, entity=entity))
+            update.add(table, change_layer(row_images(changes, entity), entity))
 
     deliveries = subscribe(spark, settings.source, settings.topic_pattern)
     return read_replicas(maintain(deliveries, settings, apply), settings.buckets)

@@ -2,18 +2,18 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter.feeds.deliveries import receive
 from cellmeter.feeds.quarantine import accepted
 from cellmeter.feeds.records import TOPIC_PATTERN, decode_messages
 from cellmeter.functions.tariffs import LIVE_TARIFF, Tariff
 from cellmeter.operators.keyed import aggregate, stack
 from cellmeter.sources.store import Log, Update
 from cellmeter.sources.topics import subscribe
-from cellmeter.streaming.runner import TopicJobSettings, maintain, receive
-from cellmeter.usage.daily import DAILY_TABLE, add_to_stored, daily_totals
+from cellmeter.streaming.runner import TopicJobSettings, maintain
+from cellmeter.usage.daily import DAILY_TABLE, read_daily, usage_layer
 
 logger = logging.getLogger(__name__)
 
@@ -41,15 +41,14 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
 
     def apply(batch: DataFrame, update: Update) -> None:
         decoded = receive(update, batch, decode_messages, unused=["fields"])
-        totals = daily_totals(accepted(decoded))
-        update.merge(DAILY_TABLE, totals, partial(add_to_stored, tariff=settings.tariff))
+        update.add(DAILY_TABLE, usage_layer(accepted(decoded), settings.tariff))
         counters = _counters(batch, decoded)
         update.append(METRICS, counters)
         if logger.isEnabledFor(logging.INFO):
             logger.info("batch %d: %s", update.load.number, counters.first().asDict())
 
     deliveries = subscribe(spark, settings.source, TOPIC_PATTERN)
-    return maintain(deliveries, settings, apply).read(DAILY_TABLE)
+    return read_daily(maintain(deliveries, settings, apply))
 
 
 def _counters(batch: DataFrame, decoded: DataFrame) -> DataFrame:

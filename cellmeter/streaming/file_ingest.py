@@ -1,28 +1,78 @@
-"""Publish the records of each new CSV file in the landing folder to the voice or data topic."""
+"""Publish the records of each new CSV file in the landing folder to the voice or data topic.
 
+A batch first writes down which files it takes, then publishes them, and only then marks them ingested.
+Its records are numbered by file name and position, following all earlier batches. After a stop the
+same files get the same numbers again, so consumers recognise what was published twice.
+"""
+
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cellmeter.feeds.publishing import file_record_messages
-from cellmeter.sources.landing import file_records, tuned_for_small_files, watch_landing
-from cellmeter.sources.topics import Broker, publisher
-from cellmeter.streaming.runner import StreamSettings, start, wait_for
+from cellmeter.operators.keyed import aggregate, stack
+from cellmeter.operators.ordered import through_row
+from cellmeter.sources.landing import Landing, names_table, records_of, split_files
+from cellmeter.sources.store import Load, Store, Table
+from cellmeter.sources.topics import Broker, publish
+from cellmeter.streaming.runner import StreamSettings, on_every_trigger
+
+INGESTED = Table("ingested_files", {"file_name": "string", "feed": "string", "messages": "bigint"})
+
+_SOURCE = "landing"
 
 
 @dataclass(frozen=True, kw_only=True)
 class Settings(StreamSettings):
-    """``landing_options`` go to Spark's file source, such as ``maxFilesPerTrigger``."""
+    """One job numbers the messages of a ``destination``, and remembers its files in ``checkpoint_path``."""
 
     landing_path: str
     destination: Broker
-    landing_options: Mapping[str, str] = field(default_factory=dict)
+    max_files_per_batch: int = 50_000
 
 
 def run(spark: SparkSession, settings: Settings) -> None:
-    """Ingest each file name once. The checkpoint marks a file done only after it is published."""
-    files = watch_landing(spark, settings.landing_path, settings.landing_options)
-    messages = file_record_messages(file_records(files))
-    with tuned_for_small_files(spark):
-        wait_for(start(publisher(messages, settings.destination), settings))
+    """Ingest each name that ends in ``.csv`` once, whatever else it contains."""
+    landing, progress = Landing(spark, settings.landing_path), Store(spark, settings.checkpoint_path)
+
+    def catch_up() -> None:
+        while _ingest_batch(landing, progress, settings):
+            pass
+
+    on_every_trigger(spark, settings, catch_up)
+
+
+def _ingest_batch(landing: Landing, progress: Store, settings: Settings) -> bool:
+    """Returns whether more files may be waiting."""
+    load = Load(_SOURCE, progress.loads().get(_SOURCE, -1) + 1)
+    claim = f"claims/{load.number}.json"
+    is_replay = progress.folder.exists(claim)
+    if is_replay:
+        files = json.loads(progress.folder.read_text(claim))
+    elif files := _new_files(landing.files(), progress, settings.max_files_per_batch):
+        progress.folder.create_text(claim, json.dumps(files))
+    else:
+        return False
+
+    with progress.update(load) as update:
+        parts = update.cache(split_files(landing.read(files)))
+        sizes = parts.select("file_name", "part_no", "feed", F.size("records").alias("messages"))
+        numbered = parts.join(_first_offsets(sizes, progress.read(INGESTED)), ["file_name", "part_no"])
+        publish(file_record_messages(records_of(numbered)), settings.destination)
+        update.add(INGESTED, aggregate(sizes, ["file_name", "feed"], messages="sum(messages)"))
+    return is_replay or len(files) == settings.max_files_per_batch
+
+
+def _new_files(listed: Mapping[str, int], progress: Store, limit: int) -> dict[str, int]:
+    unseen = names_table(progress.spark, listed).join(progress.read(INGESTED), "file_name", "left_anti")
+    return {name: listed[name] for (name,) in unseen.orderBy("file_name").limit(limit).collect()}
+
+
+def _first_offsets(sizes: DataFrame, ingested: DataFrame) -> DataFrame:
+    """The window runs over one small row per part of the batch's files."""
+    earlier = aggregate(ingested, ["feed"], messages="sum(messages)")
+    so_far = F.sum("messages").over(through_row(Window.partitionBy("feed").orderBy("file_name", "part_no")))
+    return stack(earlier, sizes).select("file_name", "part_no", (so_far - F.col("messages")).alias("first_offset"))

@@ -13,7 +13,7 @@ from cellmeter.sources.store import Log, Table, Update
 from cellmeter.sources.topics import stream_parquet
 from cellmeter.sources.workspace import checkpoint
 from cellmeter.streaming.runner import TableJobSettings, maintain
-from cellmeter.streaming.windows import closed_windows
+from cellmeter.streaming.windows import closed_windows, state_on_disk
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -44,4 +44,5 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
     drafts = closed_windows(
         prices, "ts", [seconds], settings.lateness_seconds, ["pair"], draft_measures()
     )
-    return maintain(finished(drafts), settings, apply).read_log(indicators)
+    with state_on_disk(spark):
+        return maintain(finished(drafts), settings, apply).read_log(indicators)

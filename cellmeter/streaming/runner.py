@@ -1,24 +1,19 @@
 """What all streaming jobs share: settings, triggers and exactly-once updates of a store.
 
 Most feeds have no limit on lateness, so state kept inside Spark could never be dropped. Those jobs
-keep it in their output tables instead, of which a micro-batch reads only the partitions it touches.
+keep it in their output tables instead, to which a micro-batch adds only its own rows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellmeter.feeds.deliveries import take_unseen
-from cellmeter.feeds.quarantine import QUARANTINE, quarantined, without_valid_text
 from cellmeter.sources.files import Folder
-from cellmeter.sources.store import Load, Log, Store, Update
+from cellmeter.sources.store import Load, Store, Update
 from cellmeter.sources.topics import Broker
-from cellmeter.sources.workspace import filled
-
-REJECTS = Log("quarantine", QUARANTINE)
 
 _STREAM_ID_FILE = "stream-id"
 
@@ -68,6 +63,15 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def on_every_trigger(spark: SparkSession, settings: StreamSettings, catch_up: Callable[[], None]) -> None:
+    """Trigger a job that keeps track of its own input."""
+    if settings.trigger_seconds is None:
+        catch_up()
+    else:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        wait_for(start(ticks.writeStream.foreachBatch(lambda *_: catch_up()), settings, "triggers"))
+
+
 def maintain(
     stream: DataFrame,
     settings: TopicJobSettings | TableJobSettings,
@@ -82,7 +86,7 @@ def maintain(
     store = Store(spark, settings.output_path)
     stream_id = _stream_id(Folder(spark, settings.checkpoint_path))
     # Messages are recognised by their offsets, but rows of a table would all be counted again.
-    if isinstance(settings, TableJobSettings) and store.sources() - {stream_id}:
+    if isinstance(settings, TableJobSettings) and store.loads().keys() - {stream_id}:
         raise ValueError(f"{settings.output_path} was written under another checkpoint")
     # A batch is read several times. Parquet gives just the columns needed; a broker sends it all.
     from_kafka = isinstance(settings, TopicJobSettings) and not settings.source.path
@@ -100,18 +104,6 @@ def maintain(
     return store
 
 
-def receive(
-    update: Update, batch: DataFrame, decode: Callable[[DataFrame], DataFrame], unused: Sequence[str] = ()
-) -> DataFrame:
-    """Decode the messages of a batch that are not redeliveries, and quarantine the invalid ones.
-
-    The result is cached, without the ``unused`` columns.
-    """
-    decoded = update.cache(without_valid_text(decode(take_unseen(update, batch))).drop(*unused))
-    update.append(REJECTS, quarantined(decoded))
-    return filled(decoded)
-
-
 def _stream_id(checkpoint: Folder) -> str:
     """Batch numbers start again with a new checkpoint, so each checkpoint gets its own name."""
     if not checkpoint.exists(_STREAM_ID_FILE):

@@ -19,7 +19,12 @@ ALERTS = Log(
     "alerts",
     {"msisdn": "string", "limit_zar": "int", "reached_at": "timestamp", "balance_zar": "double"},
 )
-BALANCES = Table("balances", {"msisdn": "string", "units": EXACT, "alerted_zar": "int"})
+BALANCES = Table(
+    "balances",
+    {"msisdn": "string", "units": EXACT, "alerted_zar": "int"},
+    sort_by=("msisdn",),
+    combine=lambda rows: aggregate(rows, ["msisdn"], units="sum(units)", alerted_zar="max(alerted_zar)"),
+)
 """Reaching a limit means reaching all lower ones, so the highest alert stands for all sent."""
 
 
@@ -36,7 +41,7 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
 
     def apply(batch: DataFrame, update: Update) -> None:
         usage = update.cache(batch)
-        balances = update.store.read(BALANCES)
+        balances = update.cache(update.store.read(BALANCES, keys=usage.select("msisdn").distinct()))
         reached = limits_reached(
             usage, balances.select("msisdn", "units"), settings.limits_zar, settings.tariff
         )
@@ -46,14 +51,11 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
             )
         )
         movements = stack(
-            balances,
             spend_by(usage, ["msisdn"], settings.tariff).select("msisdn", "units"),
             alerts.selectExpr("msisdn", "limit_zar AS alerted_zar"),
         )
         update.append(ALERTS, alerts)
-        update.replace(
-            BALANCES, aggregate(movements, ["msisdn"], units="sum(units)", alerted_zar="max(alerted_zar)")
-        )
+        update.add(BALANCES, BALANCES.combine(movements))
 
     stream = stream_parquet(spark, settings.input_path, METERED_USAGE, settings.input_options)
     return maintain(attributable(stream), settings, apply).read_log(ALERTS)

@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter.feeds.deliveries import receive
 from cellmeter.feeds.quarantine import accepted
 from cellmeter.feeds.ticks import TICKS, TOPIC, decode_ticks
 from cellmeter.plans.tick_database import insert_ticks
 from cellmeter.sources.jdbc import DatabaseTable
 from cellmeter.sources.store import Log, Update
 from cellmeter.sources.topics import subscribe
-from cellmeter.streaming.runner import TopicJobSettings, maintain, receive
+from cellmeter.streaming.runner import TopicJobSettings, maintain
 
 HISTORY = Log(
     "tick_history",

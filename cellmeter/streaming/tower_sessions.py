@@ -57,7 +57,8 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def read_sessions(store: Store) -> DataFrame:
     """All sessions so far, closed or still growing."""
-    return store.read_log(CLOSED_SESSIONS).unionByName(store.read(OPEN_SESSIONS))
+    with store.snapshot():
+        return store.read_log(CLOSED_SESSIONS).unionByName(store.read(OPEN_SESSIONS))
 
 
 def _apply(batch: DataFrame, update: Update, settings: Settings) -> None:

@@ -9,7 +9,7 @@ from cellmeter.functions.times import MINUTE
 from cellmeter.schemas import METERED_USAGE
 from cellmeter.sources.topics import stream_parquet
 from cellmeter.streaming.runner import TableJobSettings, start, wait_for
-from cellmeter.streaming.windows import closed_windows
+from cellmeter.streaming.windows import closed_windows, state_on_disk
 from cellmeter.usage.summaries import MEASURES
 
 
@@ -32,5 +32,6 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
         name: rows.writeStream.format("parquet").option("path", f"{settings.output_path}/{name}")
         for name, rows in outputs.items()
     }
-    wait_for(*(start(writer, settings, name) for name, writer in writers.items()))
+    with state_on_disk(spark):
+        wait_for(*(start(writer, settings, name) for name, writer in writers.items()))
     return spark.read.schema(summaries.schema).parquet(f"{settings.output_path}/summaries")

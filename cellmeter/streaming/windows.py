@@ -1,17 +1,29 @@
 """Tumbling windows that are emitted once, when the watermark closes them."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from math import lcm
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.functions.times import DAY
-from cellmeter.operators.keyed import aggregate, stack
+from cellmeter.operators.keyed import aggregate
+from cellmeter.session import overriding
 
 _YEARS_BEFORE_EPOCH = 2000
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """Queries started inside the block keep their open windows in RocksDB instead of on the heap.
+
+    A backlog is one batch, since cutting stored rows into several would make most of them late. All
+    its windows are therefore open at once.
+    """
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return overriding(spark, {"spark.sql.streaming.stateStore.providerClass": provider})
+
+
 def closed_windows(
     stream: DataFrame,
     time: str,
@@ -29,17 +41,18 @@ def closed_windows(
         "*", f"timestamp_micros(unix_micros({time}) + {shift * 10**6}) AS shifted_ts"
     )
     watermarked = shifted.withWatermark("shifted_ts", f"{lateness_seconds} seconds")
-    windowed = stack(
-        *(
-            watermarked.withColumns(
-                {"window_seconds": F.lit(size), "window": F.window("shifted_ts", f"{size} seconds")}
-            )
-            for size in window_seconds
-        )
+    # Spark's window function takes a single size, and one branch per size would read the source again.
+    # Each window is named by its end instead, which inherits the role of event time and so closes it.
+    second = "unix_seconds(shifted_ts)"
+    end = F.expr(f"timestamp_seconds({second} - pmod({second}, window_seconds) + window_seconds)")
+    windowed = watermarked.withColumn("window_seconds", F.explode(F.lit(list(window_seconds)))).select(
+        *stream.columns,
+        "window_seconds",
+        end.alias("window_end", metadata=watermarked.schema["shifted_ts"].metadata),
     )
-    return aggregate(windowed, ["window_seconds", "window", *keys], **measures).selectExpr(
+    return aggregate(windowed, ["window_seconds", "window_end", *keys], **measures).selectExpr(
         "window_seconds",
-        f"timestamp_seconds(unix_seconds(window.start) - {shift}) AS window_start",
+        f"timestamp_seconds(unix_seconds(window_end) - window_seconds - {shift}) AS window_start",
         *keys,
         *measures,
     )

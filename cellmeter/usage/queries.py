@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.feeds.changes import DEVICES, row_images, valid_changes
 from cellmeter.feeds.records import valid_records
+from cellmeter.functions.numbers import within_64_bits
 from cellmeter.operators.keyed import stack_named
 from cellmeter.schemas import BILLABLE_USAGE, OPTIONAL_USAGE_COLUMNS
 from cellmeter.sources.tables import load, read_parquet, table_path
 from cellmeter.usage import behaviour
-from cellmeter.usage.daily import daily_totals, last_record_per_key, priced
+from cellmeter.usage.daily import TOTALS, daily_totals, last_record_per_key, priced
 from cellmeter.usage.quality import quality_profile
 from cellmeter.usage.reports import look_up
 from cellmeter.usage.summaries import summarize
@@ -21,7 +22,8 @@ def usage_summary(spark: SparkSession, data_dir: str, window_seconds: int = 900)
 
 def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced daily totals of all stored messages, to check the live table against."""
-    return priced(daily_totals(valid_records(load(spark, data_dir, "cdr_messages"))))
+    totals = daily_totals(valid_records(load(spark, data_dir, "cdr_messages")))
+    return priced(within_64_bits(totals, TOTALS))
 
 
 def conform_usage_schema(spark: SparkSession, data_dir: str) -> DataFrame:

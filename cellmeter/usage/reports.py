@@ -22,17 +22,24 @@ CALL_TYPES = ("voice", "video_call")
 _RANGE = ["msisdn", "first_date", "last_date"]
 
 
-def look_up(daily: DataFrame, msisdn: str, start_time: str, end_time: str) -> DataFrame:
-    """One subscriber's stored rows between the dates of two ``yyyyMMddHHmmss`` times, inclusive.
+class BadRequestError(ValueError):
+    """A lookup's parameters are unusable; the message is the usage service's error text."""
 
-    Both conditions reach the scan. Bad parameters raise ``ValueError`` with the service's text.
-    """
+
+def requested_dates(msisdn: str, start_time: str, end_time: str) -> tuple[date, date]:
+    """The dates of a lookup's two ``yyyyMMddHHmmss`` times, or ``BadRequestError``."""
     if not (msisdn and start_time and end_time):
-        raise ValueError(MISSING_PARAMETERS)
-    first_date, last_date = _date_of(start_time), _date_of(end_time)
+        raise BadRequestError(MISSING_PARAMETERS)
+    dates = _date_of(start_time), _date_of(end_time)
     if start_time > end_time:
-        raise ValueError(REVERSED_BOUNDS)
-    return daily.where((daily.msisdn == msisdn) & daily.usage_date.between(first_date, last_date))
+        raise BadRequestError(REVERSED_BOUNDS)
+    return dates
+
+
+def look_up(daily: DataFrame, msisdn: str, start_time: str, end_time: str) -> DataFrame:
+    """One subscriber's stored rows on and between the ``requested_dates``. Both tests reach the scan."""
+    dates = requested_dates(msisdn, start_time, end_time)
+    return daily.where((daily.msisdn == msisdn) & daily.usage_date.between(*dates))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -56,19 +63,34 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def usage_entry() -> Column:
-    """A daily usage row as it is shown to a client."""
+    """A daily usage row as it is shown to a client. A total beyond 64 bits is shown as unknown."""
     is_call = f"lower(usage_type) IN {CALL_TYPES}"
     return F.expr(
         f"""struct(
             IF({is_call}, 'call', 'data') AS category,
             usage_type,
             IF({is_call}, nvl(total_call_seconds, 0),
-               nvl(total_up_bytes, 0) + nvl(total_down_bytes, 0)) AS total,
+               try_add(nvl(total_up_bytes, 0), nvl(total_down_bytes, 0))) AS total,
             IF({is_call}, 'seconds', 'bytes') AS measure,
             concat(string(usage_date), ' 00:00:00') AS start_time)"""
     )
 
 
+def requested_periods(requests: DataFrame, most: int = 100) -> list[tuple[date, date]]:
+    """Separate periods, in order, that cover the dates of all valid requests.
+
+    Beyond ``most`` of them, the last one takes in the rest. The calendar bounds what is collected.
+    """
+    valid = validate_requests(requests).where("error IS NULL")
+    periods = []
+    for first, last in sorted(aggregate(valid, ["first_date"], last_date="max(last_date)").collect()):
+        if periods and (first <= periods[-1][1] or len(periods) == most):
+            periods[-1] = periods[-1][0], max(last, periods[-1][1])
+        else:
+            periods.append((first, last))
+    return periods
+
+
 def answer_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Every request with its ``status``, ``error``, ``usage`` entries and ``usage_count``.
 
@@ -76,7 +98,8 @@ def answer_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """
     checked = validate_requests(requests)
     ranges = checked.where("error IS NULL").select(*_RANGE).distinct()
-    asked_for = daily.join(requests.select("msisdn").distinct(), "msisdn", "left_semi")
+    spans = aggregate(ranges, [F.expr("msisdn AS asked")], since="min(first_date)", until="max(last_date)")
+    asked_for = daily.join(spans, F.expr("msisdn = asked AND usage_date BETWEEN since AND until"), "left_semi")
 
     # A subscriber's rows are packed by month, so a range meets one row per month of their history
     # and opens only the months that it touches.
@@ -118,8 +141,8 @@ def response_document() -> Column:
 
 def _date_of(text: str) -> date:
     if not re.fullmatch("[0-9]{14}", text):
-        raise ValueError(BAD_TIME_FORMAT)
+        raise BadRequestError(BAD_TIME_FORMAT)
     try:
         return datetime.fromisoformat(f"{text[:8]}T{text[8:]}").date()
     except ValueError as error:
-        raise ValueError(BAD_TIME_FORMAT) from error
+        raise BadRequestError(BAD_TIME_FORMAT) from error

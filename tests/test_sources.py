@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from cellmeter.schemas import BILLABLE_USAGE, CDR_FILES, MESSAGES, MissingColumnsError, conform
+from cellmeter.schemas import BILLABLE_USAGE, CDR_EVENTS, CDR_FILES, MESSAGES, MissingColumnsError, conform
 from cellmeter.sources.jdbc import configured_url
-from cellmeter.sources.landing import file_records
+from cellmeter.sources.landing import Landing, file_records
 from cellmeter.sources.tables import load, read_table, replace_table
 from cellmeter.sources.topics import Broker, from_kafka_columns, to_kafka_columns
 from cellmeter.sources.workspace import checkpoint, shared_folder
@@ -77,9 +77,26 @@ def test_kafka_columns_in_and_out(spark):
     assert_rows(outgoing, [("cdr_data", "k", "é", [("file_name", b"a.csv")])])
 
 
-def test_large_files_give_the_same_records_as_small_ones(spark, awkward_dir):
-    files = load(spark, awkward_dir, "cdr_files")
-    assert_rows(file_records(files, large_file_bytes=500), file_records(files))
+@pytest.mark.parametrize("part_bytes", [7, 500])
+def test_files_read_in_parts_give_the_same_records(spark, awkward_dir, tmp_path, part_bytes):
+    quoted = ("quoted.csv", at(0), '\r\n"a\nb",c\r\n' + '"é\r\n""x""\n",1\r\n\n2,"\n"\n' * 40 + '3,"open\n')
+    files = load(spark, awkward_dir, "cdr_files").union(table(spark, CDR_FILES, [quoted]))
+    for name, _, text in files.collect():
+        (tmp_path / name).write_bytes(text.encode())
+    landing = Landing(spark, str(tmp_path))
+    assert_rows(file_records(landing.read(landing.files(), part_bytes)), file_records(files))
+
+
+def test_a_message_that_brings_its_own_offset_keeps_it_through_kafka(spark):
+    message = spark.sql("SELECT 't' AS topic, 'k' AS msg_key, 'v' AS msg_value, 41L AS msg_offset")
+    received = to_kafka_columns(message).selectExpr("*", "2 AS partition", "7L AS offset", "now() AS timestamp")
+    assert_rows(from_kafka_columns(received).select("partition_no", "msg_offset"), [(-1, 41)])
+
+
+def test_a_long_duration_is_not_narrowed_on_reading(spark, tmp_path):
+    stored = table(spark, {**CDR_EVENTS, "duration_sec": "bigint"}, [{"duration_sec": 3_000_000_000}])
+    stored.write.parquet(f"{tmp_path}/cdr_events.parquet")
+    assert_rows(load(spark, str(tmp_path), "cdr_events"), stored)
 
 
 def test_a_repeated_header_name_keeps_its_last_value(spark):

@@ -5,13 +5,14 @@ from functools import partial
 
 import pytest
 
-from cellmeter.operators.keyed import add_totals
-from cellmeter.sources.store import Load, Log, Store, Table
+from cellmeter.operators.keyed import add_totals, aggregate
+from cellmeter.sources.store import LAYERS_PER_TIER, Load, Log, Store, Table
 from tests.builders import table
 from tests.compare import assert_rows
 
 SCHEMA = {"key": "int", "total": "bigint"}
 TOTALS = Table("totals", SCHEMA, partition="key DIV 10")
+LAYERED = replace(TOTALS, combine=lambda rows: aggregate(rows, ["key"], total="sum(total)"))
 OTHER = Table("other", SCHEMA)
 LOG = Log("log", SCHEMA, partition_by=("key",))
 
@@ -74,6 +75,36 @@ def test_appending_a_load_again_adds_nothing(spark, store):
     assert_rows(store.read_log(LOG), [(1, 0), (None, 0), (1, 1), (None, 1)])
 
 
+def test_added_layers_leave_stored_files_alone_until_a_tier_is_full(spark, store):
+    def lay(*rows):
+        with store.update() as update:
+            update.add(LAYERED, table(spark, SCHEMA, rows))
+        return set(store.read(LAYERED).inputFiles())
+
+    base = lay((1, 100), (2, 100), (11, 100))
+    for _ in range(LAYERS_PER_TIER - 2):
+        assert base < lay((1, 1))
+    before = store.read(LAYERED)
+    compacted = lay((1, 1))
+    assert len(compacted) == 2 and len(compacted & base) == 1
+    assert_rows(before, [(1, 98 + LAYERS_PER_TIER), (2, 100), (11, 100)])
+    lay((2, 5))
+    assert_rows(store.read(LAYERED), [(1, 99 + LAYERS_PER_TIER), (2, 105), (11, 100)])
+    assert_rows(store.read(LAYERED, keys=table(spark, {"key": "int"}, [(2,), (11,), (3,)])), [(2, 105), (11, 100)])
+
+
+def test_an_append_that_was_never_committed_is_never_read(spark, store):
+    failing = spark.range(1).selectExpr("1 AS key", "raise_error('staged failure') AS total")
+    with pytest.raises(Exception, match="staged failure"), store.update() as update:
+        update.append(LOG, table(spark, SCHEMA, [(1, 1)]))
+        update.replace(OTHER, failing)
+    assert store.read_log(LOG).isEmpty()
+    with store.update() as update:
+        update.append(LOG, table(spark, SCHEMA, [(2, 2)]))
+    assert_rows(store.read_log(LOG), [(2, 2)])
+    assert store.obsolete_paths()[-1].endswith("/log/*/attempt=1")
+
+
 def test_a_second_writer_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.update() as update:
         update.replace(TOTALS, table(spark, SCHEMA, [(2, 2)]))

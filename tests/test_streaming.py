@@ -1,5 +1,6 @@
 """Streaming jobs give their batch result however the input is cut and wherever they are stopped."""
 
+import shutil
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
@@ -10,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cellmeter.feeds.quarantine import REJECTS
+from cellmeter.plans import files_to_daily, usage_lookup
 from cellmeter.schemas import CDR_EVENTS, INPUT_TABLES, SEQUENCED_MESSAGES, MissingColumnsError
 from cellmeter.sources.files import Folder
 from cellmeter.sources.store import Store
@@ -17,16 +20,20 @@ from cellmeter.sources.tables import table_path
 from cellmeter.sources.topics import Broker, read_published
 from cellmeter.specs import sql_for
 from cellmeter.streaming import (
+    cdr_archive,
+    crm_replica,
     daily_usage,
     file_ingest,
+    files_to_usage,
     queries,
+    tick_history,
     tower_load,
     tower_sessions,
     usage_rates,
     usage_summary,
 )
-from cellmeter.streaming.runner import REJECTS
-from tests.builders import arrow_table, at, data_record, message_rows, tick, voice_record
+from cellmeter.usage.daily import read_overflows
+from tests.builders import arrow_table, at, change, data_record, message_rows, tick, voice_record
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 STREAMED_TABLES = {
@@ -81,16 +88,19 @@ def folders(tmp_path: Path) -> dict:
 
 
 @contextmanager
-def crash_at_commit(monkeypatch, after: bool):
+def crash_at_commit(monkeypatch, after: bool, store: str = ""):
     """Make the job fail just before, or just after, it publishes its next update."""
     create_text = Folder.create_text
 
     def failing(folder, name, text):
-        if after:
+        is_commit = name.startswith("_versions") and folder.path.endswith(store)
+        if after or not is_commit:
             create_text(folder, name, text)
-        raise OSError("staged crash")
+        if is_commit:
+            raise OSError("staged crash")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
+    crash = pytest.raises((StreamingQueryException, OSError), match="staged crash")
+    with monkeypatch.context() as patch, crash:
         patch.setattr(Folder, "create_text", failing)
         yield
 
@@ -131,6 +141,103 @@ def test_daily_usage_accounts_for_every_delivery_and_survives_a_lost_checkpoint(
     assert_rows(replayed, daily)
 
 
+@pytest.mark.parametrize(
+    ("job", "log", "topic", "value"),
+    [
+        (cdr_archive, cdr_archive.ARCHIVE, "cdr_data", data_record()),
+        (tick_history, tick_history.HISTORY, "tick-data", tick()),
+    ],
+)
+def test_uncommitted_appends_stay_hidden_under_a_fresh_checkpoint(
+    spark, tmp_path, monkeypatch, job, log, topic, value
+):
+    deliver(tmp_path / "topics", arrow_table(SEQUENCED_MESSAGES, message_rows(topic, [value] * 3)))
+    settings = job.Settings(source=Broker(path=str(tmp_path / "topics")), **folders(tmp_path))
+    with crash_at_commit(monkeypatch, after=False):
+        job.run(spark, settings)
+    assert Store(spark, settings.output_path).read_log(log).isEmpty()
+    restarted = job.run(spark, replace(settings, checkpoint_path=str(tmp_path / "anew")))
+    assert_rows(restarted.select("msg_offset"), [(0,), (1,), (2,)])
+
+
+def test_a_few_changes_leave_a_replicas_files_untouched(spark, tmp_path):
+    settings = crm_replica.Settings(source=Broker(path=str(tmp_path / "topics")), **folders(tmp_path))
+
+    def after(accounts, name, first_offset):
+        changes = [change("accounts", "u", {"account_id": key, "owner_name": name}) for key in range(accounts)]
+        deliver(tmp_path / "topics", arrow_table(SEQUENCED_MESSAGES, message_rows("c", changes, first_offset)))
+        return crm_replica.run(spark, settings)["accounts"]
+
+    base, changed = set(after(2000, "old", 0).inputFiles()), after(20, "new", 2000)
+    assert spark.read.parquet(*set(changed.inputFiles()) - base).count() == 20
+    assert_rows(changed.groupBy("owner_name").count(), [("new", 20), ("old", 1980)])
+
+
+def test_an_overflowing_total_is_set_aside_until_it_is_corrected(spark, tmp_path):
+    settings = daily_usage.Settings(source=Broker(path=str(tmp_path / "topics")), **folders(tmp_path))
+    store = Store(spark, settings.output_path)
+
+    def after(records, first_offset):
+        rows = message_rows("cdr_data", records, first_offset)
+        deliver(tmp_path / "topics", arrow_table(SEQUENCED_MESSAGES, rows))
+        return daily_usage.run(spark, settings).select("msisdn", "total_up_bytes")
+
+    assert_rows(after([data_record(up_bytes=2**63 - 1), data_record(), data_record(msisdn="7")], 0), [("7", 1)])
+    overflows = read_overflows(store).select("msisdn", "total_up_bytes", "reject_reason")
+    assert_rows(overflows, [("100", 2**63, "total_overflow")])
+    assert_rows(after([data_record(up_bytes=1 - 2**63)], 3), [("7", 1), ("100", 1)])
+    assert read_overflows(store).isEmpty()
+
+
+def test_a_record_with_more_bytes_than_fit_is_quarantined(spark, tmp_path):
+    records = [data_record(tower_id=1, up_bytes=2**63 - 1), data_record(tower_id=1)]
+    deliver(tmp_path / "topics", arrow_table(SEQUENCED_MESSAGES, message_rows("cdr_data", records)))
+    settings = tower_load.Settings(source=Broker(path=str(tmp_path / "topics")), **folders(tmp_path))
+    assert_rows(tower_load.run(spark, settings).select("records", "data_bytes"), [(1, 3)] * 4)
+    rejects = Store(spark, settings.output_path).read_log(REJECTS)
+    assert_rows(rejects.select("msg_offset", "reject_reason"), [(0, "count_overflow")])
+
+
+def test_a_live_lookup_opens_only_its_dates_and_sees_only_committed_batches(spark, tmp_path, monkeypatch):
+    stream = daily_usage.Settings(source=Broker(path=str(tmp_path / "topics")), **folders(tmp_path))
+    request = usage_lookup.Settings(
+        daily_path=stream.output_path, msisdn="100", start_time="20240219235959", end_time="20240220000000"
+    )
+    records = [data_record(), data_record(msisdn="7"), *(voice_record(start_time=f"2024-02-{d}") for d in (20, 21))]
+    deliver(tmp_path / "topics", arrow_table(SEQUENCED_MESSAGES, message_rows("cdr_data", records[:2])))
+    daily_usage.run(spark, stream)
+    deliver(tmp_path / "topics", arrow_table(SEQUENCED_MESSAGES, message_rows("cdr_voice", records[2:])))
+    with crash_at_commit(monkeypatch, after=False):
+        daily_usage.run(spark, stream)
+    data = ("100", at().date(), "text", "data", "bytes", 3)
+    assert_rows(usage_lookup.run(spark, request), [data])
+
+    daily_usage.run(spark, stream)
+    found = usage_lookup.run(spark, request)
+    assert_rows(found, [data, ("100", at(days=1).date(), "voice", "call", "seconds", 30)])
+    assert sorted(name.split("/")[-2][-2:] for name in found.inputFiles()) == ["19", "20"]
+    with pytest.raises(ValueError, match="before end_time"):
+        usage_lookup.run(spark, replace(request, end_time="20240219235958"))
+
+
+def test_window_state_is_on_disk_and_a_batch_whose_commit_is_lost_is_not_repeated(spark, tmp_path):
+    source, progress = tmp_path / "in", tmp_path / "progress" / "summaries"
+    settings = usage_summary.Settings(input_path=str(source), **folders(tmp_path))
+    deliver(source, arrow_table(CDR_EVENTS, [(at(0), "100", "sms"), (at(900), "100", "sms")]))
+    usage_summary.run(spark, settings)
+    assert "RocksDBStateStoreProvider" in (progress / "offsets" / "0").read_text()
+
+    # A copy of the checkpoint, with the next batches planned but not committed, is what a crash leaves.
+    crashed = shutil.copytree(progress, tmp_path / "crashed" / "summaries")
+    deliver(source, arrow_table(CDR_EVENTS, [(at(1), "100", "sms"), (at(5400), "100", "sms")]))
+    usage_summary.run(spark, settings)
+    shutil.copytree(progress / "sources", crashed / "sources", dirs_exist_ok=True)
+    shutil.copy(progress / "offsets" / "2", crashed / "offsets")
+    summaries = usage_summary.run(spark, replace(settings, checkpoint_path=str(crashed.parent)))
+    expected = [(900, at(0), 2), (900, at(900), 1), (1800, at(0), 3), (3600, at(0), 3)]
+    assert_rows(summaries.select("window_seconds", "window_start", "total_records"), expected)
+
+
 def test_a_job_can_start_before_any_message_has_arrived(spark, tmp_path):
     topics = tmp_path / "topics"
     topics.mkdir()
@@ -227,3 +334,43 @@ def test_each_landed_file_name_is_ingested_once(spark, tmp_path):
             ("cdr-data", None, '{"dest_nr":"7","msisdn":null}', "cdr_data_2.csv"),
         ],
     )
+
+
+def test_files_of_any_name_are_published_once_across_restarts(spark, tmp_path):
+    landing = tmp_path / "land ing[0]"
+    landing.mkdir()
+    settings = file_ingest.Settings(
+        landing_path=str(landing),
+        destination=Broker(path=str(tmp_path / "topics")),
+        checkpoint_path=str(tmp_path / "progress"),
+        max_files_per_batch=4,
+    )
+    names = ["a.csv", "_a.csv", ".b.csv", "f[1].csv", "g{1}.csv", "t_10:00.csv", "*.csv", "%41\\é.csv", ".csv"]
+    for arrived in (names[:5], names[5:], []):
+        for name in arrived:
+            (landing / name).write_text(f"msisdn\n{names.index(name)}\n")
+        file_ingest.run(spark, settings)
+    published = read_published(spark, settings.destination.path, {"msisdn": "string"}, ["file_name"])
+    assert_rows(published.selectExpr("int(body.msisdn)", "file_name"), enumerate(names))
+    assert_rows(spark.read.parquet(settings.destination.path).select("msg_offset"), zip(range(len(names))))
+
+
+def test_files_reach_daily_usage_once_although_both_stages_crash(spark, awkward_dir, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    settings = files_to_usage.Settings(
+        landing_path=str(landing), topics=Broker(path=str(tmp_path / "topics")), **folders(tmp_path)
+    )
+    assert files_to_usage.run(spark, settings).isEmpty()
+    files = rows_of(pq.read_table(table_path(awkward_dir, "cdr_files")))
+    for arrived, failing_store in ((files[1::2], "file_ingest"), (files[::2], "out")):
+        for name, _, text in arrived:
+            (landing / name).write_bytes(text.encode())
+        with crash_at_commit(monkeypatch, after=False, store=failing_store):
+            files_to_usage.run(spark, settings)
+    daily = files_to_usage.run(spark, settings).drop("last_updated", "merge_action")
+
+    direct = files_to_daily.Settings(landing_path=str(landing), output_path=str(tmp_path / "direct"))
+    assert_rows(daily, files_to_daily.run(spark, direct)["daily_usage"].drop("last_updated"))
+    metrics = Store(spark, settings.output_path).read_log(daily_usage.METRICS)
+    assert not metrics.where("duplicates > 0").isEmpty()

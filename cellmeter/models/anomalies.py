@@ -1,7 +1,8 @@
 """Subscriber-days that do not look like the subscriber: likely fraud or metering faults.
 
 A day is compared with the same subscriber's *other* days, so an anomaly cannot make itself look
-normal. Every signal ends as a z-score, and a subscriber with little history gets small ones.
+normal. The fewer of those there are, the more it is compared with all subscribers instead, so a number
+that is used on one day only is judged too. Every signal ends as a z-score.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,41 +21,57 @@ _VOLUMES = {
     "data_volume": "sum(IF(cdr_type = 'data', greatest(bytes, 0) / 1e6, 0))",
     "bad_measures": f"count_if({FAULTS['no_measure']} OR {FAULTS['negative_measure']})",
 }
+# The mean logarithm of what a record measured, negated: it jumps when a meter dies or changes its unit.
+_COLLAPSES = {
+    "short_calls": "IF(cdr_type = 'voice' AND duration_sec >= 0, -log1p(duration_sec), NULL)",
+    "small_records": "IF(cdr_type = 'data' AND bytes >= 0, -log1p(bytes), NULL)",
+}
 # Habits, compared by how much of the day falls on values that the subscriber rarely uses.
 _HABITS = {
     "hours": "string(hour(event_ts) DIV 3)",
     "towers": "tower_id",
     "destinations": "other_meta['dest_nr']",
 }
-SIGNALS = (*_VOLUMES, *_HABITS)
+SIGNALS = (*_VOLUMES, *_COLLAPSES, *_HABITS)
 
 # A subscriber's variance is blended with that of all subscribers, as if seen on so many days.
 _PRIOR_DAYS = 4
 # A signal that is nearly always zero has almost no variance, which would make any blip an alarm.
 _MIN_VARIANCE = 0.25
+# The mean of so many records counts half, since a few small ones happen by chance.
+_FEW_RECORDS = 2
 
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
     """Per subscriber and active day, a z-score for each of the ``SIGNALS`` and their combination.
 
-    ``anomaly_score`` is the length of the vector of positive z-scores, as fraud and faults add
-    traffic; ``main_signal`` names the largest, if any is positive.
+    ``anomaly_score`` is the length of the vector of positive z-scores: more traffic, smaller records
+    or new habits. A merely quiet day is no anomaly. ``main_signal`` names the largest, if any is positive.
     """
     dated = events.where("msisdn != '' AND event_ts IS NOT NULL").selectExpr(
         "*", "date(event_ts) AS event_date"
     )
     amounts = {name: f"log1p({amount})" for name, amount in _VOLUMES.items()}
+    for name, measure in _COLLAPSES.items():
+        amounts |= {name: f"avg({measure})", f"{name}_records": f"count({measure})"}
     volumes = aggregate(dated, _DAY, records="count(*)", **amounts)
     days = checkpoint(volumes.join(_novelty(dated), _DAY))
 
-    moments = {f"{name}_{kind}": f"{kind}({name})" for name in SIGNALS for kind in ("mean", "variance")}
-    usual = checkpoint(aggregate(days, ["msisdn"], days="count(*)", **moments))
-    typical = usual.selectExpr(
-        *(f"greatest(avg({name}_variance), {_MIN_VARIANCE}D) AS {name}" for name in SIGNALS)
+    moments = {f"{name}_{kind}": f"{kind}({name})" for name in SIGNALS for kind in ("count", "mean", "variance")}
+    usual = checkpoint(aggregate(days, ["msisdn"], **moments))
+    floored = f"greatest({{}}, {_MIN_VARIANCE}D)".format
+    population = aggregate(
+        usual,
+        [],
+        **{
+            name: f"array(nvl(avg({name}_mean), 0), {floored(f'avg({name}_variance)')}, "
+            f"{floored(f'variance({name}_mean)')})"
+            for name in SIGNALS
+        },
     ).first()
 
     scored = days.join(usual, "msisdn").selectExpr(
-        *_DAY, "records", *(f"{_z_score(name, typical[name])} AS {name}_z" for name in SIGNALS)
+        *_DAY, "records", *(f"{_z_score(name, *population[name])} AS {name}_z" for name in SIGNALS)
     )
     squares = " + ".join(f"pow(greatest({name}_z, 0), 2)" for name in SIGNALS)
     ranked = ", ".join(f"struct({name}_z AS z, '{name}' AS signal)" for name in SIGNALS)
@@ -78,10 +95,19 @@ def _novelty(dated: DataFrame) -> DataFrame:
     return aggregate(uses, _DAY, **weighted)
 
 
-def _z_score(signal: str, typical_variance: float) -> str:
-    """SQL for a day's distance from the mean of the subscriber's other days; 0 without any."""
-    # Taking one day out moves the mean away from it, and takes its share out of the scatter.
-    distance = f"({signal} - {signal}_mean) * days / (days - 1)"
-    scatter = f"greatest({signal}_variance - pow({distance}, 2) / days, 0) * (days - 1)"
-    variance = f"({scatter} + {_PRIOR_DAYS * typical_variance}D) / (days - 2 + {_PRIOR_DAYS})"
-    return f"IF(days > 1, {distance} / sqrt({variance} * days / (days - 1)), 0)"
+def _z_score(signal: str, mean: float, within: float, between: float) -> str:
+    """SQL for a day's distance from what the subscriber's other days and the population suggest.
+
+    ``within`` is the usual variance of one subscriber's days, and ``between`` that of subscribers' means.
+    """
+    days, others = f"{signal}_count", f"({signal}_count - 1)"
+    # The population's mean is worth as many days as would tell as much about a subscriber.
+    weight = within / between
+    expected = f"({signal}_mean * {days} - {signal} + {weight * mean}D) / ({others} + {weight}D)"
+    own_share = f"try_divide(pow({signal} - {signal}_mean, 2) * {days}, {others})"
+    scatter = f"greatest({signal}_variance * {others} - {own_share}, 0)"
+    variance = f"({scatter} + {_PRIOR_DAYS * within}D) / (greatest({others} - 1, 0) + {_PRIOR_DAYS})"
+    score = f"({signal} - {expected}) / sqrt({variance} * (1 + 1 / ({others} + {weight}D)))"
+    if signal in _COLLAPSES:
+        score += f" * {signal}_records / ({signal}_records + {_FEW_RECORDS})"
+    return f"IF({signal} IS NULL, 0, {score})"

@@ -26,7 +26,9 @@ def silence_risk(
     """For subscribers active in the days before ``cutoff``, the chance of no record in those after.
 
     A logistic regression learns from the same question asked at earlier cutoffs, whose answers all
-    lie before this one. ``went_silent`` is what happened, for judging the model; it is no input.
+    lie before this one. ``training_cutoffs`` bounds its labelled rows: one per subscriber for each of so
+    many consecutive days. Records older than their histories play no part and are not read.
+    ``went_silent`` is what happened, for judging the model; it is no input.
     """
     shifts = [0, *range(horizon_days, horizon_days + training_cutoffs)]
     cases = checkpoint(_cases(events, cutoff, shifts, history_days, horizon_days))

@@ -39,3 +39,8 @@ def fx_range_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 def usage_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day is for its subscriber."""
     return anomaly_scores(load(spark, data_dir, "cdr_events"))
+
+
+def hosted_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each day is for the subscribers of the hosted brand."""
+    return anomaly_scores(load(spark, data_dir, "hosted_cdr_events"))

@@ -92,6 +92,7 @@ INPUT_TABLES = {
     "crm_devices": DEVICES,
     "daily_usage_store": DAILY_USAGE,
     "usage_requests": USAGE_REQUESTS,
+    "hosted_cdr_events": CDR_EVENTS,
 }
 
 

@@ -81,6 +81,9 @@ class _Tables:
 
         return self.with_copies([event() for _ in range(900)])
 
+    def hosted_cdr_events(self) -> list:
+        return self.cdr_events()
+
     def billable_usage(self) -> list:
         return self.cdr_events()
 

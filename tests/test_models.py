@@ -165,15 +165,19 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         (3, "hours"): lambda number: {"event_ts": at(days=7, hours=2)},
         (4, "destinations"): lambda number: {"other_meta": {"dest_nr": f"premium {number}"}},
         (5, "bad_measures"): lambda number: {"bytes": -1, "duration_sec": None},
+        (6, "small_records"): lambda number: {"bytes": 0},
     }
     days = {key: list(usual_day(*key)) for key in product(range(40), range(14))}
     for (subscriber, _), alter in planted.items():
         days[subscriber, 7] = [row | alter(number) for number, row in enumerate(days[subscriber, 7])]
 
+    spree = {"msisdn": "new", "event_ts": at(days=7, hours=3), "duration_sec": 1800}
+    days["new", 7] = [spree | {"other_meta": {"dest_nr": str(number)}} for number in range(2000)]
+
     scores = anomaly_scores(events(spark, [row for rows in days.values() for row in rows]))
-    top = scores.orderBy(scores.anomaly_score.desc()).limit(len(planted))
+    top = scores.orderBy(scores.anomaly_score.desc()).limit(len(planted) + 1)
     expected = [(str(subscriber), at(days=7).date(), signal) for subscriber, signal in planted]
-    assert_rows(top.select("msisdn", "event_date", "main_signal"), expected)
+    assert_rows(top.where("msisdn != 'new'").select("msisdn", "event_date", "main_signal"), expected)
 
 
 def test_every_active_day_of_awkward_tables_gets_a_finite_score(spark, awkward_dir):

@@ -1,10 +1,17 @@
-"""Broken links, shared numbers and duplicate customers in the customer tables."""
+"""Broken links, shared numbers, duplicate customers and lost changes in the customer tables."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cellmeter.feeds.changes import CHANGE_ORDER, ENTITIES, Entity, image_field
+from cellmeter.feeds.deliveries import MESSAGE_ID
 from cellmeter.operators.graph import connected_components
 from cellmeter.operators.keyed import aggregate, stack
+from cellmeter.operators.ordered import split_hot_keys, with_previous
 from cellmeter.operators.skew import skewed_join
+from cellmeter.sources.workspace import checkpoint
 
 
 def integrity_findings(accounts: DataFrame, addresses: DataFrame, devices: DataFrame) -> DataFrame:
@@ -45,3 +52,55 @@ def linked_groups(accounts: DataFrame) -> DataFrame:
     return accounts.join(components, accounts.account_id == components.node, "left").selectExpr(
         "account_id", "nvl(label, account_id) AS group_id", "nvl(size, 1) AS group_size"
     )
+
+
+def lost_changes(exports: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """The valid changes, each given once, that contradict the row as the export and earlier changes left it.
+
+    The ``problem`` is ``created_twice``, ``missing_row`` or ``stale_row``: an update's before-image or a
+    re-read shows other values, in the ``differing_fields``. Each reveals a change that never arrived.
+    """
+    row = ["source_table", "row_key"]
+
+    def values_of(image: str) -> str:
+        cases = (f"WHEN '{one.name}' THEN {_comparable(one, partial(image_field, image))}" for one in ENTITIES)
+        return f"IF({image} IS NULL, NULL, CASE source_table {' '.join(cases)} END)"
+
+    changed = changes.selectExpr(
+        *row,
+        *CHANGE_ORDER,
+        "op",
+        f"IF(op = 'd', NULL, {values_of('after')}) AS leaves",
+        f"IF(op = 'u', {values_of('before')}, NULL) AS found",
+    )
+    exported = (
+        exports[entity.name].selectExpr(
+            f"'{entity.name}' AS source_table",
+            f"{entity.key} AS row_key",
+            f"{_comparable(entity, lambda name, _: name)} AS leaves",
+        )
+        for entity in ENTITIES
+    )
+    # An exported row has no offset, and so comes before all changes to it.
+    history = split_hot_keys(checkpoint(stack(changed, *exported)), row, "msg_offset")
+    differing = """array_compact(zip_with(
+        previous.leaves, IF(op = 'r', leaves, found), (had, has) -> IF(had.value <=> has.value, NULL, had.name)))"""
+    problem = """CASE WHEN op = 'c' THEN IF(previous.leaves IS NULL, NULL, 'created_twice')
+                      WHEN previous.leaves IS NULL THEN 'missing_row'
+                      WHEN differing != '' THEN 'stale_row' END"""
+    return (
+        with_previous(history, row, CHANGE_ORDER, ["leaves"])
+        .where("op IS NOT NULL")
+        .selectExpr("*", f"array_join({differing}, ',') AS differing")
+        .selectExpr(*MESSAGE_ID, *row, "op", f"{problem} AS problem", "differing AS differing_fields")
+        .where("problem IS NOT NULL")
+    )
+
+
+def _comparable(entity: Entity, sql_of: Callable[[str, str], str]) -> str:
+    """SQL for a row as names and texts in order of name, which is one type for all tables."""
+    fields = (
+        f"struct('{name}' AS name, string({sql_of(name, data_type)}) AS value)"
+        for name, data_type in sorted(entity.schema.items())
+    )
+    return f"array({', '.join(fields)})"

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.customers.audits import integrity_findings, linked_groups
+from cellmeter.customers.audits import integrity_findings, linked_groups, lost_changes
 from cellmeter.customers.history import account_versions
 from cellmeter.customers.replicas import expected_counts, last_images
 from cellmeter.feeds.changes import ACCOUNTS, ADDRESSES, ENTITIES, row_images, valid_changes
+from cellmeter.feeds.deliveries import first_deliveries
 from cellmeter.sources.tables import load
 
 
@@ -37,6 +38,12 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_groups(load(spark, data_dir, "crm_accounts"))
 
 
+def crm_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that contradict the row they apply to, so that one before them must have been lost."""
+    changes = valid_changes(first_deliveries(load(spark, data_dir, "crm_messages")))
+    return lost_changes(_exports(spark, data_dir), changes)
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_changes(load(spark, data_dir, "crm_messages"))
 

@@ -3,14 +3,17 @@
 Each writes into a new part of the shared folder and returns what it wrote, read back.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.operators.keyed import stack_named
+from cellmeter.operators.keyed import stack, stack_named
 from cellmeter.plans import (
+    account_erasure,
+    billing_adjustments,
     billing_dimensions,
     billing_increment,
     cdr_compaction,
@@ -20,6 +23,7 @@ from cellmeter.plans import (
     feeds_to_bill,
     forex_candles,
     hourly_billing,
+    price_screening,
     replay,
     replica_merge,
     summary_backfill,
@@ -29,9 +33,9 @@ from cellmeter.plans import (
     unify_feeds,
     usage_reports,
 )
-from cellmeter.schemas import CDR_EVENTS, DEVICES, FX_PRICES
+from cellmeter.schemas import CDR_EVENTS, DEVICES, FX_PRICES, conform
 from cellmeter.sources.jdbc import DatabaseTable, configured_url
-from cellmeter.sources.tables import table_path
+from cellmeter.sources.tables import load, table_path
 from cellmeter.sources.topics import Broker, read_published
 from cellmeter.sources.workspace import new_folder
 
@@ -103,6 +107,37 @@ def hourly_billing_increment(
     return bill.where(bill.hour_start >= split).drop("hour_voice_seconds", "hour_data_bytes")
 
 
+def job_billing_adjustments(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[date] = (datetime(2024, 2, 28), datetime(2024, 3, 2, 12)),
+) -> DataFrame:
+    """Charges and adjustments after a billing run at each cutoff and a last one for the rest."""
+    paths = _paths(spark, data_dir, "cdr_messages")
+    for cutoff in (*cutoffs, None):
+        entries = billing_adjustments.run(spark, billing_adjustments.Settings(**paths, cutoff=cutoff))
+    return entries
+
+
+def job_closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call records without the numbers of closed accounts."""
+    settings = account_erasure.Settings(
+        **_paths(spark, data_dir, "cdr_events"),
+        accounts_path=table_path(data_dir, "crm_accounts"),
+        changes_path=table_path(data_dir, "crm_messages"),
+    )
+    as_given = dict(load(spark, data_dir, "cdr_events").dtypes)
+    return conform(account_erasure.run(spark, settings), {**as_given, "erasure": "string"}).selectExpr(
+        "* EXCEPT (other_meta, erasure)", "sort_array(map_entries(other_meta)) AS meta_entries", "erasure"
+    )
+
+
+def fx_price_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price with the median around it, accepted or set aside."""
+    tables = price_screening.run(spark, price_screening.Settings(**_paths(spark, data_dir, "fx_prices")))
+    return stack(*tables.values())
+
+
 def feeds_to_hourly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bill made from raw messages, with current customer and exchange rate."""
     settings = feeds_to_bill.Settings(

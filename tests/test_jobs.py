@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellmeter import catalog, cli
+from cellmeter.feeds.quarantine import REJECTS
 from cellmeter.functions.tariffs import Tariff
 from cellmeter.plans import (
+    billing_adjustments,
     billing_increment,
     cdr_compaction,
     cdr_summaries,
@@ -19,8 +21,9 @@ from cellmeter.plans import (
     replica_merge,
     summary_backfill,
     tick_database,
+    usage_reports,
 )
-from cellmeter.schemas import SEQUENCED_MESSAGES, MissingColumnsError
+from cellmeter.schemas import METERED_USAGE, SEQUENCED_MESSAGES, USAGE_REQUESTS, MissingColumnsError
 from cellmeter.settings import SettingsError, load_settings
 from cellmeter.sources.jdbc import DatabaseTable, configured_url
 from cellmeter.sources.store import Store
@@ -29,7 +32,7 @@ from cellmeter.sources.topics import Broker
 from cellmeter.specs import expand, sql_for
 from cellmeter.streaming import crm_replica, daily_usage, tick_history
 from cellmeter.usage.summaries import summarize
-from tests.builders import message_rows, table, voice_record
+from tests.builders import at, message_rows, table, voice_record
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 EXAMPLE_CONFIG = Path(__file__).parents[1] / "conf" / "jobs.toml"
@@ -105,6 +108,67 @@ def test_billing_new_hours_leaves_stored_files_alone_and_can_be_repeated(spark,
     assert set(first.inputFiles()) < set(second.inputFiles()) == set(third.inputFiles())
 
 
+def test_usage_for_a_billed_hour_becomes_an_adjustment_without_reading_the_bill(spark, tmp_path):
+    settings = billing_increment.Settings(input_path=str(tmp_path / "in put"), output_path=str(tmp_path / "out"))
+    store = Store(spark, settings.output_path)
+
+    def after(*calls, mode="append"):
+        rows = [(at(hours=hour), msisdn, "voice", 60 * minutes) for msisdn, hour, minutes in calls]
+        table(spark, METERED_USAGE, rows).write.parquet(settings.input_path, mode)
+        return billing_increment.run(spark, settings)
+
+    billed = [Path(name.removeprefix("file://")) for name in after(("1", 0, 1), ("1", 5, 2)).inputFiles()]
+    contents = {path: path.read_bytes() for path in billed}
+    for path in billed:
+        path.write_bytes(b"made unreadable for the test")
+    after(("1", 5, 4), ("2", 1, 10), ("1", 6, 8))
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    columns = "msisdn", "hour(hour_start)", "hour_cost_zar", "running_balance_zar"
+    bill = billing_increment.run(spark, settings).selectExpr(*columns)
+    assert_rows(bill, [("1", 0, 1.0, 1.0), ("1", 5, 2.0, 3.0), ("1", 6, 8.0, 15.0)])
+    adjustments = store.read_log(billing_increment.ADJUSTMENTS).selectExpr(*columns)
+    assert_rows(adjustments, [("1", 5, 4.0, 7.0), ("2", 1, 10.0, 10.0)])
+    with pytest.raises(ValueError, match="are gone"):
+        after(("1", 0, 1), mode="overwrite")
+
+
+def test_closed_periods_take_late_usage_as_adjustments_and_runs_can_be_repeated(spark, tmp_path):
+    def run(cutoff, first_offset, *calls):
+        records = [voice_record(start_time=f"2024-02-19 {time}:00", call_duration_sec=60) for time, _ in calls]
+        rows = message_rows("cdr_voice", [*records, "{"], first_offset)
+        for row, (_, arrival_hour) in zip(rows, calls, strict=False):
+            row["broker_ts"] = at(hours=arrival_hour)
+        table(spark, SEQUENCED_MESSAGES, rows).write.parquet(f"{tmp_path}/{first_offset}")
+        settings = billing_adjustments.Settings(
+            input_path=f"{tmp_path}/{first_offset}", output_path=f"{tmp_path}/out", cutoff=cutoff
+        )
+        entries = billing_adjustments.run(spark, settings)
+        assert_rows(billing_adjustments.run(spark, settings), entries)
+        return entries.selectExpr("run_no", "hour(hour_start)", "entry_type", "records", "running_balance_zar")
+
+    first = [(1, 1, "charge", 1, 1.0)]
+    assert_rows(run(at(hours=2), 0, ("01:59", 1), ("01:00", 2), ("02:00", 1)), first)
+    assert_rows(run(None, 10, ("01:30", 9)), [*first, (2, 1, "adjustment", 2, 3.0), (2, 2, "charge", 1, 4.0)])
+    assert Store(spark, f"{tmp_path}/out").read_log(REJECTS).count() == 2
+
+
+def test_usage_reports_open_only_the_dates_that_valid_requests_cover(spark, tmp_path):
+    calls = [voice_record(start_time=f"2024-02-{day}") for day in (10, 11, 12)]
+    table(spark, SEQUENCED_MESSAGES, message_rows("cdr_voice", calls)).write.parquet(f"{tmp_path}/in")
+    daily_merge.run(spark, daily_merge.Settings(input_path=f"{tmp_path}/in", output_path=f"{tmp_path}/live"))
+    (unasked,) = (tmp_path / "live").glob("daily_usage/*/partition=2024-02-11/*.parquet")
+    unasked.write_bytes(b"made unreadable for the test")
+    bounds = [(10, 10), (12, 13), (12, 10)]
+    requests = [(n, "100", f"202402{a}000000", f"202402{b}000000") for n, (a, b) in enumerate(bounds)]
+    table(spark, USAGE_REQUESTS, requests).write.parquet(f"{tmp_path}/requests")
+    settings = usage_reports.Settings(
+        requests_path=f"{tmp_path}/requests", daily_path=f"{tmp_path}/live", output_path=f"{tmp_path}/out"
+    )
+    assert_rows(usage_reports.run(spark, settings).select("request_id", "usage_count"), enumerate([1, 1, None]))
+
+
 def test_a_late_record_rewrites_only_its_own_date(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     days = ("2024-02-10", "2024-02-11", "2024-02-10")
@@ -119,7 +183,7 @@ def test_a_late_record_rewrites_only_its_own_date(spark, tmp_path):
     assert_rows(summary.select("voice_count"), [(2,), (1,)])
 
 
-def test_ticks_inserted_twice_are_counted_once(spark, tiny_dir, tmp_path):
+def test_a_second_load_adds_no_tick_and_a_duplicate_shows_in_the_totals(spark, tiny_dir, tmp_path):
     database = DatabaseTable(url=configured_url(spark), table="ticks_twice")
     messages = table_path(tiny_dir, "tick_messages")
     streamed = tick_history.Settings(
@@ -130,8 +194,11 @@ def test_ticks_inserted_twice_are_counted_once(spark, tiny_dir, tmp_path):
     )
     history = tick_history.run(spark, streamed)
     assert_rows(tick_database.read_ticks(spark, database), history.drop("inserted_at", "tick_date"))
-    totals = tick_database.run(spark, tick_database.Settings(input_path=messages, database=database))
-    assert_matches_sql(totals, sql_for("tick_database_load"), tiny_dir)
+    settings = tick_database.Settings(input_path=messages, database=database)
+    assert_matches_sql(tick_database.run(spark, settings), sql_for("tick_database_load"), tiny_dir)
+
+    database.append(history.limit(1).drop("tick_date").selectExpr("*", "0 AS shard_no"))
+    assert_rows(tick_database.run(spark, settings).selectExpr("sum(ticks)"), [(history.count() + 1,)])
 
 
 def test_landed_files_become_daily_usage_and_a_quarantine(spark, awkward_dir, tmp_path):

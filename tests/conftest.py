@@ -2,11 +2,16 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from cellmeter import catalog
 from cellmeter.operators.skew import MIN_SHARE_SETTING
+from cellmeter.schemas import INPUT_TABLES
 from cellmeter.session import build_session
+from cellmeter.sources.tables import table_path
 from tests.awkward import write_awkward_tables
+from tests.builders import arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +59,17 @@ def split_small_keys(spark):
     spark.conf.set(MIN_SHARE_SETTING, "3")
     yield
     spark.conf.unset(MIN_SHARE_SETTING)
+
+
+@pytest.fixture
+def query(spark, tmp_path_factory):
+    """Run a query by its name on the given rows per table; the other tables are empty."""
+
+    def run(name, **tables):
+        folder = str(tmp_path_factory.mktemp("tables"))
+        for table, schema in INPUT_TABLES.items():
+            pq.write_table(arrow_table(schema, tables.pop(table, [])), table_path(folder, table))
+        assert not tables
+        return catalog.queries()[name](spark, folder)
+
+    return run

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate, stack
 from cellmeter.operators.skew import HotKeys, skewed_join
-from cellmeter.sources.workspace import checkpoint, cut_lineage
+from cellmeter.sources.workspace import checkpoint, cut_lineage, ship_library
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _EDGES_PER_LOAD = 1_000_000
@@ -151,6 +151,7 @@ def _components_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         if load:
             yield merged(load)
 
+    ship_library(edges.sparkSession)
     # Rebalancing keeps a node's edges together, but splits partitions that a hub makes too large.
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
     node_type = edges.schema["src"].dataType.simpleString()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellmeter.session import shuffle_partitions
 
 MIN_SHARE_SETTING = "spark.cellmeter.minRowsPerShare"
-"""No key is split into parts of fewer rows than this."""
+"""No key is split into parts of fewer rows than this. It overrides each operator's ``min_share``."""
 
 _MIN_ROWS_PER_SHARE = 20_000
 _SHARES_PER_PARTITION = 4
@@ -36,7 +36,9 @@ class HotKeys:
     has_pile: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], position: str = "NULL") -> "HotKeys":
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], position: str = "NULL", min_share: int = _MIN_ROWS_PER_SHARE
+    ) -> "HotKeys":
         """Count and sample ``rows``, which should be a scan or a checkpoint.
 
         As in Spark's range partitioning, the size of the sample depends only on the number of
@@ -45,7 +47,7 @@ class HotKeys:
         spark = rows.sparkSession
         total = rows.count()
         shares = min(
-            total // int(spark.conf.get(MIN_SHARE_SETTING, str(_MIN_ROWS_PER_SHARE))),
+            total // int(spark.conf.get(MIN_SHARE_SETTING, str(min_share))),
             _SHARES_PER_PARTITION * shuffle_partitions(spark),
             _MAX_SHARES,
         )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.fields import CSV_VALUES, csv_records, csv_values, named_values, with_parsed
 from cellmeter.session import use_utc
 from cellmeter.sources.files import Folder
+from cellmeter.sources.workspace import ship_library
 
 PART_BYTES = 4 << 20
 
@@ -35,6 +36,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, path: str):
         use_utc(spark)
+        ship_library(spark)
         self._spark = spark
         scheme, host, self._path = re.fullmatch("(?s)([^:]+):(?://([^/]*))?(.*)", Folder(spark, path).path).groups("")
         self._file_system = f"{scheme.replace('s3a', 's3')}://{host}/"

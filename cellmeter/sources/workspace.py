@@ -1,12 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import io
 import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakSet
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +21,8 @@ from cellmeter.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PERSISTING = Lock()
+_SHIPPING = Lock()
+_SHIPPED_TO = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +51,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library, also on executors that do not have it installed."""
+
+    def pack(package: Traversable, name: str, archive: ZipFile) -> None:
+        for entry in package.iterdir():
+            if entry.is_dir():
+                pack(entry, f"{name}/{entry.name}", archive)
+            elif entry.name.endswith(".py"):
+                archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED_TO:
+            return
+        content, folder = io.BytesIO(), Folder(spark, new_folder(spark, "library"))
+        with ZipFile(content, "w") as archive:
+            pack(files("cellmeter"), "cellmeter", archive)
+        folder.create("cellmeter-tasks.zip", content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/cellmeter-tasks.zip")
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
 def persisted(rows: DataFrame) -> DataFrame:
     """Persist rows in partitions sized to the data, not one per shuffle partition however small."""
     resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -76,11 +104,9 @@ def cut_lineage(rows: DataFrame, iteration: int) -> DataFrame:
     """``checkpoint`` for a loop that joins its state to itself.
 
     A checkpoint inherits the optimizer's size estimate, which every such join squares, until the
-    number itself is slow to compute. Passing through Parquet now and then restores the true size.
+    number itself is slow to compute. Now and then the rows are wrapped anew, which forgets it.
     """
+    saved, spark = checkpoint(rows), rows.sparkSession
     if iteration % 4:
-        return checkpoint(rows)
-    spark = rows.sparkSession
-    path = new_folder(spark, "iteration")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return saved
+    return DataFrame(spark._jsparkSession.createDataFrame(saved._jdf.javaRDD(), saved._jdf.schema()), spark)

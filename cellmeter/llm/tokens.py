@@ -1,6 +1,9 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,14 +18,16 @@ ID_BYTES = 4
 
 _SLICE_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 64 << 20
+_SEPARATOR = " ~ "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file on the submitting machine, and the id that closes every example.
 
-    Set ``ignores_spaces`` if the tokenizer drops white space and no token spans it. Each distinct word
-    of a batch is then encoded only once, which gives the same ids several times faster.
+    Set ``ignores_spaces`` if the tokenizer drops white space and no token spans it. A worker then
+    encodes only the words that it has not met lately, which gives the same ids several times faster.
     """
 
     path: str
@@ -34,14 +39,14 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(self.path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        shared = spark.sparkContext.broadcast(tokenizer)
-        encode_slice = _encode_by_word if self.ignores_spaces else _encode_whole
+        encoder = _WordEncoder(tokenizer) if self.ignores_spaces else partial(_encode_whole, tokenizer)
+        shared = spark.sparkContext.broadcast(encoder)
 
         @F.arrow_udf("binary")
         def token_ids(texts: pa.Array) -> pa.Array:
             slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
             cuts = [0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(texts)]
-            return pa.concat_arrays([encode_slice(shared.value, texts[a:b]) for a, b in pairwise(cuts)])
+            return pa.concat_arrays([shared.value(texts[a:b]) for a, b in pairwise(cuts)])
 
         return [token_ids(F.make_valid_utf8(F.coalesce(name, F.lit("")))) for name in columns]
 
@@ -83,17 +88,48 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(one, "<u4").tobytes() for one in ids], pa.binary())
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    ids, counts = [np.zeros(0, "<u4")], [[0]]
-    for first in range(0, len(coded.dictionary), _WORDS_PER_CALL):
-        distinct = coded.dictionary[first : first + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(distinct, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(distinct)))
-    by_word = pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)), np.concatenate(ids))
-    in_order = by_word.take(coded.indices)
-    offsets = pc.multiply_checked(in_order.offsets.take(words.offsets), pa.scalar(ID_BYTES, pa.int32()))
-    buffers = [None, offsets.buffers()[1], in_order.values.buffers()[1]]
-    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+class _WordEncoder:
+    """Encodes texts word by word. As a broadcast value it lives, with its memory, as long as a worker."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._separator = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        self._recent = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        in_order = self._look_up(coded.dictionary).take(coded.indices)
+        offsets = pc.multiply_checked(in_order.offsets.take(words.offsets), pa.scalar(ID_BYTES, pa.int32()))
+        buffers = [None, offsets.buffers()[1], in_order.values.buffers()[1]]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which then are the most recent."""
+        places = pc.index_in(self._recent["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        found = [*self._recent["ids"].filter(places.is_valid()).chunks, *self._encode(words.take(unknown))]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, unknown])))
+
+        recent = pa.concat_tables([pa.table({"word": words, "ids": ids}), self._recent.filter(places.is_null())])
+        while recent.nbytes > _REMEMBERED_BYTES:
+            recent = recent[: len(recent) * 9 // 10]
+        self._recent = recent.combine_chunks()
+        return ids
+
+    def _encode(self, words: pa.Array) -> Iterator[pa.Array]:
+        """One text of many words, cut again at a separator, costs half as much as a text per word."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_pylist()
+            ids = np.array(self._ids_of([_SEPARATOR.join(["", *some, ""])])[0], np.uint32)
+            cuts = np.flatnonzero(np.isin(ids, self._separator))
+            if len(cuts) == len(some) + 1:
+                yield pa.ListArray.from_arrays(cuts - np.arange(len(cuts)), np.delete(ids, cuts))
+            else:
+                yield pa.array(self._ids_of(some), pa.list_(pa.uint32()))
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        # A Spark task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

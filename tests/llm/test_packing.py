@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from cellmeter.llm import queries
 from cellmeter.llm.packing import Limits, assemble_sequences, pack, pack_documents, pack_instructions
 from cellmeter.llm.stages import word_vocabulary
-from cellmeter.llm.tokens import Vocabulary
+from cellmeter.llm.tokens import Vocabulary, tokenize_documents
+from cellmeter.session import overriding
 from tests.llm.corpus import documents, in_any_order, odd_documents, prose, stored
 
 EXAMPLES = "doc_id bigint, ids binary, loss_mask binary"
@@ -93,6 +94,14 @@ def test_odd_documents_get_the_ids_of_the_whole_text(spark):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_remembered_words_give_the_same_ids_in_later_batches(spark):
+    rows = [(i, prose(i, 300) + " a~b ~" * (i == 7)) for i in range(20)]
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        found = tokenize_documents(documents(spark, rows).coalesce(1), word_vocabulary()).collect()
+    encode = encoder(word_vocabulary())
+    assert [row.ids for row in found] == [as_bytes([*encode(text), 2]) for _, text in rows]
+
+
 def test_only_responses_bear_loss_in_assembled_sequences(spark):
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=50256)
     rows = [(1, "Name a  colour.\n", " Blue"), (2, None, None)]

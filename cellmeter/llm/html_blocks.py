@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ _UNREAD_TAGS = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _REGION_TAGS = _BLOCK_TAGS - _HEADINGS - {"html", "body"}
+_CONTAINER_TAGS = frozenset("article aside body div footer form header main nav td".split())
 _PROSE_TAGS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 # For each element, the open elements that its start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -48,7 +50,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Features(NamedTuple):
-    """What the classifier knows of a block. Link density is the share of its characters inside links."""
+    """What the classifier knows of a block. Link density is the share of its characters inside links.
+
+    The last four say whether markup names it furniture or content, whether other blocks are marked as
+    content more clearly, and whether it lies outside the element with the most running text.
+    """
 
     words: int
     link_density: float
@@ -61,6 +67,17 @@ class Features(NamedTuple):
     in_furniture: bool
     in_content: bool
     beside_content: bool
+    beside_most_text: bool
+
+
+@dataclass
+class _Container:
+    """The numbers of the blocks inside an element, and the unlinked words of those directly inside."""
+
+    first: int = 0
+    end: int | None = None
+    words: float = 0
+    parent: int = 0
 
 
 class _Element(NamedTuple):
@@ -72,6 +89,7 @@ class _Element(NamedTuple):
     furniture: str = ""
     is_link: bool = False
     is_unread: bool = False
+    container: int = 0
 
 
 class _Block(NamedTuple):
@@ -90,6 +108,8 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     blocks = parser.blocks
     # A page that marks its content in several ways is taken at its most specific.
     content = max((block.element.content for block in blocks if not block.element.furniture), default=0)
+    fullest = max(parser.containers, key=lambda container: container.words)
+    most_text = range(len(blocks))[fullest.first : fullest.end]
     padded = [_Block(), *blocks, _Block()]
     return [
         (
@@ -106,9 +126,10 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
                 bool(block.element.furniture),
                 block.element.content > 0,
                 block.element.content < content,
+                number not in most_text,
             ),
         )
-        for before, block, after in zip(padded, blocks, padded[2:], strict=False)
+        for number, (before, block, after) in enumerate(zip(padded, blocks, padded[2:], strict=False))
     ]
 
 
@@ -118,6 +139,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[_Block] = []
+        self.containers = [_Container()]
         self._open = [_Element()]
         self._open_tags = Counter()
         self._parts: list[str] = []
@@ -134,7 +156,11 @@ class _BlockParser(HTMLParser):
         elif tag == "a" == self._open[-1].tag:
             self.handle_endtag("a")
         if tag not in _VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            element = _child(self._open[-1], tag, dict(attrs))
+            if tag in _CONTAINER_TAGS:
+                element = element._replace(container=len(self.containers))
+                self.containers.append(_Container(len(self.blocks), parent=self._open[-1].container))
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -143,9 +169,11 @@ class _BlockParser(HTMLParser):
         # The end of an inline element does not close the blocks that were opened inside it.
         closes_blocks = tag in _BLOCK_TAGS or tag in _UNREAD_TAGS
         while self._open_tags[tag] and (closes_blocks or self._open[-1].tag not in _BLOCK_TAGS):
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _CONTAINER_TAGS:
+                self.containers[closed.container].end = len(self.blocks)
+            if closed.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -170,6 +198,11 @@ class _BlockParser(HTMLParser):
             text = " ".join(words)
             link_density = self._linked_characters / (len(text) - len(words) + 1)
             self.blocks.append(_Block(text, len(words), link_density, self._owner))
+            container = self.containers[self._owner.container]
+            # A div with text of its own serves as a paragraph.
+            if self._owner.block == "div":
+                container = self.containers[container.parent]
+            container.words += 0 if self._owner.furniture else len(words) * (1 - link_density)
         self._parts, self._linked_characters, self._owner = [], 0, None
 
 
@@ -195,6 +228,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         furniture,
         parent.is_link or tag == "a" and "href" in attributes,
         parent.is_unread or tag in _UNREAD_TAGS or is_hidden and tag not in ("html", "body"),
+        parent.container,
     )
 
 

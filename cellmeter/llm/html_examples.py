@@ -17,6 +17,7 @@ _MARKUP = {
     "notice": ('div role="alert"', 'div class="cookie-notice"', "div"),
     "advert": ('div class="ad"', 'div class="sponsored"', "div"),
     "sidebar": ("aside", 'div class="sidebar"', "div"),
+    "comments": ('section id="comments"', 'div class="comments"', "div"),
     "footer": ("footer", 'div class="footer"', "div"),
     "column": ("main", "div", "div"),
     "article": ("article", 'div class="post-content"', "div"),
@@ -24,7 +25,7 @@ _MARKUP = {
 _SEMANTIC, _NAMED, _BARE = range(3)
 
 
-def example_blocks(pages: int = 240, seed: int = 0) -> Iterator[tuple[Features, bool]]:
+def example_blocks(pages: int = 450, seed: int = 0) -> Iterator[tuple[Features, bool]]:
     """The features of every block of so many pages, and whether it belongs to the article."""
     draw = random.Random(seed)
     for number in range(pages):
@@ -33,61 +34,69 @@ def example_blocks(pages: int = 240, seed: int = 0) -> Iterator[tuple[Features,
 
 
 class _Page:
+    """Where markup tells the parts apart, any of them may be long or short. Elsewhere size has to."""
+
     def __init__(self, draw: random.Random, style: int):
-        self._draw, self._style = draw, style
+        self._draw, self._style, self._is_marked = draw, style, style != _BARE
 
     def html(self) -> str:
         top = self._some(
-            self._part("notice", self._words(_OTHER, 6, 20) + self._link(_OTHER, 2, 4)),
-            self._part("header", self._words(_OTHER, 1, 6)),
-            self._part("menu", self._links(1, 2)),
-            self._advert(),
+            self._aside("notice", self._remark() + self._some(self._link(_OTHER, 2, 4))),
+            self._aside("header", self._some("<h1>") + self._words(_OTHER, 1, 6)),
+            self._aside("menu", self._links(1, 2)),
+            self._aside("advert", self._remark()),
         )
-        teaser = f"<p>{self._words(_OTHER, 8, 60)}</p>" if self._style != _BARE else ""
         bottom = self._some(
-            self._part("sidebar", f"<h3>{self._words(_OTHER, 1, 3)}</h3>{self._links(3, 9)}{teaser}"),
-            self._advert(),
-            f"<form><p>{self._words(_OTHER, 3, 30)}</p></form>",
-            self._part("footer", self._some(self._links(1, 2)) + self._words(_OTHER, 3, 14)),
+            self._aside("sidebar", f"<h3>{_OTHER}</h3>" + self._some(self._links(3, 9), self._remark())),
+            self._aside("advert", self._remark()),
+            f"<form>{self._remark()}</form>",
+            self._aside("footer", self._some(self._links(1, 2)) + self._remark()),
         )
-        column = self._part("article", self._article()) + self._some(self._comments())
+        column = self._article() + self._some(self._comments())
         return top + self._draw.choice([column, self._part("column", column)]) + bottom
 
     def _article(self) -> str:
-        is_marked = self._style != _BARE
-        parts = [self._some(f"<h1>{self._words(_MAIN, 1, 14)}</h1>"), f"<p>{self._words(_MAIN, 12, 90)}</p>"]
+        headline, body = self._some(f"<h1>{self._words(_MAIN, 1, 14)}</h1>"), self._paragraphs()
+        inner = self._draw.choices(
+            [headline + body, f"{headline}<div>{body}</div>", f"<div>{body}</div><div>{body}</div>"], [8, 3, 1]
+        )[0]
+        return self._part("article", inner) if self._is_marked or self._draw.random() < 0.8 else inner
+
+    def _paragraphs(self) -> str:
+        parts = [f"<p>{self._words(_MAIN, 1 if self._is_marked else 40, 90)}</p>"]
         for _ in range(self._draw.randint(0, 8)):
             choices = [
                 f"<p>{self._words(_MAIN, 1, 25)}</p>",
                 f"<p>{self._words(_MAIN, 10, 150)}{self._link(_MAIN, 1, 5)}</p>",
                 f"<h2>{self._words(_MAIN, 1, 8)}</h2><p>{self._words(_MAIN, 10, 120)}</p>",
                 f"<ul><li>{self._words(_MAIN, 1, 12)}<li>{self._words(_MAIN, 1, 12)}</ul>",
-                f"<div>{self._words(_MAIN, 1 if is_marked else 25, 80)}</div>",
+                f"<div>{self._words(_MAIN, 1 if self._is_marked else 25, 80)}</div>",
+                self._part("advert", self._remark() if self._is_marked else self._link(_OTHER, 2, 9)),
             ]
-            if is_marked:
-                choices += [
-                    f"<p>{self._words(_MAIN, 1, 4)}{self._link(_MAIN, 1, 6)}</p>",
-                    self._part("advert", self._words(_OTHER, 2, 40)),
-                ]
+            if self._is_marked:
+                choices.append(f"<p>{self._words(_MAIN, 0, 3)}{self._link(_MAIN, 1, 6)}</p>")
             parts.append(self._draw.choice(choices))
         return "".join(parts)
 
-    def _advert(self) -> str:
-        text = self._words(_OTHER, 2, 14 if self._style == _BARE else 50)
-        return self._draw.choice([self._part("advert", text), f"<div>{text}</div>"])
-
     def _comments(self) -> str:
-        comment = f"<div>{self._link(_OTHER, 1, 2)}</div><p>{self._words(_OTHER, 3, 70)}</p>"
-        if self._style == _BARE:
-            return ""
-        return self._draw.choice(['<div class="comments">', "<div>"]) + 2 * comment + "</div>"
+        author = self._draw.choice([self._link, self._words])
+        comments = (f"<div><div>{author(_OTHER, 1, 3)}</div>{self._remark()}</div>" for _ in range(3))
+        return self._aside("comments", "".join(comments))
+
+    def _remark(self) -> str:
+        most = self._draw.choice([12, 150 if self._is_marked else 40])
+        return self._some("<p>") + self._words(_OTHER, 2, most)
+
+    def _aside(self, name: str, inner: str) -> str:
+        """Even pages that mark their article leave some of the rest unmarked."""
+        return self._part(name, inner) if self._draw.random() < 0.7 else f"<div>{inner}</div>"
 
     def _part(self, name: str, inner: str) -> str:
         opening = _MARKUP[name][self._style]
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
     def _some(self, *parts: str) -> str:
-        return "".join(part for part in parts if self._draw.random() < 0.7)
+        return "".join(part for part in parts if self._draw.random() < 0.5)
 
     def _links(self, least: int, most: int) -> str:
         items = (f"<li>{self._link(_OTHER, least, most)}" for _ in range(self._draw.randint(2, 5)))

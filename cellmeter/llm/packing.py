@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellmeter.llm.tokens import ID_BYTES, Vocabulary, tokenize_documents, tokenize_instructions
+from cellmeter.sources.workspace import ship_library
 
 EXAMPLES_PER_POOL = 2_000
 
@@ -108,6 +109,7 @@ def pack(examples: DataFrame, limits: Limits, pools: int) -> DataFrame:
                 ]
                 yield pa.record_batch(list(map(list, zip(*placed, strict=True))), _PIECES)
 
+    ship_library(examples.sparkSession)
     return (
         examples.selectExpr("bigint(doc_id) AS doc_id", "nvl(ids, X'') AS ids", "loss_mask")
         .withColumn("draw", F.xxhash64("doc_id", "ids", "loss_mask"))

@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from cellmeter.sources.workspace import ship_library
+
 CHUNK_BYTES = 1 << 20
 
 WORD_BYTES = bytes(
@@ -35,6 +37,7 @@ def row_key() -> Column:
 
 def batched(function: Callable[..., object], returns: str) -> Callable[..., Column]:
     """A column function that calls ``function`` on each row of an Arrow batch; tuples become structs."""
+    ship_library(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

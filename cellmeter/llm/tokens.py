@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cellmeter.sources.workspace import ship_library
+
 ID_BYTES = 4
 """Ids travel as binary values, each a little-endian unsigned 32-bit number."""
 
@@ -36,6 +38,7 @@ class Vocabulary:
 
     def encode(self, spark: SparkSession, *columns: str) -> list[Column]:
         """The ids of each text column without special tokens; none for null."""
+        ship_library(spark)
         tokenizer = Tokenizer.from_file(self.path)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmeter.sources.workspace import ship_library
+
 RECORD_END = "\r\n\r\n"
 
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
@@ -79,6 +81,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
         if records:
             yield pa.RecordBatch.from_pylist(records)
 
+    ship_library(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(parse, "header binary, payload binary")
 

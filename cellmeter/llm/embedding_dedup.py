@@ -13,12 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.grouping import tiles, with_group_first
+from cellmeter.llm.grouping import join_copies, tiles, with_group_first
 from cellmeter.llm.pivot_index import PivotIndex
 from cellmeter.operators.graph import merge_linked
 from cellmeter.operators.keyed import aggregate
-from cellmeter.operators.skew import skewed_join
-from cellmeter.sources.workspace import checkpoint
+from cellmeter.sources.workspace import checkpoint, ship_library
 
 _BLOCK = 512
 _HAS_DIRECTION = "forall(vector, x -> nvl(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
@@ -37,6 +36,7 @@ def near_duplicate_vectors(
     neither do vectors of different lengths. Rows with a repeated or null id are vectors of their own;
     one without an id is never kept. Other columns are ignored. ``part_size`` bounds the vectors in a task.
     """
+    ship_library(embeddings.sparkSession)
     rows = embeddings.selectExpr("vec_id", "embedding AS vector")
     distinct = checkpoint(
         aggregate(rows.where(_HAS_DIRECTION), ["vector"], copies="count(*)", first="min(vec_id)").withColumn(
@@ -60,7 +60,7 @@ def near_duplicate_vectors(
     counted = distinct.join(aggregate(found, ["node"], links="sum(links)"), "node", "left")
     groups = with_group_first(counted, found.selectExpr("node AS src", "root AS dst"))
     return (
-        skewed_join(rows, groups, ["vector"], "left")
+        join_copies(rows, groups, "vector", "left")
         .selectExpr(
             "vec_id",
             "nvl(links, 0) + nvl(copies - 1, 0) AS n_links",

@@ -1,4 +1,4 @@
-"""What the near-duplicate searches share: bounded tasks for crowded buckets, and groups from links."""
+"""What the searches for copies share: bounded tasks for crowded keys, and groups from links."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from cellmeter.operators.graph import connected_components
 from cellmeter.operators.joins import broadcast_if_small
 from cellmeter.operators.keyed import aggregate
-from cellmeter.operators.skew import skewed_join
-from cellmeter.sources.workspace import checkpoint
+from cellmeter.operators.skew import HotKeys
+from cellmeter.sources.workspace import checkpoint, ship_library
+
+_MIN_COPIES_TO_SPLIT = 1_000
+
+
+def join_copies(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to what was worked out once for their ``key``, salting every large group of copies."""
+    return HotKeys.find(rows, [key], min_share=_MIN_COPIES_TO_SPLIT).join(rows, per_key, how)
 
 
 def tiles(members: DataFrame, bucket: Sequence[str], part_size: int) -> GroupedData:
@@ -19,6 +26,7 @@ def tiles(members: DataFrame, bucket: Sequence[str], part_size: int) -> GroupedD
     holds the parts ``low`` and ``high``, so any two members of a bucket meet in the tile that is
     named after their parts. Other buckets are a single tile.
     """
+    ship_library(members.sparkSession)
     crowded = aggregate(members, bucket, parts=f"int(ceil(count(*) / {part_size}))").where("parts > 1")
     return (
         members.join(broadcast_if_small(crowded), list(bucket), "left")
@@ -38,5 +46,5 @@ def with_group_first(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``group_first`` to distinct ``node`` rows: the least ``first`` that ``src, dst`` links reach."""
     linked = checkpoint(connected_components(links).join(nodes, "node").select("node", "label", "first"))
     firsts = aggregate(linked, ["label"], group_first="min(first)")
-    reached = skewed_join(linked, firsts, ["label"]).select("node", "group_first")
+    reached = join_copies(linked, firsts, "label").select("node", "group_first")
     return nodes.join(reached, "node", "left").withColumn("group_first", F.coalesce("group_first", "first"))

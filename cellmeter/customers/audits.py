@@ -63,7 +63,8 @@ def lost_changes(exports: Mapping[str, DataFrame], changes: DataFrame) -> DataFr
     row = ["source_table", "row_key"]
 
     def values_of(image: str) -> str:
-        cases = (f"WHEN '{one.name}' THEN {_comparable(one, partial(image_field, image))}" for one in ENTITIES)
+        field = partial(image_field, image)
+        cases = (f"WHEN '{entity.name}' THEN {_comparable(entity, field)}" for entity in ENTITIES)
         return f"IF({image} IS NULL, NULL, CASE source_table {' '.join(cases)} END)"
 
     changed = changes.selectExpr(
@@ -84,7 +85,8 @@ def lost_changes(exports: Mapping[str, DataFrame], changes: DataFrame) -> DataFr
     # An exported row has no offset, and so comes before all changes to it.
     history = split_hot_keys(checkpoint(stack(changed, *exported)), row, "msg_offset")
     differing = """array_compact(zip_with(
-        previous.leaves, IF(op = 'r', leaves, found), (had, has) -> IF(had.value <=> has.value, NULL, had.name)))"""
+        previous.leaves, IF(op = 'r', leaves, found),
+        (had, has) -> IF(had.value <=> has.value, NULL, had.name)))"""
     problem = """CASE WHEN op = 'c' THEN IF(previous.leaves IS NULL, NULL, 'created_twice')
                       WHEN previous.leaves IS NULL THEN 'missing_row'
                       WHEN differing != '' THEN 'stale_row' END"""

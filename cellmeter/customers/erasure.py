@@ -52,7 +52,9 @@ def erase_numbers(events: DataFrame, numbers: DataFrame) -> DataFrame:
                         ELSE other_meta END"""
             ),
             "erasure": F.expr(
-                "CASE WHEN msisdn_erased THEN 'subscriber' WHEN dest_nr_erased THEN 'destination' ELSE 'none' END"
+                """CASE WHEN msisdn_erased THEN 'subscriber'
+                        WHEN dest_nr_erased THEN 'destination'
+                        ELSE 'none' END"""
             ),
         }
     ).select(*events.columns, "erasure")

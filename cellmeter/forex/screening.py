@@ -28,9 +28,10 @@ def screen_prices(
         split_hot_keys(quotes, ["pair"], "ts"), ["pair"], ["ts", "price"], {"step": (F.sum, F.lit(1))}
     )
     block_of = f"(step + {{}}) DIV {block_quotes}".format
+    needed_in = f"sequence({block_of(-neighbours)}, {block_of(neighbours)})"
     around = Window.partitionBy("pair", "block").orderBy("step").rowsBetween(-neighbours, neighbours)
     medians = (
-        numbered.withColumn("block", F.expr(f"explode(sequence({block_of(-neighbours)}, {block_of(neighbours)}))"))
+        numbered.selectExpr("*", f"explode({needed_in}) AS block")
         .withColumn("nearby", F.sort_array(F.collect_list("price").over(around)))
         .where(f"block = {block_of(0)}")
         .selectExpr(*_QUOTE, "nearby[(size(nearby) - 1) DIV 2] AS local_median")

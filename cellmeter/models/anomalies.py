@@ -57,7 +57,8 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     volumes = aggregate(dated, _DAY, records="count(*)", **amounts)
     days = checkpoint(volumes.join(_novelty(dated), _DAY))
 
-    moments = {f"{name}_{kind}": f"{kind}({name})" for name in SIGNALS for kind in ("count", "mean", "variance")}
+    kinds = ("count", "mean", "variance")
+    moments = {f"{name}_{kind}": f"{kind}({name})" for name in SIGNALS for kind in kinds}
     usual = checkpoint(aggregate(days, ["msisdn"], **moments))
     floored = f"greatest({{}}, {_MIN_VARIANCE}D)".format
     population = aggregate(

@@ -37,7 +37,11 @@ class HotKeys:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], position: str = "NULL", min_share: int = _MIN_ROWS_PER_SHARE
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        position: str = "NULL",
+        min_share: int = _MIN_ROWS_PER_SHARE,
     ) -> "HotKeys":
         """Count and sample ``rows``, which should be a scan or a checkpoint.
 

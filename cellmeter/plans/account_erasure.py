@@ -46,7 +46,8 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
     Earlier copies still hold what this run erases: have them removed with ``obsolete --keep-versions 1``.
     """
     changes = valid_changes(read_messages(spark, settings.changes_path))
-    numbers = checkpoint(erased_numbers(read_parquet(spark, settings.accounts_path, ACCOUNTS.schema), changes))
+    accounts = read_parquet(spark, settings.accounts_path, ACCOUNTS.schema)
+    numbers = checkpoint(erased_numbers(accounts, changes))
     records = erase_numbers(read_parquet(spark, settings.input_path, CDR_EVENTS), numbers)
     store = Store(spark, settings.output_path)
     with store.update() as update:

@@ -26,6 +26,7 @@ PART_BYTES = 4 << 20
 _FINISHED = ".csv"
 _TASK_BYTES = 64 << 20
 _COST_OF_OPENING = 128 << 10
+_SCHEME_HOST_PATH = re.compile("([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 _LINE = rf"{CSV_VALUES}\r?\n".encode()
 _HEADER = re.compile(rb"(?:\r?\n)*+" + _LINE)
 _WHOLE_LINES = re.compile(rb"(?:%b)*+" % _LINE)
@@ -38,14 +39,15 @@ class Landing:
         use_utc(spark)
         ship_library(spark)
         self._spark = spark
-        scheme, host, self._path = re.fullmatch("(?s)([^:]+):(?://([^/]*))?(.*)", Folder(spark, path).path).groups("")
+        scheme, host, self._path = _SCHEME_HOST_PATH.fullmatch(Folder(spark, path).path).groups("")
         self._file_system = f"{scheme.replace('s3a', 's3')}://{host}/"
 
     def files(self) -> dict[str, int]:
         """The size in bytes of each ``.csv`` file, by name."""
         files, root = FileSystem.from_uri(self._file_system)
         listed = files.get_file_info(FileSelector(root.rstrip("/") + self._path))
-        return {file.base_name: file.size for file in listed if file.is_file and file.path.endswith(_FINISHED)}
+        finished = (file for file in listed if file.is_file and file.path.endswith(_FINISHED))
+        return {file.base_name: file.size for file in finished}
 
     def read(self, sizes: Mapping[str, int], part_bytes: int = PART_BYTES) -> DataFrame:
         """Some of the ``files`` as ``file_name, part_no, file_text``.

@@ -183,7 +183,8 @@ class Store:
         needed = set().union(*(_named_folders(self._version(f"{_VERSIONS}/{name}")) for name in recent))
         folders = (f"{table}/{name}" for table in current["tables"] for name in self.folder.children(table))
         obsolete = [f"{_VERSIONS}/{name}" for name in old] + sorted(set(folders) - needed)
-        obsolete += [f"{_ATTEMPTS}/{n}" for n in self.folder.children(_ATTEMPTS) if int(n) < current["attempt"]]
+        attempts = self.folder.children(_ATTEMPTS)
+        obsolete += [f"{_ATTEMPTS}/{number}" for number in attempts if int(number) < current["attempt"]]
         for log, depth in current["logs"].items():
             obsolete += [f"{log}{'/*' * depth}/attempt={number}" for number in current["abandoned"]]
         return [f"{self.folder.path}/{name}" for name in obsolete]
@@ -194,7 +195,7 @@ class Store:
             return self._latest
         number = self._latest["number"]
         if not self.folder.exists(_version_file(number)):
-            number = max((int(name.removesuffix(".json")) for name in self.folder.children(_VERSIONS)), default=0)
+            number = int(max(self.folder.children(_VERSIONS), default="0").removesuffix(".json"))
         while self.folder.exists(_version_file(number + 1)):
             number += 1
         if number != self._latest["number"]:
@@ -220,7 +221,9 @@ class Store:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, replaced: Collection[_Layer] = (), tier: int = 0) -> _Written:
+    def _write(
+        self, table: Table, rows: DataFrame, replaced: Collection[_Layer] = (), tier: int = 0
+    ) -> _Written:
         folder = self.folder.new_subfolder(f"{table.name}/layer")
         placed = conform(rows, table.schema).withColumn("partition", F.expr(table.partition))
         gathered = clustered(placed, [] if table.partition == _UNPARTITIONED else ["partition"])

@@ -75,4 +75,6 @@ def _first_offsets(sizes: DataFrame, ingested: DataFrame) -> DataFrame:
     """The window runs over one small row per part of the batch's files."""
     earlier = aggregate(ingested, ["feed"], messages="sum(messages)")
     so_far = F.sum("messages").over(through_row(Window.partitionBy("feed").orderBy("file_name", "part_no")))
-    return stack(earlier, sizes).select("file_name", "part_no", (so_far - F.col("messages")).alias("first_offset"))
+    return stack(earlier, sizes).select(
+        "file_name", "part_no", (so_far - F.col("messages")).alias("first_offset")
+    )

@@ -99,7 +99,8 @@ def answer_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     checked = validate_requests(requests)
     ranges = checked.where("error IS NULL").select(*_RANGE).distinct()
     spans = aggregate(ranges, [F.expr("msisdn AS asked")], since="min(first_date)", until="max(last_date)")
-    asked_for = daily.join(spans, F.expr("msisdn = asked AND usage_date BETWEEN since AND until"), "left_semi")
+    is_asked_for = F.expr("msisdn = asked AND usage_date BETWEEN since AND until")
+    asked_for = daily.join(spans, is_asked_for, "left_semi")
 
     # A subscriber's rows are packed by month, so a range meets one row per month of their history
     # and opens only the months that it touches.

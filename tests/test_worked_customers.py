@@ -100,7 +100,8 @@ def test_replica_counts(query):
 
 
 def test_last_address_outlives_its_delete(query):
-    steps = [("c", 1, "Old", 9), ("u", 1, "New", 5), ("d", 1, None, 0), ("d", 2, None, 0), ("d", 3, None, 0), ("r", 3, None, 7)]
+    steps = [("c", 1, "Old", 9), ("u", 1, "New", 5), *(("d", key, None, 0) for key in (1, 2, 3))]
+    steps.append(("r", 3, None, 7))
     log = changes(*(change("addresses", op, {"account_id": n, "city": c, "modified_ts": t}) for op, n, c, t in steps))
     last = query("addresses_last_image", crm_messages=log)
     columns = "account_id", "city", "modified_ts", "cdc_operation", "is_deleted"
@@ -117,7 +118,8 @@ def test_account_versions(query):
 
 
 def test_linked_accounts(query):
-    contacts = [(1, "a@x", "+1 00"), (2, " B@X ", "100"), (3, "b@x", ""), (4, "100", "n/a"), (5, " ", None), (6, "", "-")]
+    contacts = [(1, "a@x", "+1 00"), (2, " B@X ", "100"), (3, "b@x", ""), (4, "100", "n/a")]
+    contacts += [(5, " ", None), (6, "", "-")]
     groups = query("linked_account_groups", crm_accounts=[(key, None, *contact) for key, *contact in contacts])
     assert_rows(groups, [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)])
 

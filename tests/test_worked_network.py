@@ -18,7 +18,7 @@ def seen(msisdn, tower, **time):
 
 def test_ingest_metrics_judge_a_message_by_its_first_delivery(query):
     first = message_rows("cdr_data", [data_record(), "{"]) + message_rows("cdr-voice", [voice_record()], 2)
-    later = [first[1] | {"arrival_seq": 8, "msg_value": first[0]["msg_value"]}, first[0] | {"arrival_seq": 9, "topic": "x"}]
+    later = [first[0] | {"arrival_seq": 8, "msg_offset": 1}, first[0] | {"arrival_seq": 9, "topic": "x"}]
     assert_rows(query("cdr_ingest_metrics", cdr_messages=later + first), [(5, 1, 4, 1, 1, 2)])
 
 
@@ -125,8 +125,14 @@ def test_cohorts_ignore_reset_clocks(query):
 
 
 def test_sites_are_ranked_by_bytes_and_then_host(query):
-    visits = [("HTTPS://WWW.B.example:80/x", "1", 5), ("http://b.example?q", None, None), ("http://a.example#f", "1", 5)]
-    visits += [("http://www.www.c", "1", 9), ("ftp://a.example", "1", 99), ("http:///x", "1", 99)]
+    visits = [
+        ("HTTPS://WWW.B.example:80/x", "1", 5),
+        ("http://b.example?q", None, None),
+        ("http://a.example#f", "1", 5),
+        ("http://www.www.c", "1", 9),
+        ("ftp://a.example", "1", 99),
+        ("http:///x", "1", 99),
+    ]
     records = [
         {"cdr_type": "data", "msisdn": msisdn, "bytes": size, "other_meta": {"website_url": url}}
         for url, msisdn, size in visits

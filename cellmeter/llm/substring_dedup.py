@@ -72,14 +72,17 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
         partial(_stretches, length=settings.length),
         "array<struct<anchor bigint, occurrences int, start int, size int>>",
     )
-    stretches = checkpoint(texts.select("key", find("bytes").alias("found"))).selectExpr("key", "inline(found)")
+    by_document = checkpoint(texts.select("key", find("bytes").alias("stretches")))
+    stretches = by_document.selectExpr("key", "inline(stretches)")
     anchors = checkpoint(
         aggregate(stretches, ["anchor"], occurrences="sum(occurrences)", total="sum(size)")
         .where("occurrences > 1")
         .selectExpr("anchor", "total", f"int(ceil(total / {settings.shard_bytes})) AS shards")
     )
     wanted = aggregate(
-        skewed_join(stretches, anchors, ["anchor"]), ["key"], wanted="collect_set(struct(anchor, shards, start, size))"
+        skewed_join(stretches, anchors, ["anchor"]),
+        ["key"],
+        wanted="collect_set(struct(anchor, shards, start, size))",
     )
     (spread_bytes,) = anchors.where("shards > 1").selectExpr("nvl(sum(total), 0)").first()
     ranges = spread_bytes // settings.windows_per_range + 1
@@ -150,7 +153,10 @@ def _gram_hashes(text: bytes, gram: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], settings: Repeats, ranges: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], settings: Repeats, ranges: int
+) -> Iterator[pa.RecordBatch]:
+    """For each shard of a task, its repeated spans and one sorted run per range of digests."""
     for shard in _shards(batches, settings.shard_bytes):
         repeated, distinct = _search_shard(shard, settings.length)
         distinct = distinct[np.argsort(distinct["digest"])]

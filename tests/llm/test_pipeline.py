@@ -11,7 +11,7 @@ import corpus_pipeline
 from cellmeter.llm import queries
 from tests.llm.corpus import documents, odd_documents, stored
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [query for query in vars(queries).values() if inspect.getmodule(query) is queries]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path):

@@ -1,7 +1,7 @@
 """Subscriber-days that do not look like the subscriber: likely fraud or metering faults.
 
-A day is compared with the same subscriber's *other* days, so an anomaly cannot make itself look
-normal. The fewer of those there are, the more it is compared with all subscribers instead, so a number
+A day is compared with the subscriber's median day, so a few anomalies cannot make each other look
+normal. The fewer other days there are, the more it is compared with all subscribers instead, so a number
 that is used on one day only is judged too. Every signal ends as a z-score.
 """
 
@@ -21,94 +21,94 @@ _VOLUMES = {
     "data_volume": "sum(IF(cdr_type = 'data', greatest(bytes, 0) / 1e6, 0))",
     "bad_measures": f"count_if({FAULTS['no_measure']} OR {FAULTS['negative_measure']})",
 }
-# The mean logarithm of what a record measured, negated: it jumps when a meter dies or changes its unit.
-_COLLAPSES = {
-    "short_calls": "IF(cdr_type = 'voice' AND duration_sec >= 0, -log1p(duration_sec), NULL)",
-    "small_records": "IF(cdr_type = 'data' AND bytes >= 0, -log1p(bytes), NULL)",
+# What a single record measures. Its daily mean drops when a meter dies and jumps when its unit is wrong.
+_SIZES = {
+    "call_length": "IF(cdr_type = 'voice' AND duration_sec >= 0, log1p(duration_sec), NULL)",
+    "record_size": "IF(cdr_type = 'data' AND bytes >= 0, log1p(bytes), NULL)",
 }
-# Habits, compared by how much of the day falls on values that the subscriber rarely uses.
+# Habits, compared by how many values a day has, and by how much of it falls on rarely used ones.
 _HABITS = {
-    "hours": "string(hour(event_ts) DIV 3)",
+    "hours": "string(hour(event_ts))",
     "towers": "tower_id",
     "destinations": "other_meta['dest_nr']",
 }
-SIGNALS = (*_VOLUMES, *_COLLAPSES, *_HABITS)
+SIGNALS = (*_VOLUMES, *_SIZES, *_HABITS, *(f"distinct_{habit}" for habit in _HABITS))
 
 # A subscriber's variance is blended with that of all subscribers, as if seen on so many days.
-_PRIOR_DAYS = 4
+_PRIOR_DAYS = 8
 # A signal that is nearly always zero has almost no variance, which would make any blip an alarm.
-_MIN_VARIANCE = 0.25
-# The mean of so many records counts half, since a few small ones happen by chance.
-_FEW_RECORDS = 2
+_MIN_VARIANCE = 0.1
+# With fewer days than this, one anomaly would move a subscriber's quartiles.
+_DAYS_FOR_QUARTILES = 5
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_RANGE = 1.349
 
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
     """Per subscriber and active day, a z-score for each of the ``SIGNALS`` and their combination.
 
-    ``anomaly_score`` is the length of the vector of positive z-scores: more traffic, smaller records
-    or new habits. A merely quiet day is no anomaly. ``main_signal`` names the largest, if any is positive.
+    More traffic, new or wider habits, and records of another size are alarming; a quiet day is not.
+    ``anomaly_score`` is the strongest such z-score, and ``main_signal`` names it if there is any.
     """
     dated = events.where("msisdn != '' AND event_ts IS NOT NULL").selectExpr(
         "*", "date(event_ts) AS event_date"
     )
     amounts = {name: f"log1p({amount})" for name, amount in _VOLUMES.items()}
-    for name, measure in _COLLAPSES.items():
+    for name, measure in _SIZES.items():
         amounts |= {name: f"avg({measure})", f"{name}_records": f"count({measure})"}
     volumes = aggregate(dated, _DAY, records="count(*)", **amounts)
-    days = checkpoint(volumes.join(_novelty(dated), _DAY))
-
-    kinds = ("count", "mean", "variance")
-    moments = {f"{name}_{kind}": f"{kind}({name})" for name in SIGNALS for kind in kinds}
-    usual = checkpoint(aggregate(days, ["msisdn"], **moments))
-    floored = f"greatest({{}}, {_MIN_VARIANCE}D)".format
-    population = aggregate(
-        usual,
-        [],
-        **{
-            name: f"array(nvl(avg({name}_mean), 0), {floored(f'avg({name}_variance)')}, "
-            f"{floored(f'variance({name}_mean)')})"
-            for name in SIGNALS
-        },
-    ).first()
+    days = checkpoint(volumes.join(_habits(dated), _DAY))
 
+    usual = checkpoint(aggregate(days, ["msisdn"], **{f"{name}_usual": _usual(name) for name in SIGNALS}))
+    population = aggregate(usual, [], **{name: _population(f"{name}_usual") for name in SIGNALS}).first()
     scored = days.join(usual, "msisdn").selectExpr(
         *_DAY, "records", *(f"{_z_score(name, *population[name])} AS {name}_z" for name in SIGNALS)
     )
-    squares = " + ".join(f"pow(greatest({name}_z, 0), 2)" for name in SIGNALS)
-    ranked = ", ".join(f"struct({name}_z AS z, '{name}' AS signal)" for name in SIGNALS)
-    return scored.selectExpr(
-        "*",
-        f"sqrt({squares}) AS anomaly_score",
-        f"IF({squares} > 0, greatest({ranked}).signal, NULL) AS main_signal",
+    alarms = (f"struct({'abs' if name in _SIZES else ''}({name}_z) AS z, '{name}' AS signal)" for name in SIGNALS)
+    return scored.withColumn("alarm", F.expr(f"greatest({', '.join(alarms)})")).selectExpr(
+        *scored.columns,
+        "greatest(alarm.z, 0) AS anomaly_score",
+        "IF(alarm.z > 0, alarm.signal, NULL) AS main_signal",
     )
 
 
-def _novelty(dated: DataFrame) -> DataFrame:
-    """Per day and habit, its records weighted down by the other days on which their value occurs."""
+def _habits(dated: DataFrame) -> DataFrame:
+    """Per day and habit, its values, and its records weighted down by the other days with their value."""
     habits = ", ".join(f"'{name}', {value}" for name, value in _HABITS.items())
     values = dated.selectExpr(*_DAY, f"explode(map({habits})) AS (habit, value)").dropna()
     uses = aggregate(values, [*_DAY, "habit", "value"], records="count(*)").withColumn(
         "days_used", F.count("*").over(Window.partitionBy("msisdn", "habit", "value"))
     )
-    weighted = {
-        name: f"log1p(sum(IF(habit = '{name}', records / pow(days_used, 2), 0)))" for name in _HABITS
-    }
-    return aggregate(uses, _DAY, **weighted)
+    novelty = {name: f"log1p(sum(IF(habit = '{name}', records / pow(days_used, 2), 0)))" for name in _HABITS}
+    variety = {f"distinct_{name}": f"log1p(count_if(habit = '{name}'))" for name in _HABITS}
+    return aggregate(uses, _DAY, **novelty, **variety)
 
 
-def _z_score(signal: str, mean: float, within: float, between: float) -> str:
-    """SQL for a day's distance from what the subscriber's other days and the population suggest.
+def _usual(signal: str) -> str:
+    """SQL for one subscriber's days, of which the calendar bounds the number."""
+    spread = f"(percentile({signal}, 0.75) - percentile({signal}, 0.25)) / {_QUARTILE_RANGE}"
+    return f"""struct(count({signal}) AS days, median({signal}) AS middle, variance({signal}) AS variance,
+                      IF(count({signal}) < {_DAYS_FOR_QUARTILES}, NULL, pow({spread}, 2)) AS robust_variance)"""
 
-    ``within`` is the usual variance of one subscriber's days, and ``between`` that of subscribers' means.
-    """
-    days, others = f"{signal}_count", f"({signal}_count - 1)"
+
+def _population(usual: str) -> str:
+    """SQL for the mean of all subscribers, the variance within the typical one, and that between them."""
+    return f"""array(nvl(avg({usual}.middle), 0),
+                     greatest(percentile_approx({usual}.variance, 0.5), {_MIN_VARIANCE}D),
+                     greatest(variance({usual}.middle), {_MIN_VARIANCE}D))"""
+
+
+def _z_score(signal: str, mean: float, within: float, between: float) -> str:
+    """SQL for a day's distance from what the subscriber's other days and the population suggest."""
+    usual = f"{signal}_usual"
+    others = f"({usual}.days - 1)"
     # The population's mean is worth as many days as would tell as much about a subscriber.
     weight = within / between
-    expected = f"({signal}_mean * {days} - {signal} + {weight * mean}D) / ({others} + {weight}D)"
-    own_share = f"try_divide(pow({signal} - {signal}_mean, 2) * {days}, {others})"
-    scatter = f"greatest({signal}_variance * {others} - {own_share}, 0)"
-    variance = f"({scatter} + {_PRIOR_DAYS * within}D) / (greatest({others} - 1, 0) + {_PRIOR_DAYS})"
+    expected = f"({usual}.middle * {others} + {weight * mean}D) / ({others} + {weight}D)"
+    own = f"greatest({usual}.robust_variance, {within}D)"
+    variance = f"({own} * {others} + {_PRIOR_DAYS * within}D) / ({others} + {_PRIOR_DAYS})"
     score = f"({signal} - {expected}) / sqrt({variance} * (1 + 1 / ({others} + {weight}D)))"
-    if signal in _COLLAPSES:
-        score += f" * {signal}_records / ({signal}_records + {_FEW_RECORDS})"
+    if signal in _SIZES:
+        # One or two odd records happen by chance.
+        score += f" * {signal}_records / ({signal}_records + 2)"
     return f"IF({signal} IS NULL, 0, {score})"

@@ -160,12 +160,12 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
             }
 
     planted = {
-        (1, "data_volume"): lambda number: {"bytes": 10**10},
+        (1, "record_size"): lambda number: {"bytes": 10**10},
         (2, "towers"): lambda number: {"tower_id": "far away"},
         (3, "hours"): lambda number: {"event_ts": at(days=7, hours=2)},
         (4, "destinations"): lambda number: {"other_meta": {"dest_nr": f"premium {number}"}},
         (5, "bad_measures"): lambda number: {"bytes": -1, "duration_sec": None},
-        (6, "small_records"): lambda number: {"bytes": 0},
+        (6, "record_size"): lambda number: {"bytes": 0},
     }
     days = {key: list(usual_day(*key)) for key in product(range(40), range(14))}
     for (subscriber, _), alter in planted.items():

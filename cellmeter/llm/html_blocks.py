@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
+from operator import attrgetter
 from typing import NamedTuple
 
 # Elements that begin and end a block of text.
@@ -44,16 +46,25 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # In names such as "has-sidebar" or "tag-social", what follows these words is not the element's own role.
 _QUALIFIER = re.compile(r"(?<![a-z])(?:and|category|has|no|tag|with|without)[-_]\S*")
+_MIN_WRAPPED_WORDS = 40
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Marking(IntEnum):
+    """What the elements around a block say about it, from least to most like an article."""
+
+    FURNITURE = 0
+    BESIDE_CONTENT = 1
+    NONE = 2
+    CONTENT = 3
+
+
 class Features(NamedTuple):
     """What the classifier knows of a block. Link density is the share of its characters inside links.
 
-    The last four say whether markup names it furniture or content, whether other blocks are marked as
-    content more clearly, and whether it lies outside the element with the most running text.
+    ``beside_most_text`` is set outside the element that holds the most running text.
     """
 
     words: int
@@ -64,9 +75,7 @@ class Features(NamedTuple):
     next_link_density: float
     is_heading: bool
     is_prose: bool
-    in_furniture: bool
-    in_content: bool
-    beside_content: bool
+    marking: Marking
     beside_most_text: bool
 
 
@@ -78,15 +87,20 @@ class _Container:
     end: int | None = None
     words: float = 0
     parent: int = 0
+    furniture: int = 0
 
 
 class _Element(NamedTuple):
-    """An open element. ``content`` is 3 inside an article, 2 inside a main element, 1 if only named so."""
+    """An open element.
+
+    ``content`` is 3 inside an article, 2 inside a main element and 1 if only named so. ``furniture``
+    counts the elements around it, itself included, that are marked as such.
+    """
 
     tag: str = ""
     block: str = ""
     content: int = 0
-    furniture: str = ""
+    furniture: int = 0
     is_link: bool = False
     is_unread: bool = False
     container: int = 0
@@ -106,10 +120,23 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")).replace("<![", "<! ["))
     parser.close()
     blocks = parser.blocks
+    # Some sites wrap everything in a form, leave a header open or name a wrapper after its sidebar. Marks
+    # around an element that has both a headline and the most text therefore do not count.
+    fullest = max(parser.containers, key=attrgetter("words"))
+    has_headline = any(block.element.block == "h1" for block in blocks[fullest.first : fullest.end])
+    wrappers = fullest.furniture if has_headline and fullest.words >= _MIN_WRAPPED_WORDS else 0
+    fullest = max((one for one in parser.containers if one.furniture <= wrappers), key=attrgetter("words"))
     # A page that marks its content in several ways is taken at its most specific.
-    content = max((block.element.content for block in blocks if not block.element.furniture), default=0)
-    fullest = max(parser.containers, key=lambda container: container.words)
+    content = max((one.element.content for one in blocks if one.element.furniture <= wrappers), default=0)
     most_text = range(len(blocks))[fullest.first : fullest.end]
+
+    def marking(element: _Element) -> Marking:
+        if element.furniture > wrappers:
+            return Marking.FURNITURE
+        if element.content < content:
+            return Marking.BESIDE_CONTENT
+        return Marking.CONTENT if content else Marking.NONE
+
     padded = [_Block(), *blocks, _Block()]
     return [
         (
@@ -123,9 +150,7 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
                 after.link_density,
                 block.element.block in _HEADINGS,
                 block.element.block in _PROSE_TAGS,
-                bool(block.element.furniture),
-                block.element.content > 0,
-                block.element.content < content,
+                marking(block.element),
                 number not in most_text,
             ),
         )
@@ -159,7 +184,9 @@ class _BlockParser(HTMLParser):
             element = _child(self._open[-1], tag, dict(attrs))
             if tag in _CONTAINER_TAGS:
                 element = element._replace(container=len(self.containers))
-                self.containers.append(_Container(len(self.blocks), parent=self._open[-1].container))
+                self.containers.append(
+                    _Container(len(self.blocks), parent=self._open[-1].container, furniture=element.furniture)
+                )
             self._open.append(element)
             self._open_tags[tag] += 1
 
@@ -202,30 +229,24 @@ class _BlockParser(HTMLParser):
             # A div with text of its own serves as a paragraph.
             if self._owner.block == "div":
                 container = self.containers[container.parent]
-            container.words += 0 if self._owner.furniture else len(words) * (1 - link_density)
+            if container.furniture == self._owner.furniture:
+                container.words += len(words) * (1 - link_density)
         self._parts, self._linked_characters, self._owner = [], 0, None
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     names = _role_words(attributes) if attributes and tag in _REGION_TAGS else frozenset()
-    content, furniture = parent.content, parent.furniture
     is_main = tag == "main" or attributes.get("role") == "main"
-    # Some sites wrap the whole page in a form, or leave their header open.
-    if is_main or tag == "article" and furniture in ("form", "header"):
-        furniture = ""
+    content = max(parent.content, 3 if tag == "article" else 2 if is_main else bool(names & _CONTENT_WORDS))
     marks = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    if marks == {"header"} and (content or names & _CONTENT_WORDS):
-        marks = set()
-    if marks and not is_main:
-        furniture = furniture if furniture not in ("", "form", "header") else min(marks)
-    elif not furniture:
-        content = max(content, 3 if tag == "article" else 2 if is_main else bool(names & _CONTENT_WORDS))
+    # The header of an article holds its headline, unlike that of a page.
+    is_own_header = marks == {"header"} and (content > 1 or names & _CONTENT_WORDS - {"main"})
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     return _Element(
         tag,
         tag if tag in _BLOCK_TAGS else parent.block,
         content,
-        furniture,
+        parent.furniture + bool(marks and not is_main and not is_own_header),
         parent.is_link or tag == "a" and "href" in attributes,
         parent.is_unread or tag in _UNREAD_TAGS or is_hidden and tag not in ("html", "body"),
         parent.container,

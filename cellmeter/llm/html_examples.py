@@ -23,21 +23,24 @@ _MARKUP = {
     "article": ("article", 'div class="post-content"', "div"),
 }
 _SEMANTIC, _NAMED, _BARE = range(3)
+# The style of a page's article, and of what surrounds it.
+_STYLES = ((_SEMANTIC, _SEMANTIC), (_NAMED, _NAMED), (_BARE, _NAMED), (_BARE, _BARE))
 
 
-def example_blocks(pages: int = 450, seed: int = 0) -> Iterator[tuple[Features, bool]]:
+def example_blocks(pages: int = 600, seed: int = 0) -> Iterator[tuple[Features, bool]]:
     """The features of every block of so many pages, and whether it belongs to the article."""
     draw = random.Random(seed)
     for number in range(pages):
-        for text, features in text_blocks(_Page(draw, number % 3).html()):
+        for text, features in text_blocks(_Page(draw, *_STYLES[number % len(_STYLES)]).html()):
             yield features, text.startswith(_MAIN)
 
 
 class _Page:
     """Where markup tells the parts apart, any of them may be long or short. Elsewhere size has to."""
 
-    def __init__(self, draw: random.Random, style: int):
-        self._draw, self._style, self._is_marked = draw, style, style != _BARE
+    def __init__(self, draw: random.Random, article_style: int, other_style: int):
+        self._draw, self._article_style, self._other_style = draw, article_style, other_style
+        self._is_marked = article_style != _BARE
 
     def html(self) -> str:
         top = self._some(
@@ -52,6 +55,8 @@ class _Page:
             f"<form>{self._remark()}</form>",
             self._aside("footer", self._some(self._links(1, 2)) + self._remark()),
         )
+        if self._is_marked and self._draw.random() < 0.25:
+            return self._article()
         column = self._article() + self._some(self._comments())
         return top + self._draw.choice([column, self._part("column", column)]) + bottom
 
@@ -63,7 +68,8 @@ class _Page:
         return self._part("article", inner) if self._is_marked or self._draw.random() < 0.8 else inner
 
     def _paragraphs(self) -> str:
-        parts = [f"<p>{self._words(_MAIN, 1 if self._is_marked else 40, 90)}</p>"]
+        opening = self._draw.choice([(1, 8), (1, 90)]) if self._is_marked else (40, 90)
+        parts = [f"<p>{self._words(_MAIN, *opening)}</p>"]
         for _ in range(self._draw.randint(0, 8)):
             choices = [
                 f"<p>{self._words(_MAIN, 1, 25)}</p>",
@@ -71,7 +77,7 @@ class _Page:
                 f"<h2>{self._words(_MAIN, 1, 8)}</h2><p>{self._words(_MAIN, 10, 120)}</p>",
                 f"<ul><li>{self._words(_MAIN, 1, 12)}<li>{self._words(_MAIN, 1, 12)}</ul>",
                 f"<div>{self._words(_MAIN, 1 if self._is_marked else 25, 80)}</div>",
-                self._part("advert", self._remark() if self._is_marked else self._link(_OTHER, 2, 9)),
+                self._part("advert", self._link(_OTHER, 2, 9) if self._other_style == _BARE else self._remark()),
             ]
             if self._is_marked:
                 choices.append(f"<p>{self._words(_MAIN, 0, 3)}{self._link(_MAIN, 1, 6)}</p>")
@@ -84,15 +90,15 @@ class _Page:
         return self._aside("comments", "".join(comments))
 
     def _remark(self) -> str:
-        most = self._draw.choice([12, 150 if self._is_marked else 40])
+        most = self._draw.choice([12, 40 if self._other_style == _BARE else 150])
         return self._some("<p>") + self._words(_OTHER, 2, most)
 
     def _aside(self, name: str, inner: str) -> str:
         """Even pages that mark their article leave some of the rest unmarked."""
-        return self._part(name, inner) if self._draw.random() < 0.7 else f"<div>{inner}</div>"
+        return f"<div>{inner}</div>" if self._is_marked and self._draw.random() < 0.3 else self._part(name, inner)
 
     def _part(self, name: str, inner: str) -> str:
-        opening = _MARKUP[name][self._style]
+        opening = _MARKUP[name][self._article_style if name in ("article", "column") else self._other_style]
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
     def _some(self, *parts: str) -> str:

@@ -15,6 +15,8 @@ from cellmeter.llm.html_blocks import Features, text_blocks
 from cellmeter.llm.html_examples import example_blocks
 from cellmeter.llm.texts import batched, utf8
 
+_MARKING = Features._fields.index("marking")
+
 
 @dataclass(frozen=True)
 class BlockTree:
@@ -28,9 +30,13 @@ class BlockTree:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, depth: int = 8, min_leaf: int = 4) -> "BlockTree":
-        """Grow a tree by the splits that lower Gini impurity most (Breiman et al., 1984)."""
+        """Grow a tree by the splits that lower Gini impurity most (Breiman et al., 1984).
+
+        Each marking gets a subtree of its own, so that what counts say about unmarked blocks is not
+        applied to marked ones.
+        """
         size, mains = len(labels), np.count_nonzero(labels)
-        leaf = cls(2 * mains >= size)
+        leaf = cls(bool(2 * mains >= size))
         if not depth or size < 2 * min_leaf or mains in (0, size):
             return leaf
         order = np.argsort(features, axis=0, kind="stable")
@@ -38,6 +44,8 @@ class BlockTree:
         below, mains_below = np.arange(1, size)[:, None], np.cumsum(labels[order], axis=0)[:-1]
         purity = mains_below**2 / below + (mains - mains_below) ** 2 / (size - below)
         purity[(values[:-1] == values[1:]) | (np.minimum(below, size - below) < min_leaf)] = 0
+        if purity[:, _MARKING].any():
+            purity[:, np.arange(purity.shape[1]) != _MARKING] = 0
         if not purity.any():
             return leaf
         row, feature = np.unravel_index(np.argmax(purity), purity.shape)

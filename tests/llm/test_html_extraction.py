@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cellmeter.llm import queries
+from cellmeter.llm.html_blocks import Features, Marking
 from cellmeter.llm.html_examples import example_blocks
 from cellmeter.llm.html_extraction import default_tree, extract_main_text, page_blocks, train_block_tree
 from tests.llm.corpus import frame, in_any_order, prose, stored
@@ -39,8 +41,13 @@ def pages(spark, rows):
             <div><a href=/p>Privacy</a> | <a href=/t>Terms</a></div><div>All rights reserved</div>""",
         f"""<form><nav>{MENU}</nav><article><h1>Title</h1><p><b>{FIRST}<p>Short.</b><p hidden>{OTHER}
             <p>{SECOND}<script>if (a<b) document.write("</p><p>x")</script><!-- <p>y --><a href="/cut""",
+        f"""<div class="page sidebar-left"><div class="main-header"><h2>Site</h2></div><div class=a1><p>{OTHER[:150]}
+            </div><div class=a2><h1>Title</h1><p>{FIRST}<p>Short.<div class=promo>{OTHER}</div><p>{SECOND}</div>
+            <div class=a3><h3>3 replies</h3>{f"<div><b>Ann</b><p>{OTHER[:200]}</div>" * 3}</div></div>""",
+        f"""<div class=cookies><p>{OTHER}</div><div><h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}</div>
+            <div id=comments>{f"<p>{OTHER} {OTHER}" * 9}</div><footer><p>{OTHER}</footer>""",
     ],
-    ids=["semantic", "named", "bare", "broken"],
+    ids=["semantic", "named", "bare", "broken", "misnamed", "unmarked article"],
 )
 def test_only_the_article_is_kept(page):
     assert default_tree().main_text(page.encode()) == f"Title\n{FIRST}\nShort.\n{SECOND}"
@@ -51,6 +58,15 @@ def test_references_white_space_and_inline_markup():
     assert default_tree().main_text(page.encode()) == "a bc &lt; 😀 d < e\nf g"
 
 
+def test_no_count_overrules_clear_markup():
+    sizes = list(product([0, 1, 3, 10, 30, 100, 5000], [0.0, 0.4, 1.0]))
+    for own, before, after, kind in product(sizes[3:], sizes, sizes, [(True, False), (False, True), (False, False)]):
+        for beside_most_text in (False, True):
+            block = Features(*own, *before, *after, *kind, Marking.CONTENT, beside_most_text)
+            assert default_tree().accepts(block)
+            assert not default_tree().accepts(block._replace(marking=Marking.FURNITURE))
+
+
 def test_accuracy_on_held_out_layouts():
     held_out = list(example_blocks(pages=150, seed=1))
     assert sum(default_tree().accepts(features) == label for features, label in held_out) > 0.98 * len(held_out)

@@ -38,7 +38,7 @@ _MIN_DOCS_PER_FEATURE = 3
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``max_examples`` rated documents, with ``max_entries`` features in all, reach the driver."""
+    """At most ``max_examples`` rated documents, with ``max_entries`` features in all, are collected."""
 
     max_examples: int = 10_000
     max_entries: int = 3_000_000

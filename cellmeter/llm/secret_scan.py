@@ -92,7 +92,7 @@ class SecretModel:
 def train_secret_model(samples: DataFrame, **thresholds: float) -> SecretModel:
     """Fit both second-order models on all rows of ``sample, is_random``.
 
-    Only the counts of character triples reach the driver. Rows with a null are skipped, and so are
+    Only the counts of character triples are collected. Rows with a null are skipped, and so are
     characters outside ``ALPHABET``. A class without samples has all characters equally likely.
     """
     padded = F.concat(F.lit(2 * _START), F.regexp_replace("sample", f"[^{ALPHABET}]", ""))

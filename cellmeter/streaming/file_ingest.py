@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmeter.feeds.publishing import file_record_messages
+from cellmeter.operators.joins import broadcast_if_small
 from cellmeter.operators.keyed import aggregate, stack
 from cellmeter.operators.ordered import through_row
 from cellmeter.sources.landing import Landing, names_table, records_of, split_files
@@ -59,10 +60,10 @@ def _ingest_batch(landing: Landing, progress: Store, settings: Settings) -> bool
 
     with progress.update(load) as update:
         parts = update.cache(split_files(landing.read(files)))
-        sizes = parts.select("file_name", "part_no", "feed", F.size("records").alias("messages"))
-        numbered = parts.join(_first_offsets(sizes, progress.read(INGESTED)), ["file_name", "part_no"])
+        places = broadcast_if_small(_places(parts, progress.read(INGESTED)))
+        numbered = parts.join(places, ["file_name", "part_no", "feed"])
         publish(file_record_messages(records_of(numbered)), settings.destination)
-        update.add(INGESTED, aggregate(sizes, ["file_name", "feed"], messages="sum(messages)"))
+        update.add(INGESTED, aggregate(places, ["file_name", "feed"], messages="sum(messages)"))
     return is_replay or len(files) == settings.max_files_per_batch
 
 
@@ -71,10 +72,10 @@ def _new_files(listed: Mapping[str, int], progress: Store, limit: int) -> dict[s
     return {name: listed[name] for (name,) in unseen.orderBy("file_name").limit(limit).collect()}
 
 
-def _first_offsets(sizes: DataFrame, ingested: DataFrame) -> DataFrame:
-    """The window runs over one small row per part of the batch's files."""
+def _places(parts: DataFrame, ingested: DataFrame) -> DataFrame:
+    """The number of ``messages`` in each part of a file, and the ``first_offset`` that they get."""
+    sizes = parts.selectExpr("file_name", "part_no", "feed", "size(records) AS messages")
     earlier = aggregate(ingested, ["feed"], messages="sum(messages)")
     so_far = F.sum("messages").over(through_row(Window.partitionBy("feed").orderBy("file_name", "part_no")))
-    return stack(earlier, sizes).select(
-        "file_name", "part_no", (so_far - F.col("messages")).alias("first_offset")
-    )
+    placed = stack(earlier, sizes).withColumn("first_offset", so_far - F.col("messages"))
+    return placed.where("file_name IS NOT NULL")

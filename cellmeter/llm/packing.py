@@ -9,7 +9,8 @@ mixes the corpus.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby
-from operator import itemgetter
+from math import ceil
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -165,15 +166,26 @@ def _loads(pieces: Iterable[_Piece]) -> Iterator[list[_Piece]]:
 
 
 def _sequences(pieces: list[_Piece], limits: Limits) -> Iterator[list[tuple[int, _Piece]]]:
-    """Fill one sequence after another with pieces and their offsets."""
+    """Fill one sequence after another with pieces and their offsets.
+
+    Every piece needs one segment, so the dot product alone would leave the short ones to the end, where
+    they run out of segments. A sequence therefore keeps room for as many as later ones could not take.
+    """
+    pieces = sorted(pieces, key=attrgetter("length"))
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
     demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces], float).T.copy()
     is_waiting = np.ones(len(pieces), bool)
     while is_waiting.any():
         room, sequence = capacity.copy(), []
+        later_sequences = ceil((demands @ is_waiting / capacity).max()) - 1
         while room[1] and is_waiting.any():
             tokens, _, loss_tokens = map(int, room)
             fits = is_waiting & (demands[0] <= tokens) & (demands[2] <= loss_tokens)
+            if (owed := np.count_nonzero(is_waiting) - later_sequences * limits.segments - 1) > 0:
+                shortest = np.flatnonzero(is_waiting)[:owed]
+                leaves_room = (demands <= (room - demands[:, shortest].sum(axis=1))[:, None]).all(axis=0)
+                leaves_room[shortest] = True
+                fits = fits & leaves_room if (fits & leaves_room).any() else fits
             scores = (room / capacity**2) @ demands
             if fits.any():
                 best = np.argmax(scores * fits)

@@ -72,6 +72,17 @@ def test_every_limit_holds_and_nothing_is_lost(spark, limits):
     assert in_any_order(pack(examples.repartition(3), limits, 2).collect()) == in_any_order(pieces)
 
 
+def test_sequences_are_nearly_full_when_all_three_limits_are_tight(spark):
+    draw = np.random.default_rng(0)
+    lengths = np.clip(draw.lognormal(5, 1, 2000), 2, 2000).astype(int)
+    losses = np.maximum(1, (lengths * draw.random(2000)).astype(int))
+    rows = [(i, bytes(4 * n), bytes(n - k) + b"\1" * k) for i, (n, k) in enumerate(zip(lengths, losses))]
+    limits = Limits(4096, 18, 2100)
+    fewest = max(lengths.sum() / limits.tokens, len(rows) / limits.segments, losses.sum() / limits.loss_tokens)
+    pieces = pack(spark.createDataFrame(rows, EXAMPLES), limits, 1).collect()
+    assert len(sequences_within(limits, pieces)) <= 1.03 * fewest
+
+
 def test_documents_just_over_half_a_sequence_are_cut_rather_than_padded(spark):
     examples = spark.createDataFrame([(i, as_bytes(range(51)), None) for i in range(100)], EXAMPLES)
     limits = Limits(100, 8, 100, max_padding=2)

@@ -1,4 +1,4 @@
-"""Cumulative-link regression (McCullagh, 1980) on sparse features, with an adaptive lasso (Zou, 2006).
+"""Cumulative-link regression (McCullagh, 1980) on sparse features, with a relaxed elastic net.
 
 One weight vector gives a score, and ordered thresholds turn it into probabilities of grades:
 P(grade above the k-th) = sigmoid(score - threshold k).
@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-_RIDGE = 0.001
-_REFIT_PENALTY = 0.1
+_SELECTING_RIDGE = 2.0
+_REFITTING_RIDGE = 0.005
 _REMEMBERED_STEPS = 10
 
 
@@ -31,14 +31,15 @@ def fit_ordinal(
 
     ``levels`` numbers each row's grade from 0, and every level up to the highest occurs. A first fit
     selects the columns whose pull on the loss exceeds ``penalty`` times their own spread, which chance
-    rarely does. A second undoes the shrinking of those that matter most.
+    rarely does; its ridge term keeps columns that go together from displacing each other. A second fit
+    on those alone undoes the shrinking.
     """
     sums, squares = np.bincount(columns, values), np.bincount(columns, np.square(values, dtype=float))
     spreads = np.sqrt(np.maximum(squares - sums**2 / len(levels), 1))
-    weights, _ = _fit(rows, columns, values, levels, penalty * spreads, iterations)
+    weights, _ = _fit(rows, columns, values, levels, penalty * spreads, _SELECTING_RIDGE, iterations)
     selected, is_used = np.flatnonzero(weights), weights[columns] != 0
     entries = rows[is_used], np.searchsorted(selected, columns[is_used]), values[is_used]
-    weights[selected], thresholds = _fit(*entries, levels, _REFIT_PENALTY / abs(weights[selected]), iterations)
+    weights[selected], thresholds = _fit(*entries, levels, np.zeros(len(selected)), _REFITTING_RIDGE, iterations)
     return weights, thresholds
 
 
@@ -48,6 +49,7 @@ def _fit(
     values: np.ndarray,
     levels: np.ndarray,
     penalties: np.ndarray,
+    ridge: float,
     iterations: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     width, cuts = len(penalties), levels.max()
@@ -67,7 +69,7 @@ def _fit(
         by_weight = np.bincount(columns, values * -(by_above + by_below)[rows], width)
         by_edge = np.bincount(levels + 1, by_above, cuts + 2) + np.bincount(levels, by_below, cuts + 2)
         by_step = np.cumsum(by_edge[cuts:0:-1])[::-1] * np.concatenate([[1], np.exp(point[width + 1 :])])
-        return loss + _RIDGE / 2 * weights @ weights, np.concatenate([by_weight + _RIDGE * weights, by_step])
+        return loss + ridge / 2 * weights @ weights, np.concatenate([by_weight + ridge * weights, by_step])
 
     best = _minimise(loss_and_gradient, np.concatenate([penalties, np.zeros(cuts)]), iterations)
     return best[:width], thresholds(best)

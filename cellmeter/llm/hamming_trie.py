@@ -29,7 +29,7 @@ class HammingTrie:
             low, high = np.column_stack([low, middle]).ravel(), np.column_stack([middle, high]).ravel()
         self.low, self.high, self.free, self.child = map(np.concatenate, zip(*levels, strict=True))
         self.prefix = keys[self.low]
-        self.size = len(keys)
+        self.keys = keys
 
     def groups(self, max_distance: int, equal_bits: int = 0) -> np.ndarray:
         """For each key, the position of the first key that a chain of close keys leads to.
@@ -39,9 +39,13 @@ class HammingTrie:
         sides of every fork. A pair of nodes is given up once their prefixes differ in too many bits,
         or once all keys under both are in one group, which keeps dense clusters from costing all pairs.
         """
-        roots = np.arange(self.size)
+        may_differ = (2**64 - 1) >> equal_bits
+        # Neighbouring leaves already connect most of a dense cluster.
+        steps = self.keys[:-1] ^ self.keys[1:]
+        close = np.flatnonzero((np.bitwise_count(steps) <= max_distance) & (steps <= may_differ))
+        roots = merge_linked(np.arange(len(self.keys)), close, close + 1)
         group = self._group_under_nodes(roots)
-        sides = self.child[(self.free != 0) & (self.free <= (2**64 - 1) >> equal_bits)]
+        sides = self.child[(self.free != 0) & (self.free <= may_differ)]
         waiting, links, visited = [(sides, sides + 1)], [], 0
         while waiting:
             one, other = waiting.pop()

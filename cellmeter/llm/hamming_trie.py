@@ -50,7 +50,8 @@ class HammingTrie:
         while waiting:
             one, other = waiting.pop()
             if len(one) > _PAIRS_PER_STEP:
-                waiting.extend(zip(np.array_split(one, 2), np.array_split(other, 2), strict=True))
+                # Going on with one child of every pair reaches leaves under many different forks early.
+                waiting += [(one[1::2], other[1::2]), (one[::2], other[::2])]
                 continue
             unknown = self.free[one] | self.free[other]
             errors = np.bitwise_count((self.prefix[one] ^ self.prefix[other]) & ~unknown)

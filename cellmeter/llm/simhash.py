@@ -1,12 +1,15 @@
 """Near-duplicate texts: SimHash fingerprints (Charikar, 2002), linked by a trie self-join.
 
-Fingerprints that differ in at most k bits agree in one of k + 1 blocks of bits. For each block they
-are rotated to bring it to the top of a binary trie, and the subtrees below it are dealt out to tasks.
+Cut into b blocks of bits, fingerprints that differ in at most k bits agree in b - k blocks (Manku, Jain
+and Das Sarma, 2007). Each such choice of blocks is moved to the top of a binary trie, and the subtrees
+below it are dealt out to tasks. Larger corpora get more blocks, which keeps those subtrees small.
 Copies are reduced to one fingerprint first, and tasks return spanning trees rather than pairs.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +25,22 @@ from cellmeter.operators.skew import skewed_join
 from cellmeter.sources.workspace import checkpoint
 
 _CELLS_PER_PART = 8
+_MAX_TRIES = 200
 
 
 @dataclass(frozen=True)
 class SimHash:
-    """How texts are compared. ``part_size`` bounds the fingerprints in a task and changes no result."""
+    """How texts are compared.
+
+    ``part_size`` bounds the fingerprints in a task, and ``subtree_size`` is how many unrelated ones may
+    share a subtree on average. Neither changes the result.
+    """
 
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
     part_size: int = 400_000
+    subtree_size: float = 100
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 <= self.max_distance < 64:
@@ -86,29 +95,46 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """``src, dst`` links that connect the distinct fingerprints in column ``node`` as all close pairs do."""
-    blocks = settings.max_distance + 1
-    bounds = list(pairwise(64 * block // blocks for block in range(blocks + 1)))
+    total = fingerprints.count()
+    layouts = _trie_layouts(total, settings)
 
     def spanning_links(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        start, end = bounds[key[0].as_py()]
-        nodes = tile["node"].to_numpy()
-        rotated = (nodes.view(np.uint64) << start) | (nodes.view(np.uint64) >> (-start % 64))
-        order = np.argsort(rotated)
+        equal, others = layouts[key[0].as_py()]
+        nodes, keys = tile["node"].to_numpy(), np.zeros(len(tile), np.uint64)
+        for bits in (*equal, *others):
+            keys = keys << len(bits) | (nodes.view(np.uint64) & _mask(bits)) >> bits.start
+        order = np.argsort(keys)
         nodes = nodes[order]
-        firsts = nodes[HammingTrie(rotated[order]).groups(settings.max_distance, end - start)]
+        firsts = nodes[HammingTrie(keys[order]).groups(settings.max_distance, sum(map(len, equal)))]
         return pa.table({"src": nodes, "dst": firsts}).filter(nodes != firsts)
 
-    cells = _CELLS_PER_PART * fingerprints.count() // settings.part_size + 1
-    subtrees = (F.shiftrightunsigned(F.shiftleft("node", start), 64 - end + start) for start, end in bounds)
-    members = fingerprints.select(
-        "node",
-        F.posexplode(F.array(*(F.pmod(F.xxhash64(top), cells) for top in subtrees))).alias("block", "cell"),
+    masks = np.array([sum(map(_mask, equal)) for equal, _ in layouts], np.uint64).view(np.int64).tolist()
+    members = fingerprints.select("node", F.posexplode(F.lit(masks)).alias("trie", "mask")).selectExpr(
+        "node", "trie", f"pmod(xxhash64(node & mask), {_CELLS_PER_PART * total // settings.part_size + 1}) AS cell"
     )
-    return tiles(members, ["block", "cell"], settings.part_size).applyInArrow(
+    return tiles(members, ["trie", "cell"], settings.part_size).applyInArrow(
         spanning_links, "src bigint, dst bigint"
     )
 
 
+def _trie_layouts(total: int, settings: SimHash) -> list[tuple[Sequence[range], Sequence[range]]]:
+    """For each trie, the blocks of bits that must be equal and the other blocks."""
+    distance, matching = settings.max_distance, 1
+    while (
+        total > settings.subtree_size * 2 ** (64 * matching / (distance + matching))
+        and 1 < comb(distance + matching + 1, distance) <= _MAX_TRIES
+        and distance + matching < 64
+    ):
+        matching += 1
+    edges = (64 * block // (distance + matching) for block in range(distance + matching + 1))
+    blocks = [range(start, end) for start, end in pairwise(edges)]
+    return [(equal, [bits for bits in blocks if bits not in equal]) for equal in combinations(blocks, matching)]
+
+
+def _mask(bits: range) -> int:
+    return (1 << bits.stop) - (1 << bits.start)
+
+
 def _fingerprinted(docs: DataFrame, settings: SimHash) -> DataFrame:
     fingerprint = batched(settings.fingerprint, "bigint")(utf8("text"))
     return checkpoint(docs.select("doc_id", row_key().alias("key"), fingerprint.alias("node")))

@@ -57,7 +57,9 @@ def test_long_texts_are_fingerprinted_whole_across_chunks(monkeypatch):
         assert SimHash().fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("settings", [SimHash(), SimHash(part_size=20), SimHash(max_distance=0)])
+@pytest.mark.parametrize(
+    "settings", [SimHash(), SimHash(part_size=20), SimHash(subtree_size=1e-7), SimHash(max_distance=0)]
+)
 def test_links_connect_what_all_close_pairs_do(spark, settings):
     keys = drifting_keys(5, 400)
     signed = np.array(keys, np.uint64).view(np.int64).tolist()

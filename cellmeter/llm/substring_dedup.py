@@ -50,7 +50,7 @@ class Repeats:
     """``length`` is the shortest passage to remove. The others bound a task and change no result."""
 
     length: int = 400
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 1 << 18
     windows_per_range: int = 500_000
 
     def __post_init__(self):

@@ -28,7 +28,8 @@ def suffix_array(text: bytes, depth: int) -> np.ndarray:
     while len(unsorted):
         keys <<= _INDEX_BITS
         keys |= suffixes
-        keys.sort()
+        # After the first pass the keys are nearly in order, of which a merging sort takes advantage.
+        keys.sort(kind="quicksort" if sorted_depth == _FIRST_BYTES else "stable")
         suffixes = keys & MAX_BYTES
         order[unsorted] = suffixes
         if sorted_depth >= depth:

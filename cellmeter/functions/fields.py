@@ -13,7 +13,7 @@ TEXT_MARK = "#"
 """Starts every value of a JSON map that is text or a number. Booleans, arrays and objects are JSON."""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_TEXT = r'(?:[^"\\]++|\\.)*+'
+_JSON_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 # A CSV value is an optional quoted part followed by plain text, so a quote in the middle of a
@@ -56,7 +56,7 @@ def with_json_fields(rows: DataFrame, text: str, mark_numbers: bool = True) -> D
     So field values get the ``TEXT_MARK`` before parsing. Read them with ``json_text`` and ``json_object``.
     """
     starts, number = (r'["\d-]', _JSON_NUMBER) if mark_numbers else ('"', "(?!)")
-    up_to_value = rf'\G((?:[^":]++|"{_JSON_TEXT}"|:(?!\s*+{starts}))*+:\s*+)'
+    up_to_value = rf'\G([^":]*+(?:(?:"{_JSON_TEXT}"|:(?!\s*+{starts}))[^":]*+)*+:\s*+)'
     marked = F.regexp_replace(text, rf'{up_to_value}(?:"({_JSON_TEXT})"|({number}))', f'$1"{TEXT_MARK}$2$3"')
     # Spark ignores whatever follows the first JSON value. So the text goes into an array that must end
     # with an unmarked value, which no text can supply.

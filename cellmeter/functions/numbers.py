@@ -9,7 +9,7 @@ EXACT = "decimal(38,0)"
 """For integer arithmetic that may leave 64 bits."""
 
 INTEGER = r"\A[+-]?\d+\z"
-_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+_DIGITS = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 
 
 def parse_integer(text: Column) -> Column:
@@ -20,9 +20,9 @@ def parse_integer(text: Column) -> Column:
 def parse_decimal(text: Column, data_type: str) -> Column:
     """A number rounded half up to ``data_type``; null if it is malformed or does not fit."""
     # An exact cast would write out every digit that an enormous exponent asks for.
-    size = F.abs(text.try_cast("double"))
-    value = F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e40, text.try_cast(data_type))
-    return F.when(text.rlike(_NUMBER), value)
+    size, exact = F.abs(text.try_cast("double")), text.try_cast(data_type)
+    scaled = F.when(size < 1e-40, F.lit(0).cast(data_type)).when(size < 1e40, exact)
+    return F.when(text.rlike(rf"{_DIGITS}\z"), exact).when(text.rlike(rf"{_DIGITS}[eE][+-]?\d+\z"), scaled)
 
 
 def is_finite(value: Column | str) -> Column:

@@ -74,7 +74,11 @@ def ship_library(spark: SparkSession) -> None:
 
 def persisted(rows: DataFrame) -> DataFrame:
     """Persist rows in partitions sized to the data, not one per shuffle partition however small."""
-    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    resizable = {
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Rows are persisted because they are costly: a megabyte of shuffled JSON takes a second to decode.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
     with _PERSISTING, overriding(rows.sparkSession, resizable):
         return rows.persist()
 

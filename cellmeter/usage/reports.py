@@ -97,7 +97,7 @@ def answer_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     Each distinct subscriber and date range is answered once, however often it is asked for.
     """
     checked = validate_requests(requests)
-    ranges = checked.where("error IS NULL").select(*_RANGE).distinct()
+    ranges = checked.where("error IS NULL").select(*_RANGE)
     spans = aggregate(ranges, [F.expr("msisdn AS asked")], since="min(first_date)", until="max(last_date)")
     is_asked_for = F.expr("msisdn = asked AND usage_date BETWEEN since AND until")
     asked_for = daily.join(spans, is_asked_for, "left_semi")
@@ -111,7 +111,7 @@ def answer_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
     touched = (
         HotKeys.find(requests, ["msisdn"])
-        .join(ranges, months)
+        .join(ranges.distinct(), months)
         .where("month BETWEEN trunc(first_date, 'month') AND last_date")
         .selectExpr(
             *_RANGE,

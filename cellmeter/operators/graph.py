@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.operators.keyed import aggregate, stack
-from cellmeter.operators.skew import HotKeys, skewed_join
+from cellmeter.operators.skew import HotKeys, rows_per_share, skewed_join
 from cellmeter.sources.workspace import checkpoint, cut_lineage, ship_library
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -20,30 +20,39 @@ _EDGES_PER_LOAD = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its component's smallest node as ``label``, and its ``size``.
+    """Each linked ``node`` with its component's smallest node as ``label``, and its ``size``."""
+    roots = component_roots(edges)
+    components = aggregate(roots, ["root"], label="min(node)", size="count(*)")
+    return skewed_join(roots, components, ["root"]).drop("root")
 
-    The graph is contracted until no edge is left: every task merges what its share of the edges
-    connects, and parts that have a node in common become the next, smaller graph. Representatives
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``root``: some node that stands for its whole component.
+
+    The graph is contracted until what is left fits one task: every task merges what its share of the
+    edges connects, and parts that have a node in common become the next, smaller graph. Representatives
     are drawn by hash, which shrinks any graph by a quarter or more per iteration on average
     (Bögeholz, Brand and Todor, 2020), so long chains cost only logarithmically many iterations.
     """
-    remaining = edges.where("src != dst")
-    parents = []
+    ship_library(edges.sparkSession)
+    few_edges = min(_EDGES_PER_LOAD // 2, rows_per_share(edges.sparkSession, _EDGES_PER_LOAD))
+    remaining, parents = checkpoint(edges.where("src != dst").select("src", "dst")), []
     for iteration in count(1):
-        parts = cut_lineage(_components_within_tasks(remaining, iteration), iteration)
+        if remaining.count() <= few_edges:
+            break
+        # Rebalancing keeps a node's edges together, but splits partitions that a hub makes too large.
+        both_ways = remaining.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        dealt = both_ways.hint("rebalance", "src").sortWithinPartitions("src")
+        parts = cut_lineage(_components_within_tasks(dealt, iteration), iteration)
         parents.append(aggregate(parts, ["node"], parent="min(part)"))
         overlaps = skewed_join(parts, parents[-1], ["node"]).where("part != parent")
         remaining = checkpoint(overlaps.selectExpr("part AS src", "parent AS dst").distinct())
-        if remaining.isEmpty():
-            break
 
-    roots = checkpoint(parents.pop())
+    roots = checkpoint(_components_within_tasks(remaining.coalesce(1), 0).withColumnRenamed("part", "root"))
     for level in reversed(parents):
-        above = roots.selectExpr("node AS parent", "parent AS root")
-        resolved = skewed_join(checkpoint(level), above, ["parent"], "left")
-        roots = checkpoint(resolved.selectExpr("node", "nvl(root, parent) AS parent"))
-    components = aggregate(roots, ["parent"], label="min(node)", size="count(*)")
-    return skewed_join(roots, components, ["parent"]).drop("parent")
+        resolved = skewed_join(checkpoint(level), roots.withColumnRenamed("node", "parent"), ["parent"], "left")
+        roots = checkpoint(resolved.selectExpr("node", "nvl(root, parent) AS root"))
+    return roots
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
@@ -151,12 +160,7 @@ def _components_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         if load:
             yield merged(load)
 
-    ship_library(edges.sparkSession)
-    # Rebalancing keeps a node's edges together, but splits partitions that a hub makes too large.
-    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
     node_type = edges.schema["src"].dataType.simpleString()
-    return (
-        both_ways.sortWithinPartitions("src")
-        .selectExpr("*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
-        .mapInPandas(merge_connected, f"node {node_type}, part {node_type}")
-    )
+    return edges.selectExpr(
+        "*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank"
+    ).mapInPandas(merge_connected, f"node {node_type}, part {node_type}")

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.session import shuffle_partitions
@@ -51,7 +51,7 @@ class HotKeys:
         spark = rows.sparkSession
         total = rows.count()
         shares = min(
-            total // int(spark.conf.get(MIN_SHARE_SETTING, str(min_share))),
+            total // rows_per_share(spark, min_share),
             _SHARES_PER_PARTITION * shuffle_partitions(spark),
             _MAX_SHARES,
         )
@@ -99,5 +99,10 @@ def skewed_join(
     return HotKeys.find(rows, keys).join(rows, lookup, how)
 
 
+def rows_per_share(spark: SparkSession, default: int) -> int:
+    """The fewest rows that are worth a task of their own."""
+    return int(spark.conf.get(MIN_SHARE_SETTING, str(default)))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"

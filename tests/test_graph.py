@@ -40,7 +40,10 @@ def assert_page_rank(scores, edges):
     assert sum(found.values()) == pytest.approx(1)
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark, many_tasks, split_small_keys):
+@pytest.mark.parametrize("is_large", [True, False])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, request, many_tasks, is_large):
+    if is_large:
+        request.getfixturevalue("split_small_keys")
     names = Random(0).sample(range(2**62, 2**62 + 10_000), 3000)
     chain, star, rest = names[:2000], names[2000:2900], names[2900:]
     pairs = list(zip(rest[::2], rest[1::2], strict=True))

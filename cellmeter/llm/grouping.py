@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cellmeter.operators.graph import connected_components
+from cellmeter.operators.graph import component_roots
 from cellmeter.operators.joins import broadcast_if_small
 from cellmeter.operators.keyed import aggregate
 from cellmeter.operators.skew import HotKeys
@@ -44,7 +44,7 @@ def tiles(members: DataFrame, bucket: Sequence[str], part_size: int) -> GroupedD
 
 def with_group_first(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``group_first`` to distinct ``node`` rows: the least ``first`` that ``src, dst`` links reach."""
-    linked = checkpoint(connected_components(links).join(nodes, "node").select("node", "label", "first"))
-    firsts = aggregate(linked, ["label"], group_first="min(first)")
-    reached = join_copies(linked, firsts, "label").select("node", "group_first")
+    linked = checkpoint(component_roots(links).join(nodes.select("node", "first"), "node"))
+    firsts = aggregate(linked, ["root"], group_first="min(first)")
+    reached = join_copies(linked, firsts, "root").select("node", "group_first")
     return nodes.join(reached, "node", "left").withColumn("group_first", F.coalesce("group_first", "first"))

@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from cellmeter.llm.grouping import tiles, with_group_first
+from cellmeter.llm.grouping import join_copies, tiles, with_group_first
 from cellmeter.llm.hamming_trie import HammingTrie
 from cellmeter.llm.texts import batched, chunks, row_key, utf8
 from cellmeter.operators.keyed import aggregate
-from cellmeter.operators.skew import skewed_join
 from cellmeter.sources.workspace import checkpoint
 
 _CELLS_PER_PART = 8
@@ -73,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     a repeated or null id are documents of their own. Other columns are ignored.
     """
     rows = _fingerprinted(docs, settings)
-    return skewed_join(rows, _fingerprint_groups(rows, settings), ["node"]).selectExpr(
+    return join_copies(rows, _fingerprint_groups(rows, settings), "node").selectExpr(
         "doc_id", "node AS fingerprint", "group_first.doc_id AS component_id"
     )
 

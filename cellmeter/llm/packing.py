@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellmeter.llm.tokens import ID_BYTES, Vocabulary, tokenize_documents, tokenize_instructions
+from cellmeter.session import shuffle_partitions
 from cellmeter.sources.workspace import ship_library
 
 EXAMPLES_PER_POOL = 2_000
@@ -110,12 +111,13 @@ def pack(examples: DataFrame, limits: Limits, pools: int) -> DataFrame:
                 ]
                 yield pa.record_batch(list(map(list, zip(*placed, strict=True))), _PIECES)
 
-    ship_library(examples.sparkSession)
+    spark = examples.sparkSession
+    ship_library(spark)
     return (
         examples.selectExpr("bigint(doc_id) AS doc_id", "nvl(ids, X'') AS ids", "loss_mask")
         .withColumn("draw", F.xxhash64("doc_id", "ids", "loss_mask"))
         .withColumn("pool", F.pmod("draw", pools))
-        .repartition("pool")
+        .repartitionById(min(pools, shuffle_partitions(spark)), F.col("pool").cast("int"))
         .sortWithinPartitions("pool", "draw")
         .select("pool", "doc_id", "ids", "loss_mask")
         .mapInArrow(pack_pools, from_arrow_schema(_PIECES))

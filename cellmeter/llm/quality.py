@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ _STYLE_FEATURES = np.array(
 # Shares lie between 0 and 1. Scaled up, they cost less penalty than words that happen to go with them.
 _STYLE_SCALE = 8.0
 _MIN_DOCS_PER_FEATURE = 3
+_DOCS_PER_STEP = 1_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     by_chunk = (chunk.split() for chunk in chunks(text.translate(WORD_BYTES)))
     hashed = [np.fromiter(map(crc32, words), np.int64, len(words)) for words in by_chunk if words]
     if not hashed:
-        return np.zeros(0, np.int64), np.zeros(0, np.float32)
+        return np.zeros(0, np.int32), np.zeros(0, np.float32)
     words = np.concatenate(hashed)
     present = _distinct(words)
     repeated_pairs = len(words) - 1 - len(_distinct(words[:-1] << 31 ^ words[1:]))
@@ -91,7 +93,7 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         successions += np.bincount(kinds[:-1] * _N_KINDS + kinds[1:], minlength=_N_KINDS**2)
     style = np.append(np.sqrt(successions / len(text)), repeated_pairs / len(words))
     values = np.concatenate([np.ones(len(present)), _STYLE_SCALE * style[style > 0]], dtype=np.float32)
-    return np.concatenate([present, _STYLE_FEATURES[style > 0]]), values
+    return np.concatenate([present, _STYLE_FEATURES[style > 0]]).astype(np.int32), values
 
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, training: Training
         .orderBy("draw")
         .limit(training.max_examples)
     )
-    features = batched(text_features, "struct<hashes array<bigint>, values array<float>>")
+    features = batched(text_features, "struct<hashes array<int>, values array<float>>")
     entries_so_far = F.sum(F.size("features.hashes")).over(Window.orderBy("draw", "tie"))
     sample = (
         docs.select("doc_id", "text")
@@ -136,18 +138,10 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, training: Training
     )
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return QualityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), grades)
+        return QualityModel(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), grades)
 
-    hashes = pc.list_flatten(sample["hashes"]).to_numpy()
-    distinct, counts = np.unique(hashes, return_counts=True)
-    common = distinct[counts >= _MIN_DOCS_PER_FEATURE]
-    columns = np.searchsorted(common, hashes)
-    is_used = columns < np.searchsorted(common, hashes, "right")
-    rows = pc.list_parent_indices(sample["hashes"]).to_numpy()[is_used]
-    values = pc.list_flatten(sample["values"]).to_numpy()[is_used]
-    weights, thresholds = fit_ordinal(
-        rows, columns[is_used], values, levels, training.penalty, training.iterations
-    )
+    common, *entries = _sparse_matrix(sample)
+    weights, thresholds = fit_ordinal(*entries, levels, training.penalty, training.iterations)
     return QualityModel(common[weights != 0], weights[weights != 0], thresholds, grades)
 
 
@@ -172,6 +166,19 @@ def drop_low_quality(
     return docs.where(_passes(_assessment(docs, model, min_grade), min_probability))
 
 
+def _sparse_matrix(sample: pa.Table) -> tuple[np.ndarray, ...]:
+    """The hashes that several documents have, and the row, column and value of each entry for them."""
+    distinct, counts = np.unique(pc.list_flatten(sample["hashes"]).to_numpy(), return_counts=True)
+    common = distinct[counts >= _MIN_DOCS_PER_FEATURE]
+    known, parts = pa.array(common), []
+    for first in range(0, len(sample), _DOCS_PER_STEP):
+        some = sample[first : first + _DOCS_PER_STEP]
+        columns = pc.index_in(pc.list_flatten(some["hashes"]), known)
+        entries = pc.add(pc.list_parent_indices(some["hashes"]), first), columns, pc.list_flatten(some["values"])
+        parts.append([entry.filter(columns.is_valid()).to_numpy() for entry in entries])
+    return common, *map(np.concatenate, zip(*parts, strict=True))
+
+
 def _assessment(docs: DataFrame, model: QualityModel, min_grade: float) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     assess = batched(

@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -97,6 +97,9 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._separator = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._recent = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -112,8 +115,14 @@ class _WordEncoder:
         places = pc.index_in(self._recent["word"], words)
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
-        found = [*self._recent["ids"].filter(places.is_valid()).chunks, *self._encode(words.take(unknown))]
-        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, unknown])))
+        is_plain = pc.utf8_is_alpha(words.take(unknown)).to_numpy(False) & self._ends_word.any()
+        plain, mixed = unknown[is_plain], unknown[~is_plain]
+        found = [
+            *self._recent["ids"].filter(places.is_valid()).chunks,
+            *self._encode(words.take(plain), self._cut_at_word_ends),
+            *self._encode(words.take(mixed), self._cut_at_separators),
+        ]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, plain, mixed])))
 
         recent = pa.concat_tables([pa.table({"word": words, "ids": ids}), self._recent.filter(places.is_null())])
         while recent.nbytes > _REMEMBERED_BYTES:
@@ -121,16 +130,22 @@ class _WordEncoder:
         self._recent = recent.combine_chunks()
         return ids
 
-    def _encode(self, words: pa.Array) -> Iterator[pa.Array]:
-        """One text of many words, cut again at a separator, costs half as much as a text per word."""
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            ids = np.array(self._ids_of([_SEPARATOR.join(["", *some, ""])])[0], np.uint32)
-            cuts = np.flatnonzero(np.isin(ids, self._separator))
-            if len(cuts) == len(some) + 1:
-                yield pa.ListArray.from_arrays(cuts - np.arange(len(cuts)), np.delete(ids, cuts))
-            else:
-                yield pa.array(self._ids_of(some), pa.list_(pa.uint32()))
+    def _encode(self, words: pa.Array, together: Callable[[list[str]], pa.Array]) -> Iterator[pa.Array]:
+        """One text of many words is far cheaper than a text per word, if it falls into as many parts."""
+        texts = words.to_numpy(False).tolist()
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[first : first + _WORDS_PER_CALL]
+            parts = together(some)
+            yield parts if len(parts) == len(some) else pa.array(self._ids_of(some), pa.list_(pa.uint32()))
+
+    def _cut_at_word_ends(self, words: list[str]) -> pa.Array:
+        ids = np.array(self._ids_of([" ".join(words)])[0], np.uint32)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
+
+    def _cut_at_separators(self, words: list[str]) -> pa.Array:
+        ids = np.array(self._ids_of([_SEPARATOR.join([*words, ""])])[0], np.uint32)
+        cuts = np.flatnonzero(np.isin(ids, self._separator, kind="sort"))
+        return pa.ListArray.from_arrays(np.append(0, cuts - np.arange(len(cuts))), np.delete(ids, cuts))
 
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
         # A Spark task has one core.

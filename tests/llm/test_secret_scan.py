@@ -87,3 +87,22 @@ def test_the_query_leaves_the_corpus_prose_alone(spark, sample_dir):
     assert sum(row.n_random for row in rows) == 0
     assert all(row.base_sha256 == sha256(row.spans.encode()).hexdigest() for row in rows)
     assert all(row.spans.count("hex:") == row.n_hex for row in rows)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("😀 PassWord = 'hunter2'", (1, 0, 0), "assign:2:21", ""),
+        ('"api_key":"abcdef" apikey=abcde', (1, 0, 0), "assign:1:17", ""),
+        (f"secret={HEX} token: {ACCESS}", (2, 1, 1), "assign:0:31,hex:7:31,assign:32:59,access:39:59", ""),
+        (f"{HEX}api_key=qwerty", (1, 0, 1), "hex:0:25,assign:24:38", ""),
+        (f"passwd={RANDOM} {RANDOM}", (1, 0, 0), "assign:0:31", ",random:32:56"),
+        ("password=short token=token: abcdefgh", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, enumerate(case[0] for case in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).drop("n_random")
+    assert in_any_order(found.collect()) == [
+        (doc_id, *counts, sha256(by_pattern.encode()).hexdigest(), by_pattern + by_model)
+        for doc_id, (_, counts, by_pattern, by_model) in enumerate(cases)
+    ]

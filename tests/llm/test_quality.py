@@ -40,6 +40,22 @@ def test_known_weights_and_thresholds_are_recovered():
     assert thresholds == pytest.approx([-1, 0.5, 3], abs=0.15)
 
 
+def test_a_refit_on_columns_that_go_together_does_not_depend_on_rounding():
+    draw = np.random.default_rng(0)
+    hidden, rare = draw.standard_normal(1_000), draw.random((1_000, 40)) < 0.02
+    spreads = np.geomspace(0.02, 2, 30)
+    shares = 8 + spreads * (hidden[:, None] + 0.5 * draw.standard_normal((1_000, 30)))
+    levels = np.searchsorted([-4, 0], 4 * hidden - 6 * rare.sum(axis=1) + draw.logistic(size=len(hidden)))
+    matrix = np.hstack([shares, rare])
+    rows, columns = np.nonzero(matrix)
+    # Without a penalty every column is selected, so both orders refit the same ones.
+    forwards, backwards = (
+        np.concatenate(fit_ordinal(rows[::step], columns[::step], matrix[rows, columns][::step], levels, 0.0, 150))
+        for step in (1, -1)
+    )
+    assert forwards == pytest.approx(backwards, abs=1e-3)
+
+
 def test_held_out_documents_are_ordered_and_selected_by_grade(spark, large_dir, ratings, model):
     held_out = load(spark, large_dir, "documents").where("hash(text) % 3 = 0")
     graded = grade_documents(held_out, model).join(ratings, "doc_id")
